@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_SIZE = 1 << 20
 
-_BLOCK = "__block"
+_BLOCK = "__scan_block"
 
 
 def _block_of(order: str, block_size: int) -> Column:
@@ -47,25 +47,25 @@ def exclusive_running(
     agg = F.sum if how == "sum" else F.max
     val = F.col(value) if isinstance(value, str) else value
     group = list(group)
-    staged = df.withColumn("__val", val).withColumn(_BLOCK, _block_of(order, block_size))
+    staged = df.withColumn("__scan_val", val).withColumn(_BLOCK, _block_of(order, block_size))
 
     in_block = (
         Window.partitionBy(*group, _BLOCK)
         .orderBy(order, *tiebreak)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    scanned = staged.withColumn("__local", agg("__val").over(in_block))
+    scanned = staged.withColumn("__scan_local", agg("__scan_val").over(in_block))
 
-    per_block = staged.groupBy(*group, _BLOCK).agg(agg("__val").alias("__block_total"))
+    per_block = staged.groupBy(*group, _BLOCK).agg(agg("__scan_val").alias("__scan_block_total"))
     across = Window.partitionBy(*group).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    per_block = per_block.select(*group, _BLOCK, agg("__block_total").over(across).alias("__before"))
+    per_block = per_block.select(*group, _BLOCK, agg("__scan_block_total").over(across).alias("__scan_before"))
 
     joined = scanned.join(per_block, [*group, _BLOCK], "inner")
     if how == "sum":
-        combined = F.coalesce(F.col("__before"), F.lit(0)) + F.coalesce(F.col("__local"), F.lit(0))
+        combined = F.coalesce(F.col("__scan_before"), F.lit(0)) + F.coalesce(F.col("__scan_local"), F.lit(0))
     else:
-        combined = F.greatest(F.col("__before"), F.col("__local"))
-    return joined.withColumn(out, combined).drop("__val", "__local", "__before", _BLOCK)
+        combined = F.greatest(F.col("__scan_before"), F.col("__scan_local"))
+    return joined.withColumn(out, combined).drop("__scan_val", "__scan_local", "__scan_before", _BLOCK)
 
 
 def with_rank(
@@ -102,18 +102,18 @@ def with_previous(
     in_block = Window.partitionBy(*group, _BLOCK).orderBy(order)
     scanned = staged
     for c in carried:
-        scanned = scanned.withColumn(f"__lag_{c}", F.lag(c).over(in_block))
+        scanned = scanned.withColumn(f"__scan_lag_{c}", F.lag(c).over(in_block))
 
     last = F.max_by(F.struct(*[F.col(c).alias(c) for c in carried]), F.col(order))
-    per_block = staged.groupBy(*group, _BLOCK).agg(last.alias("__last"))
+    per_block = staged.groupBy(*group, _BLOCK).agg(last.alias("__scan_last"))
     across = Window.partitionBy(*group).orderBy(_BLOCK)
-    per_block = per_block.select(*group, _BLOCK, F.lag("__last").over(across).alias("__prev_last"))
+    per_block = per_block.select(*group, _BLOCK, F.lag("__scan_last").over(across).alias("__scan_prev_last"))
 
     joined = scanned.join(per_block, [*group, _BLOCK], "inner")
-    first_in_block = F.col(f"__lag_{order}").isNull()
+    first_in_block = F.col(f"__scan_lag_{order}").isNull()
     for c in carried:
         joined = joined.withColumn(
             prefix + c,
-            F.when(first_in_block, F.col("__prev_last")[c]).otherwise(F.col(f"__lag_{c}")),
+            F.when(first_in_block, F.col("__scan_prev_last")[c]).otherwise(F.col(f"__scan_lag_{c}")),
         )
-    return joined.drop(_BLOCK, "__prev_last", *[f"__lag_{c}" for c in carried])
+    return joined.drop(_BLOCK, "__scan_prev_last", *[f"__scan_lag_{c}" for c in carried])
