@@ -9,15 +9,22 @@ an aggregation, never to every occurrence.
 
 from __future__ import annotations
 
+import sys
+
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_DELIMITER = ","
 
+# Python workers get this module's functions by value, so they need not be
+# able to import the package themselves.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _regex_literal(delimiter: str) -> str:
     """Java regex that matches ``delimiter`` literally (``split`` takes a regex)."""

@@ -32,6 +32,15 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     )
 
 
+def replace_batch_folder(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write ``df`` as folder ``batch_id=<batch_id>`` of the table at ``path``, replacing it.
+
+    Reading ``path`` then yields a ``batch_id`` partition column.  A replayed
+    batch replaces exactly its own folder.
+    """
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}")
+
+
 def read_output(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """The Parquet table at ``path``, or an empty table of ``schema`` if nothing was written yet."""
     try:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyline.operators.counts import top_overall, word_counts
 from tallyline.operators.tokenize import explode_tokens
-from tallyline.sinks.tables import read_output, replace_partitions
+from tallyline.sinks.tables import read_output, replace_batch_folder
 from tallyline.streaming.runner import BatchHandler
 
 # View name under which a batch's tokens are exposed to SQL.
@@ -25,10 +25,6 @@ WORDS_VIEW = "words"
 WORD_TOTALS_SQL = "SELECT word, count(*) AS total FROM words GROUP BY word"
 
 
-def _with_batch_id(df: DataFrame, batch_id: int) -> DataFrame:
-    return df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-
-
 def batch_counts(out: str, step: Callable[[DataFrame], DataFrame] | None = None) -> BatchHandler:
     """Handler writing ``(word, count)`` of each batch, after an optional table-to-table step."""
 
@@ -36,7 +32,7 @@ def batch_counts(out: str, step: Callable[[DataFrame], DataFrame] | None = None)
         tokens = explode_tokens(batch, "line")
         if step is not None:
             tokens = step(tokens)
-        replace_partitions(_with_batch_id(word_counts(tokens), batch_id), out, ["batch_id"])
+        replace_batch_folder(word_counts(tokens), out, batch_id)
 
     return handle
 
@@ -50,7 +46,7 @@ def batch_sql(out: str, query: str = WORD_TOTALS_SQL, view: str = WORDS_VIEW) ->
     def handle(batch: DataFrame, batch_id: int) -> None:
         explode_tokens(batch, "line").select("word").createOrReplaceTempView(view)
         result = batch.sparkSession.sql(query)
-        replace_partitions(_with_batch_id(result, batch_id), out, ["batch_id"])
+        replace_batch_folder(result, out, batch_id)
 
     return handle
 
@@ -62,7 +58,7 @@ def batch_previews(out: str, rows: int = 10, show: bool = False) -> BatchHandler
         top = top_overall(word_counts(explode_tokens(batch, "line")), rows)
         if show:
             top.show(rows, truncate=False)
-        replace_partitions(_with_batch_id(top, batch_id), out, ["batch_id"])
+        replace_batch_folder(top, out, batch_id)
 
     return handle
 
@@ -77,7 +73,7 @@ def arrival_time_counts(out: str) -> BatchHandler:
     def handle(batch: DataFrame, batch_id: int) -> None:
         tokens = explode_tokens(batch, "line", keep=("batch_ts",))
         counted = tokens.groupBy(F.unix_millis("batch_ts").alias("ts"), "word").agg(F.count(F.lit(1)).alias("count"))
-        replace_partitions(_with_batch_id(counted, batch_id), out, ["batch_id"])
+        replace_batch_folder(counted, out, batch_id)
 
     return handle
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.time import utc_date
 from tallyline.operators.records import RECORD_KEY, landed_records, record_lines
 from tallyline.operators.tokenize import explode_tokens
-from tallyline.sinks.tables import replace_partitions
+from tallyline.sinks.tables import replace_batch_folder, replace_partitions
 from tallyline.streaming.runner import BatchHandler
 
 LANDED_COLUMNS = ["topic", "partition", "offset", "key", "text", "valid", "ts"]
@@ -47,7 +47,7 @@ def land_batches(out: str, quarantine: str) -> BatchHandler:
         stamped = batch.withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
         try:
             replace_partitions(stamped, out, ["topic", "date", "batch_id"])
-            replace_partitions(stamped.where(~F.col("valid")), quarantine, ["batch_id"])
+            replace_batch_folder(stamped.where(~F.col("valid")).drop("batch_id"), quarantine, batch_id)
         finally:
             stamped.unpersist()
 

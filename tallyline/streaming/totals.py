@@ -17,20 +17,26 @@ same checkpoint resumes the totals without recounting any input.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyline.operators.tokenize import explode_tokens
-from tallyline.sinks.tables import read_output, replace_partitions
+from tallyline.sinks.tables import read_output, replace_batch_folder
 from tallyline.streaming.runner import BatchHandler
 
 TOTALS_SCHEMA = "word STRING, count BIGINT"
 COUNT_STATE_SCHEMA = "count BIGINT"
 
+# Python workers get this module's functions by value, so they need not be
+# able to import the package themselves.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def word_totals_stream(lines: DataFrame) -> DataFrame:
     """Streaming ``(word, count)`` totals of the tokens of ``lines``."""
@@ -50,8 +56,7 @@ def changed_rows(out: str) -> BatchHandler:
     """Handler for ``update`` mode: each batch's changed rows go to its own folder."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stamped = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        replace_partitions(stamped, out, ["batch_id"])
+        replace_batch_folder(batch, out, batch_id)
 
     return handle
 
