@@ -18,7 +18,7 @@ from tallyline.functions.tokens import payload_text
 from tallyline.operators import counts, lookup, offsets, records
 from tallyline.operators.tokenize import explode_tokens
 from tallyline.session import fresh_dir
-from tallyline.sinks.tables import replace_partitions, write_new_table
+from tallyline.sinks.tables import replace_table, write_new_table
 from tallyline.sources.tables import BLOCKLIST, CONSUMER_LEDGER, KAFKA_RECORDS, read_table
 
 # Batch interval of the message jobs, in seconds.
@@ -317,17 +317,17 @@ def kafka_ledger_resumed_batch_counts(spark: SparkSession, root: str) -> DataFra
     """Managed-offset drain: resume after the ledger, 25 records per partition per batch.
 
     All remaining batches are planned and counted in one distributed pass.
-    The counts are written first, one partition folder per batch; then one new
-    ledger row per batch and partition is written the same way.  Both writes
-    replace only the folders of the batches they hold, so replaying a batch
-    leaves the same result.
+    The counts table is written first and the new ledger rows (one per batch
+    and partition) only after it succeeded.  Both are tables of this drain
+    run, replaced as a whole: rerunning the drain from the same ledger writes
+    the same rows again, so a replayed batch changes nothing.
     """
-    assigned = _assigned_backlog(spark, root).checkpoint(eager=True)
     out = fresh_dir(spark, "resumed-batches")
+    replace_table(_assigned_backlog(spark, root), f"{out}/assigned")
+    assigned = spark.read.parquet(f"{out}/assigned")
     payloads = assigned.select("batch_id", payload_text("value").alias("line"))
-    tokens = explode_tokens(payloads, "line", keep=("batch_id",))
-    batch_counts = counts.word_counts(tokens, ["batch_id"])
-    replace_partitions(batch_counts, f"{out}/counts", ["batch_id"])
+    batch_counts = counts.word_counts(explode_tokens(payloads, "line", keep=("batch_id",)), ["batch_id"])
+    replace_table(batch_counts, f"{out}/counts")
     ledger_rows = offsets.backlog_plan(assigned).withColumn("committed_at", F.current_timestamp())
-    replace_partitions(ledger_rows, f"{out}/ledger", ["batch_id"])
+    replace_table(ledger_rows, f"{out}/ledger")
     return spark.read.parquet(f"{out}/counts").select("batch_id", "word", "count")

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.operators.joins import join_small
+from tallyline.session import fresh_dir
 
 MODES = ("autocommit", "partition", "chunked")
 # Rows per committed chunk of the chunked writer.
@@ -61,12 +62,15 @@ def jdbc_options(
 def chunk_layout(df: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """``df`` laid out as one write partition per chunk of at most ``chunk_rows`` rows.
 
-    The input is checkpointed first so that row positions are stable; a
+    The input is first written as a table in the shared work folder, so that
+    row positions are stable (and its lineage cut); a
     row's chunk is the chunks of all earlier input partitions plus its
     position in its own partition divided by ``chunk_rows``.  The per-partition
     counts are one row per input partition.
     """
-    stable = df.checkpoint(eager=True)
+    staged = fresh_dir(df.sparkSession, "chunked-rows")
+    df.write.parquet(staged)
+    stable = df.sparkSession.read.parquet(staged)
     cols = stable.columns
     ided = stable.withColumn("__row_id", F.monotonically_increasing_id())
     ided = ided.withColumn("__part", F.shiftright("__row_id", _LOCAL_BITS)).withColumn(

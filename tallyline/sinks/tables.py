@@ -22,6 +22,11 @@ def write_new_table(df: DataFrame, path: str, partition_by: Sequence[str] = ())
     writer.parquet(path)
 
 
+def replace_table(df: DataFrame, path: str) -> None:
+    """Write ``df`` as the whole Parquet table at ``path``, replacing what was there."""
+    df.write.mode("overwrite").parquet(path)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it holds."""
     (
