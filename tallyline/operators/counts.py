@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.time import interval_end_ms, utc_date
+from tallyline.operators.joins import join_small
 
 DAY_MS = 86_400_000
 
@@ -155,12 +156,12 @@ def heavy_hitters_per_day(tokens: DataFrame, ts: str, share: float = 0.01) -> Da
 
     The counts are exact: a partial-then-final aggregate per (day, word), which
     spills rather than holding a day in memory.  The day totals are one row per
-    day and are joined by broadcast.
+    day and are broadcast after a size check.
     """
     timed = tokens.where(F.col(ts).isNotNull()).select(utc_date(ts).alias("day"), "word")
     per_word = count_by(timed, ["day", "word"])
     per_day = per_word.groupBy("day").agg(F.sum("count").alias("__n"))
-    joined = per_word.join(F.broadcast(per_day), "day")
+    joined = join_small(per_word, per_day, "day")
     hitters = joined.where(F.col("count") >= F.col("__n") * F.lit(share))
     return hitters.select("day", "word", F.col("count").alias("est_count"))
 

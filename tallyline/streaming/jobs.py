@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.operators.lookup import drop_listed
+from tallyline.operators.lookup import drop_prepared, prepared_blocklist
 from tallyline.sinks.tables import read_output
 from tallyline.sources.kafka import record_files_stream
 from tallyline.sources.landed import landed_lines_stream
@@ -48,8 +48,12 @@ def batch_sql_word_counts(spark: SparkSession, landing: str, work: str, query: s
 
 def per_batch_blocklist_counts(spark: SparkSession, landing: str, work: str, blocklist: DataFrame) -> DataFrame:
     """``(batch_id, word, count)`` of the tokens each batch keeps after the blocklist step."""
-    handler = batches.batch_counts(f"{work}/counts", step=lambda tokens: drop_listed(tokens, blocklist))
-    run_to_end(landed_lines_stream(spark, landing), handler, _checkpoint(work))
+    prepared = prepared_blocklist(blocklist)
+    handler = batches.batch_counts(f"{work}/counts", step=lambda tokens: drop_prepared(tokens, prepared))
+    try:
+        run_to_end(landed_lines_stream(spark, landing), handler, _checkpoint(work))
+    finally:
+        prepared[0].unpersist()
     return batches.read_batches(spark, f"{work}/counts", ["batch_id", "word", "count"], COUNTS)
 
 
