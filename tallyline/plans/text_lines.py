@@ -18,9 +18,9 @@ from tallyline.operators.tokenize import explode_tokens, weighted_tokens
 from tallyline.operators.wordcount_table import WORD_COLUMN_CHARS
 from tallyline.sources.tables import BLOCKLIST, SAVED_TOTALS, TEXT_LINES, read_table
 
-# Interval of the per-batch word count programs, in seconds.
+# Default interval of the per-interval counts, in seconds.
 BATCH_SECONDS = 2
-# Sliding window of the windowed word count program: length and slide, in seconds.
+# Default sliding window: length and slide, in seconds.
 WINDOW_SECONDS = 4
 SLIDE_SECONDS = 2
 # Number of rows a preview shows.

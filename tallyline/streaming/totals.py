@@ -2,7 +2,7 @@
 
 ``word_totals_stream`` is the built-in form: a streaming ``groupBy(word)``
 count.  In ``complete`` mode every batch emits the totals of every word seen
-so far, as the original running-total program does; ``update`` mode emits
+so far (the classic running-total output); ``update`` mode emits
 only the words a batch touched and suits large vocabularies.
 
 ``custom_fold_stream`` is the hook for a user-defined fold: each word's new
@@ -92,3 +92,13 @@ def custom_fold_stream(
     return tokens.groupBy("word").applyInPandasWithState(
         fold, output_schema, state_schema, "update", GroupStateTimeout.NoTimeout
     )
+
+
+def read_saved_totals(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """``(word, count)`` as saved in the state of a running-total query's checkpoint.
+
+    Reads Spark's state store through the ``statestore`` data source, so the
+    totals can be inspected (or seeded elsewhere) without running the query.
+    """
+    saved = spark.read.format("statestore").load(checkpoint)
+    return saved.select(F.col("key.word").alias("word"), F.col("value.count").cast("long").alias("count"))

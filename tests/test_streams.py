@@ -96,3 +96,27 @@ def test_watermarked_windows_emit_closed_windows(spark, landed):
         4000: {"a": 2, "b": 3, "c": 1, "!": 1, "?": 1},
         6000: {"b": 2, "!": 1, "?": 1},
     }
+
+
+def test_saved_totals_can_be_read_from_the_checkpoint(spark, landed):
+    from tallyline.streaming.totals import read_saved_totals
+
+    landing = os.path.join(landed, "landing")
+    work = os.path.join(landed, "saved")
+    jobs.streaming_word_totals(spark, landing, work)
+    saved = {r.word: r["count"] for r in read_saved_totals(spark, os.path.join(work, "checkpoint")).collect()}
+    assert saved == {"a": 3, "b": 3, "c": 1, "!": 1, "?": 1}
+
+
+def test_console_preview_and_row_sink_run(spark, landed):
+    from tallyline.sinks.preview import console_preview, for_each_row
+    from tallyline.sources.landed import landed_lines_stream
+    from tallyline.streaming.totals import word_totals_stream
+
+    landing = os.path.join(landed, "landing")
+    query = console_preview(word_totals_stream(landed_lines_stream(spark, landing)), os.path.join(landed, "c1"))
+    query.awaitTermination()
+    assert query.exception() is None
+    query = for_each_row(landed_lines_stream(spark, landing), lambda row: None, os.path.join(landed, "c2"))
+    query.awaitTermination()
+    assert query.exception() is None
