@@ -45,6 +45,11 @@ def _payload_tokens(rows: DataFrame) -> DataFrame:
     return explode_tokens(records.record_lines(records.distinct_records(rows)), "line", keep=("timestamp",))
 
 
+def kafka_overall_word_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Payload token counts over all distinct records: the batch form of the streaming totals."""
+    return counts.word_counts(_payload_tokens(kafka_records(spark, root)))
+
+
 def kafka_interval_word_counts(spark: SparkSession, root: str) -> DataFrame:
     """Payload token counts per 5-second interval of record time, all topics together."""
     tokens = _payload_tokens(kafka_records(spark, root))

@@ -37,7 +37,11 @@ def wordcount_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def new_interval_rows(spark: SparkSession, root: str) -> DataFrame:
-    """``(ts, word, count)`` per 1-second interval, words of at most 255 code points."""
+    """``(ts, word, count)`` per 1-second interval, words of at most 255 code points.
+
+    These are the rows the database job appends to the results table; longer
+    words are reported by the oversized-token job instead.
+    """
     tokens = explode_tokens(lines(spark, root), "line", keep=("ts",))
     return counts.tumbling_counts(tokens.where(fits_word_column()), "ts", DATABASE_BATCH_SECONDS)
 

@@ -73,6 +73,10 @@ def test_payload_interval_counts_match_python_decoder(spark, folder):
                 subscribed[(_interval_end(us, 5), word)] += 1
     got = spark_rows(jobs.kafka_interval_word_counts(spark, root))
     assert_same_rows(got, [(*k, v) for k, v in expected.items()], "kafka_interval_word_counts")
+    overall = Counter()
+    for (_, word), n in expected.items():
+        overall[word] += n
+    assert_same_rows(spark_rows(jobs.kafka_overall_word_counts(spark, root)), list(overall.items()), "overall")
     got = spark_rows(jobs.subscribed_topic_word_counts(spark, root))
     assert_same_rows(got, [(*k, v) for k, v in subscribed.items()], "subscribed_topic_word_counts")
 
