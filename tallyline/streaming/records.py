@@ -1,10 +1,12 @@
 """Streaming jobs over message records (a Kafka subscription or exported record files).
 
 Records are deduplicated by ``(topic, partition, offset)`` in the state store
-before anything else, so copies from an at-least-once export or from a
-replayed source batch count once.  The dedup keeps one key per record seen;
-that state grows with the stream (RocksDB holds it on disk), and there is no
-safe watermark for it because late records must not be dropped.
+before anything else, so copies from an at-least-once export count once.
+The dedup keeps one key per record seen; that state grows with the stream
+(RocksDB holds it on disk), and there is no safe watermark for it because
+late records must not be dropped.  A live Kafka subscription never yields
+the same offset twice within one checkpointed query, so jobs reading Kafka
+directly pass ``deduplicate=False`` and keep no such state.
 """
 
 from __future__ import annotations
@@ -29,9 +31,9 @@ def distinct_record_stream(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(list(RECORD_KEY))
 
 
-def landing_stream(records: DataFrame) -> DataFrame:
+def landing_stream(records: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Distinct records in their landing form, with the UTC ``date`` they are filed under."""
-    landed = landed_records(distinct_record_stream(records))
+    landed = landed_records(distinct_record_stream(records) if deduplicate else records)
     return landed.withColumn("date", utc_date("ts"))
 
 
@@ -54,9 +56,9 @@ def land_batches(out: str, quarantine: str) -> BatchHandler:
     return handle
 
 
-def payload_totals_stream(records: DataFrame) -> DataFrame:
+def payload_totals_stream(records: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Streaming ``(word, count)`` totals over the payload tokens of distinct records."""
-    lines = record_lines(distinct_record_stream(records))
+    lines = record_lines(distinct_record_stream(records) if deduplicate else records)
     return explode_tokens(lines, "line").groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 

@@ -120,3 +120,22 @@ def test_console_preview_and_row_sink_run(spark, landed):
     query = for_each_row(landed_lines_stream(spark, landing), lambda row: None, os.path.join(landed, "c2"))
     query.awaitTermination()
     assert query.exception() is None
+
+
+def test_plain_text_landing_has_lines_without_time(spark):
+    from tallyline.sources.landed import landed_text_stream
+    from tallyline.streaming.runner import run_to_end
+    from tallyline.streaming.totals import latest_table, word_totals_stream
+
+    root = tempfile.mkdtemp(prefix="tallyline-text-")
+    landing = os.path.join(root, "landing")
+    os.makedirs(landing)
+    for i, body in enumerate(["a,b,a\nc\n", "b,!,?,b\n"]):
+        path = os.path.join(landing, f"{i}.txt")
+        with open(path, "w", encoding="utf-8") as out:
+            out.write(body)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    stream = word_totals_stream(landed_text_stream(spark, landing))
+    run_to_end(stream, latest_table(os.path.join(root, "totals")), os.path.join(root, "ck"), output_mode="complete")
+    got = {r.word: r["count"] for r in spark.read.parquet(os.path.join(root, "totals")).collect()}
+    assert got == {"a": 2, "b": 3, "c": 1, "!": 1, "?": 1}
