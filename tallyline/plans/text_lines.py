@@ -295,6 +295,17 @@ def approx_distinct_words_per_day(spark: SparkSession, root: str) -> DataFrame:
     return counts.approx_distinct_per_day(_tokens(spark, root), "ts")
 
 
+APPROX_HEAVY_HITTERS_PER_DAY_SQL = f"""
+WITH {_TOKENS_CTE},
+c AS (
+  SELECT DATE '1970-01-01' + CAST(epoch_us(ts) // 86400000000 AS INTEGER) AS day, word, count(*)::BIGINT AS n
+  FROM tok WHERE ts IS NOT NULL GROUP BY ALL
+)
+SELECT day, word, n AS est_count FROM c
+WHERE n >= 0.01 * (SELECT sum(n) FROM c AS d WHERE d.day = c.day)
+"""
+
+
 def approx_heavy_hitters_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Tokens making up at least 1% of their day's tokens."""
     return counts.heavy_hitters_per_day(_tokens(spark, root), "ts", 0.01)

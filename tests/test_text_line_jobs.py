@@ -25,6 +25,7 @@ CASES = [
     (jobs.top_words_per_day, jobs.TOP_WORDS_PER_DAY_SQL),
     (jobs.word_first_last_seen, jobs.WORD_FIRST_LAST_SEEN_SQL),
     (jobs.oversized_token_report, jobs.OVERSIZED_TOKEN_REPORT_SQL),
+    (jobs.approx_heavy_hitters_per_day, jobs.APPROX_HEAVY_HITTERS_PER_DAY_SQL),
     (jobs.file_ingest_audit, jobs.FILE_INGEST_AUDIT_SQL),
     (jobs.late_lines, jobs.LATE_LINES_SQL),
     (jobs.relanded_file_detection, jobs.RELANDED_FILE_DETECTION_SQL),
