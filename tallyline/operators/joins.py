@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Rows a side may have to be broadcast (a few tens of MB for the narrow sides joined here).
+DEFAULT_BROADCAST_ROWS = 500_000
 
 
 def join_small(
