@@ -109,3 +109,28 @@ def record_word_totals(spark: SparkSession, record_dir: str, work: str) -> DataF
     stream = records.payload_totals_stream(record_files_stream(spark, record_dir))
     run_to_end(stream, totals.latest_table(f"{work}/totals"), _checkpoint(work), output_mode="complete")
     return read_output(spark, f"{work}/totals", totals.TOTALS_SCHEMA).select("word", "count")
+
+
+LEDGER = (
+    "batch_id BIGINT, topic STRING, partition INT, from_offset BIGINT, until_offset BIGINT, "
+    "records BIGINT, committed_at TIMESTAMP"
+)
+
+
+def managed_offset_counts(spark: SparkSession, records_stream: DataFrame, work: str,
+                          deduplicate: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Per-batch payload counts and the ledger of offset ranges each batch consumed.
+
+    ``records_stream`` is a Kafka source (see ``sources.kafka.kafka_stream``,
+    with ``startingOffsets`` from a previous ledger and a per-trigger cap) or
+    exported record files.  Returns ``(counts, ledger)`` read back.
+    """
+    stream = records.distinct_record_stream(records_stream) if deduplicate else records_stream
+    handler = records.counts_then_ledger(f"{work}/counts", f"{work}/ledger")
+    run_to_end(stream, handler, _checkpoint(work))
+    counts = batches.read_batches(spark, f"{work}/counts", ["batch_id", "word", "count"], COUNTS)
+    ledger = batches.read_batches(
+        spark, f"{work}/ledger",
+        ["batch_id", "topic", "partition", "from_offset", "until_offset", "records", "committed_at"], LEDGER,
+    )
+    return counts, ledger

@@ -56,6 +56,33 @@ def land_batches(out: str, quarantine: str) -> BatchHandler:
     return handle
 
 
+def counts_then_ledger(counts_out: str, ledger_out: str) -> BatchHandler:
+    """Handler for a managed-offset job: per batch, token counts first, then its ledger rows.
+
+    The ledger rows are the offset ranges the batch covered, one per topic and
+    partition (``from_offset`` = first offset, ``until_offset`` = last + 1,
+    ``records`` = records read).  They are written only after the counts, so
+    a crash between the two replays the batch (same folders, same rows)
+    rather than losing it.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.persist()
+        try:
+            tokens = explode_tokens(record_lines(rows), "line")
+            replace_batch_folder(tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count")), counts_out, batch_id)
+            ranges = rows.groupBy("topic", "partition").agg(
+                F.min("offset").alias("from_offset"),
+                (F.max("offset") + F.lit(1)).alias("until_offset"),
+                F.count(F.lit(1)).alias("records"),
+            )
+            replace_batch_folder(ranges.withColumn("committed_at", F.current_timestamp()), ledger_out, batch_id)
+        finally:
+            rows.unpersist()
+
+    return handle
+
+
 def payload_totals_stream(records: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Streaming ``(word, count)`` totals over the payload tokens of distinct records."""
     lines = record_lines(distinct_record_stream(records) if deduplicate else records)

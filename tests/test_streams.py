@@ -139,3 +139,26 @@ def test_plain_text_landing_has_lines_without_time(spark):
     run_to_end(stream, latest_table(os.path.join(root, "totals")), os.path.join(root, "ck"), output_mode="complete")
     got = {r.word: r["count"] for r in spark.read.parquet(os.path.join(root, "totals")).collect()}
     assert got == {"a": 2, "b": 3, "c": 1, "!": 1, "?": 1}
+
+
+def test_managed_offset_counts_write_counts_and_ledger(spark):
+    import datetime as dt
+
+    from tallyline.operators.records import RECORD_SCHEMA
+    from tallyline.sources.kafka import record_files_stream
+
+    t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    root = tempfile.mkdtemp(prefix="tallyline-records-")
+    folder = os.path.join(root, "records")
+    first = [(None, b"a,b", "t1", 0, 0, t0, 0), (None, None, "t1", 0, 1, t0, 0), (None, b"b", "t2", 0, 7, t0, 0)]
+    second = [(None, b"a", "t1", 0, 4, t0, 0), (None, b"a", "t1", 0, 4, t0, 0), (None, b"a", "t1", 1, 0, t0, 0)]
+    spark.createDataFrame(first, RECORD_SCHEMA).coalesce(1).write.parquet(folder)
+    work = os.path.join(root, "job")
+    jobs.managed_offset_counts(spark, record_files_stream(spark, folder), work)
+    spark.createDataFrame(second, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    counts, ledger = jobs.managed_offset_counts(spark, record_files_stream(spark, folder), work)
+    assert sorted((r.batch_id, r.word, r["count"]) for r in counts.collect()) == [
+        (0, "a", 1), (0, "b", 2), (1, "a", 2)]
+    assert sorted((r.batch_id, r.topic, r.partition, r.from_offset, r.until_offset, r.records)
+                  for r in ledger.collect()) == [
+        (0, "t1", 0, 0, 2, 2), (0, "t2", 0, 7, 8, 1), (1, "t1", 0, 4, 5, 1), (1, "t1", 1, 0, 1, 1)]
