@@ -162,3 +162,18 @@ def test_managed_offset_counts_write_counts_and_ledger(spark):
     assert sorted((r.batch_id, r.topic, r.partition, r.from_offset, r.until_offset, r.records)
                   for r in ledger.collect()) == [
         (0, "t1", 0, 0, 2, 2), (0, "t2", 0, 7, 8, 1), (1, "t1", 0, 4, 5, 1), (1, "t1", 1, 0, 1, 1)]
+
+
+def test_replayed_batch_replaces_its_folder(spark, landed):
+    landing = os.path.join(landed, "landing")
+    work = os.path.join(landed, "replay")
+    before = sorted(tuple(r) for r in jobs.batch_output_folders(spark, landing, work).collect())
+    folders = sorted(d for d in os.listdir(os.path.join(work, "counts")) if d.startswith("batch_id="))
+    assert folders == ["batch_id=0", "batch_id=1", "batch_id=2", "batch_id=3"]
+    # Simulate a crash after batch 3 wrote its output but before it was committed.
+    commits = os.path.join(work, "checkpoint", "commits")
+    for name in ("3", ".3.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    after = sorted(tuple(r) for r in jobs.batch_output_folders(spark, landing, work).collect())
+    assert after == before
