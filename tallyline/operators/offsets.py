@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.time import day_end_ms, epoch_micros
 from tallyline.operators.joins import join_small
-from tallyline.operators.ordered import DEFAULT_BLOCK_SIZE, exclusive_running, with_previous, with_rank
+from tallyline.operators.ordered import DEFAULT_BLOCK_SIZE, by_block, exclusive_running, with_previous, with_rank
 from tallyline.operators.records import RECORD_KEY, distinct_records
 
 PARTITION_KEY = ("topic", "partition")
@@ -60,8 +60,8 @@ def start_positions(ledger: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def remaining_records(records: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Distinct records at or after their partition's resume point.
+def remaining_rows(records: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Record rows (copies included) at or after their partition's resume point.
 
     A partition the ledger never saw is read from its first offset.  The
     resume points are one row per partition and are broadcast after a size
@@ -70,7 +70,12 @@ def remaining_records(records: DataFrame, ledger: DataFrame) -> DataFrame:
     points = ledger_resume_points(ledger)
     joined = join_small(records, points, list(PARTITION_KEY), "left")
     left = joined.where(F.col("resume_offset").isNull() | (F.col("offset") >= F.col("resume_offset")))
-    return distinct_records(left.drop("resume_offset"))
+    return left.drop("resume_offset")
+
+
+def remaining_records(records: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Distinct records at or after their partition's resume point."""
+    return distinct_records(remaining_rows(records, ledger))
 
 
 def next_batch_id(ledger: DataFrame):
@@ -86,10 +91,12 @@ def assign_backlog_batches(
 ) -> DataFrame:
     """Add ``batch_id`` and ``chunk``: chunk k holds ranks ``25k+1 .. 25k+25`` of its partition.
 
-    ``remaining`` must hold each record once.  Chunk k of every partition
-    belongs to batch ``first_batch + k``.
+    Copies of a record in ``remaining`` are dropped first (in the same shuffle
+    as the ranking).  Chunk k of every partition belongs to batch
+    ``first_batch + k``.
     """
-    ranked = with_rank(remaining, PARTITION_KEY, "offset", "__rank", block_size=block_size)
+    rows = by_block(remaining, PARTITION_KEY, "offset", block_size, distinct_on=["offset"])
+    ranked = with_rank(rows, PARTITION_KEY, "offset", "__rank", block_size=block_size)
     chunk = F.floor((F.col("__rank") - F.lit(1)) / F.lit(per_partition)).cast("long")
     return ranked.withColumn("chunk", chunk).withColumn("batch_id", first_batch + F.col("chunk")).drop("__rank")
 
@@ -123,7 +130,7 @@ def backlog_plan(assigned: DataFrame) -> DataFrame:
 
 def offset_gaps(records: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """``(topic, partition, gap_from, gap_until, missing)`` per run of missing offsets."""
-    present = records.select(*RECORD_KEY).distinct()
+    present = by_block(records.select(*RECORD_KEY), PARTITION_KEY, "offset", block_size, distinct_on=["offset"])
     linked = with_previous(present, PARTITION_KEY, "offset", [], block_size=block_size)
     gaps = linked.where(F.col("offset") - F.col("prev_offset") > F.lit(1))
     return gaps.select(
@@ -141,7 +148,8 @@ def producer_retries(records: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -
     present offset (nulls equal).  In a chain each repeat points to the one
     before it.
     """
-    rows = distinct_records(records).select(*RECORD_KEY, "key", "value", "timestamp")
+    picked = records.select(*RECORD_KEY, "key", "value", "timestamp")
+    rows = by_block(picked, PARTITION_KEY, "offset", block_size, distinct_on=["offset"])
     linked = with_previous(rows, PARTITION_KEY, "offset", ["key", "value", "timestamp"], block_size=block_size)
     same = (
         F.col("prev_offset").isNotNull()
@@ -162,8 +170,9 @@ def late_records(
     ``prior_max`` is the largest timestamp among lower offsets of the same
     partition; the first record of a partition is never late.
     """
-    rows = distinct_records(records.where(F.col("timestampType") == F.lit(0)))
-    rows = rows.select(*RECORD_KEY, "timestamp", epoch_micros("timestamp").alias("__us"))
+    picked = records.where(F.col("timestampType") == F.lit(0)).select(*RECORD_KEY, "timestamp")
+    rows = by_block(picked, PARTITION_KEY, "offset", block_size, distinct_on=["offset"])
+    rows = rows.withColumn("__us", epoch_micros("timestamp"))
     scanned = exclusive_running(rows, PARTITION_KEY, "offset", "__us", "__prior_max", "max", block_size=block_size)
     lateness = F.col("__prior_max") - F.col("__us")
     return scanned.where(lateness > F.lit(threshold_micros)).select(

@@ -28,6 +28,32 @@ def _block_of(order: str, block_size: int) -> Column:
     return ((o - F.pmod(o, F.lit(block_size))) / F.lit(block_size)).cast("long")
 
 
+def by_block(
+    df: DataFrame,
+    group: Sequence[str],
+    order: str,
+    block_size: int = DEFAULT_BLOCK_SIZE,
+    distinct_on: Sequence[str] | None = None,
+) -> DataFrame:
+    """Hash-partition ``df`` by ``(group, block of order)``, optionally keeping one row per ``distinct_on``.
+
+    The scans below reuse this partitioning (pass the same ``block_size``), so
+    deduplicating and scanning cost one shuffle instead of two.  The dedup key
+    includes the block, which is a function of ``order``; a ``distinct_on``
+    that contains ``order`` therefore keeps exactly one row per
+    ``(group, *distinct_on)``.
+    """
+    group = list(group)
+    staged = df.withColumn(_BLOCK, _block_of(order, block_size)).repartition(*group, _BLOCK)
+    if distinct_on:
+        staged = staged.dropDuplicates([*group, _BLOCK, *distinct_on])
+    return staged
+
+
+def _with_block(df: DataFrame, order: str, block_size: int) -> DataFrame:
+    return df if _BLOCK in df.columns else df.withColumn(_BLOCK, _block_of(order, block_size))
+
+
 def exclusive_running(
     df: DataFrame,
     group: Sequence[str],
@@ -47,7 +73,7 @@ def exclusive_running(
     agg = F.sum if how == "sum" else F.max
     val = F.col(value) if isinstance(value, str) else value
     group = list(group)
-    staged = df.withColumn("__scan_val", val).withColumn(_BLOCK, _block_of(order, block_size))
+    staged = _with_block(df, order, block_size).withColumn("__scan_val", val)
 
     in_block = (
         Window.partitionBy(*group, _BLOCK)
@@ -97,7 +123,7 @@ def with_previous(
     """
     group = list(group)
     carried = [order, *[c for c in columns if c != order]]
-    staged = df.withColumn(_BLOCK, _block_of(order, block_size))
+    staged = _with_block(df, order, block_size)
 
     in_block = Window.partitionBy(*group, _BLOCK).orderBy(order)
     scanned = staged

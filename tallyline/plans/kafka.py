@@ -159,7 +159,7 @@ FROM chunks c LEFT JOIN chunks n ON n.topic = c.topic AND n.partition = c.partit
 
 def _assigned_backlog(spark: SparkSession, root: str) -> DataFrame:
     ledger = consumer_ledger(spark, root)
-    rest = offsets.remaining_records(kafka_records(spark, root), ledger)
+    rest = offsets.remaining_rows(kafka_records(spark, root), ledger)
     return offsets.assign_backlog_batches(rest, offsets.next_batch_id(ledger))
 
 
