@@ -70,44 +70,50 @@ def arrival_time_batch_counts(spark: SparkSession, landing: str, work: str) -> D
     return batches.read_batches(spark, f"{work}/counts", ["batch_id", "ts", "word", "count"], ARRIVALS)
 
 
-def streaming_word_totals(spark: SparkSession, landing: str, work: str) -> DataFrame:
+def streaming_word_totals(spark: SparkSession, landing: str, work: str, state_partitions: int | None = None) -> DataFrame:
     """``(word, count)`` after the last batch; every batch emits all totals (complete mode)."""
     stream = totals.word_totals_stream(landed_lines_stream(spark, landing))
-    run_to_end(stream, totals.latest_table(f"{work}/totals"), _checkpoint(work), output_mode="complete")
+    run_to_end(stream, totals.latest_table(f"{work}/totals"), _checkpoint(work), "complete", state_partitions)
     return read_output(spark, f"{work}/totals", totals.TOTALS_SCHEMA).select("word", "count")
 
 
-def custom_state_word_totals(spark: SparkSession, landing: str, work: str) -> DataFrame:
+def custom_state_word_totals(
+    spark: SparkSession, landing: str, work: str, state_partitions: int | None = None
+) -> DataFrame:
     """``(word, count, last_batch_id)``: final state of a custom per-word fold."""
     stream = totals.custom_fold_stream(landed_lines_stream(spark, landing))
-    run_to_end(stream, totals.changed_rows(f"{work}/changes"), _checkpoint(work), output_mode="update")
+    run_to_end(stream, totals.changed_rows(f"{work}/changes"), _checkpoint(work), "update", state_partitions)
     return totals.latest_per_word(spark, f"{work}/changes", ["count"])
 
 
 def watermarked_window_counts(
-    spark: SparkSession, landing: str, work: str, delay: str = windows.DEFAULT_DELAY
+    spark: SparkSession, landing: str, work: str, delay: str = windows.DEFAULT_DELAY,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """``(batch_id, window_start, ts, word, count)`` of windows closed by the watermark."""
     stream = windows.watermarked_window_counts(landed_lines_stream(spark, landing), delay=delay)
     handler = totals.changed_rows(f"{work}/windows")
-    run_to_end(stream, handler, _checkpoint(work), output_mode="append")
+    run_to_end(stream, handler, _checkpoint(work), "append", state_partitions)
     return batches.read_batches(spark, f"{work}/windows", ["batch_id", "window_start", "ts", "word", "count"], WINDOWS)
 
 
-def land_records(spark: SparkSession, record_dir: str, work: str) -> DataFrame:
+def land_records(spark: SparkSession, record_dir: str, work: str, state_partitions: int | None = None) -> DataFrame:
     """The landed table ``(topic, partition, offset, key, text, valid, ts)`` after all input.
 
     Also writes the quarantine table ``{work}/quarantine`` of null or ill-formed payloads.
     """
     stream = records.landing_stream(record_files_stream(spark, record_dir))
-    run_to_end(stream, records.land_batches(f"{work}/landed", f"{work}/quarantine"), _checkpoint(work))
+    handler = records.land_batches(f"{work}/landed", f"{work}/quarantine")
+    run_to_end(stream, handler, _checkpoint(work), state_partitions=state_partitions)
     return read_output(spark, f"{work}/landed", records.LANDED_SCHEMA).select(*records.landed_table_columns())
 
 
-def record_word_totals(spark: SparkSession, record_dir: str, work: str) -> DataFrame:
+def record_word_totals(
+    spark: SparkSession, record_dir: str, work: str, state_partitions: int | None = None
+) -> DataFrame:
     """``(word, count)`` totals over payload tokens of distinct records (complete mode)."""
     stream = records.payload_totals_stream(record_files_stream(spark, record_dir))
-    run_to_end(stream, totals.latest_table(f"{work}/totals"), _checkpoint(work), output_mode="complete")
+    run_to_end(stream, totals.latest_table(f"{work}/totals"), _checkpoint(work), "complete", state_partitions)
     return read_output(spark, f"{work}/totals", totals.TOTALS_SCHEMA).select("word", "count")
 
 
@@ -118,7 +124,8 @@ LEDGER = (
 
 
 def managed_offset_counts(spark: SparkSession, records_stream: DataFrame, work: str,
-                          deduplicate: bool = True) -> tuple[DataFrame, DataFrame]:
+                          deduplicate: bool = True, state_partitions: int | None = None,
+                          ) -> tuple[DataFrame, DataFrame]:
     """Per-batch payload counts and the ledger of offset ranges each batch consumed.
 
     ``records_stream`` is a Kafka source (see ``sources.kafka.kafka_stream``,
@@ -127,7 +134,7 @@ def managed_offset_counts(spark: SparkSession, records_stream: DataFrame, work:
     """
     stream = records.distinct_record_stream(records_stream) if deduplicate else records_stream
     handler = records.counts_then_ledger(f"{work}/counts", f"{work}/ledger")
-    run_to_end(stream, handler, _checkpoint(work))
+    run_to_end(stream, handler, _checkpoint(work), state_partitions=state_partitions)
     counts = batches.read_batches(spark, f"{work}/counts", ["batch_id", "word", "count"], COUNTS)
     ledger = batches.read_batches(
         spark, f"{work}/ledger",

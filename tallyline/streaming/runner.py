@@ -22,17 +22,30 @@ def start_batches(
     output_mode: str = "append",
     processing_time: str | None = None,
     name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Run ``handler(batch, batch_id)`` on every micro-batch of ``stream``.
 
     Without ``processing_time`` the query drains what is available and stops
     (``availableNow``); with it, the query runs on that interval (arrival time).
+
+    ``state_partitions`` sets the number of shuffle (and state store)
+    partitions of a query started on a new checkpoint; a restarted query keeps
+    the number its checkpoint recorded.  None keeps the session's setting.
     """
     writer = stream.writeStream.foreachBatch(handler).outputMode(output_mode).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    conf = stream.sparkSession.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def run_to_end(
@@ -40,9 +53,10 @@ def run_to_end(
     handler: BatchHandler,
     checkpoint: str,
     output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> None:
     """Drain everything available through ``handler`` and wait for the query to stop."""
-    query = start_batches(stream, handler, checkpoint, output_mode)
+    query = start_batches(stream, handler, checkpoint, output_mode, state_partitions=state_partitions)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
