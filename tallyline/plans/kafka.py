@@ -19,7 +19,7 @@ from tallyline.operators import counts, lookup, offsets, records
 from tallyline.operators.tokenize import explode_tokens
 from tallyline.session import fresh_dir
 from tallyline.sinks.tables import replace_table, write_new_table
-from tallyline.sources.tables import BLOCKLIST, CONSUMER_LEDGER, KAFKA_RECORDS, read_table
+from tallyline.sources.tables import BLOCKLIST, CONSUMER_LEDGER, KAFKA_RECORDS, read_table, table_path
 
 # Batch interval of the message jobs, in seconds.
 MESSAGE_BATCH_SECONDS = 5
@@ -31,8 +31,8 @@ SUBSCRIBED_TOPICS = "weblines,applines"
 
 
 def kafka_records(spark: SparkSession, root: str) -> DataFrame:
-    """The message records of the data folder, in the fixed record schema."""
-    return read_table(spark, root, KAFKA_RECORDS)
+    """The message records of the data folder, read with the fixed record schema."""
+    return spark.read.schema(records.RECORD_SCHEMA).parquet(table_path(root, KAFKA_RECORDS))
 
 
 def consumer_ledger(spark: SparkSession, root: str) -> DataFrame:
