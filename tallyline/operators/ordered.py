@@ -7,6 +7,10 @@ These helpers cut each group into blocks of consecutive ``x`` values
 ``(group, block)``, and carry what earlier blocks contribute through a small
 per-block table (one row per non-empty block).  The results are exact.
 
+The per-block table is scanned the same way one level up (blocks of block
+numbers), so with the default two levels no window ever holds more than
+``block_size`` rows of one group, however large the group.
+
 ``order`` must be a numeric column; rows are ordered by ``order`` and then by
 ``tiebreak`` columns, which must make the order total where that matters.
 """
@@ -63,6 +67,7 @@ def exclusive_running(
     how: str = "sum",
     tiebreak: Sequence[str] = (),
     block_size: int = DEFAULT_BLOCK_SIZE,
+    levels: int = 2,
 ) -> DataFrame:
     """Add ``out`` = sum or max of ``value`` over the rows strictly before each row.
 
@@ -83,8 +88,16 @@ def exclusive_running(
     scanned = staged.withColumn("__scan_local", agg("__scan_val").over(in_block))
 
     per_block = staged.groupBy(*group, _BLOCK).agg(agg("__scan_val").alias("__scan_block_total"))
-    across = Window.partitionBy(*group).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    per_block = per_block.select(*group, _BLOCK, agg("__scan_block_total").over(across).alias("__scan_before"))
+    if levels > 1:
+        position = f"__scan_pos{levels}"
+        upper = exclusive_running(
+            per_block.withColumnRenamed(_BLOCK, position), group, position, "__scan_block_total",
+            f"__scan_prior{levels}", how, block_size=block_size, levels=levels - 1,
+        )
+        per_block = upper.select(*group, F.col(position).alias(_BLOCK), F.col(f"__scan_prior{levels}").alias("__scan_before"))
+    else:
+        across = Window.partitionBy(*group).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+        per_block = per_block.select(*group, _BLOCK, agg("__scan_block_total").over(across).alias("__scan_before"))
 
     joined = scanned.join(per_block, [*group, _BLOCK], "inner")
     if how == "sum":
@@ -101,9 +114,10 @@ def with_rank(
     out: str = "rank",
     tiebreak: Sequence[str] = (),
     block_size: int = DEFAULT_BLOCK_SIZE,
+    levels: int = 2,
 ) -> DataFrame:
     """Add a 1-based row number in ``(order, *tiebreak)`` order within each group."""
-    ranked = exclusive_running(df, group, order, F.lit(1).cast("long"), "__n_before", "sum", tiebreak, block_size)
+    ranked = exclusive_running(df, group, order, F.lit(1).cast("long"), "__n_before", "sum", tiebreak, block_size, levels)
     return ranked.withColumn(out, F.col("__n_before") + F.lit(1)).drop("__n_before")
 
 
@@ -114,6 +128,7 @@ def with_previous(
     columns: Sequence[str],
     prefix: str = "prev_",
     block_size: int = DEFAULT_BLOCK_SIZE,
+    levels: int = 2,
 ) -> DataFrame:
     """Add ``prefix + c`` for ``order`` and each of ``columns``: the previous row's value.
 
@@ -132,8 +147,18 @@ def with_previous(
 
     last = F.max_by(F.struct(*[F.col(c).alias(c) for c in carried]), F.col(order))
     per_block = staged.groupBy(*group, _BLOCK).agg(last.alias("__scan_last"))
-    across = Window.partitionBy(*group).orderBy(_BLOCK)
-    per_block = per_block.select(*group, _BLOCK, F.lag("__scan_last").over(across).alias("__scan_prev_last"))
+    if levels > 1:
+        position = f"__scan_pos{levels}"
+        upper = with_previous(
+            per_block.withColumnRenamed(_BLOCK, position), group, position, ["__scan_last"],
+            prefix=f"__scan_up{levels}_", block_size=block_size, levels=levels - 1,
+        )
+        per_block = upper.select(
+            *group, F.col(position).alias(_BLOCK), F.col(f"__scan_up{levels}___scan_last").alias("__scan_prev_last")
+        )
+    else:
+        across = Window.partitionBy(*group).orderBy(_BLOCK)
+        per_block = per_block.select(*group, _BLOCK, F.lag("__scan_last").over(across).alias("__scan_prev_last"))
 
     joined = scanned.join(per_block, [*group, _BLOCK], "inner")
     first_in_block = F.col(f"__scan_lag_{order}").isNull()

@@ -22,16 +22,17 @@ def _rows(seed: int):
     return rows
 
 
-@pytest.mark.parametrize("block_size", [1, 3, 7, 1 << 20])
-def test_scans_match_brute_force(spark, block_size):
+@pytest.mark.parametrize("block_size,levels", [(1, 2), (3, 2), (7, 2), (1 << 20, 2), (2, 3), (5, 1)])
+def test_scans_match_brute_force(spark, block_size, levels):
     rows = _rows(block_size)
     df = spark.createDataFrame(rows, "g STRING, o BIGINT, v BIGINT")
+    opts = {"block_size": block_size, "levels": levels}
 
-    ranked = {(r.g, r.o): r.rank for r in with_rank(df, ["g"], "o", block_size=block_size).collect()}
-    prev = {(r.g, r.o): (r.prev_o, r.prev_v) for r in with_previous(df, ["g"], "o", ["v"], block_size=block_size).collect()}
+    ranked = {(r.g, r.o): r.rank for r in with_rank(df, ["g"], "o", **opts).collect()}
+    prev = {(r.g, r.o): (r.prev_o, r.prev_v) for r in with_previous(df, ["g"], "o", ["v"], **opts).collect()}
     sums = {(r.g, r.o): r.s for r in exclusive_running(
-        df, ["g"], "o", F.coalesce("v", F.lit(0)), "s", "sum", block_size=block_size).collect()}
-    maxes = {(r.g, r.o): r.m for r in exclusive_running(df, ["g"], "o", "v", "m", "max", block_size=block_size).collect()}
+        df, ["g"], "o", F.coalesce("v", F.lit(0)), "s", "sum", **opts).collect()}
+    maxes = {(r.g, r.o): r.m for r in exclusive_running(df, ["g"], "o", "v", "m", "max", **opts).collect()}
 
     by_group = {}
     for g, o, v in rows:
