@@ -10,6 +10,7 @@ the checkpoint and processes only files that landed since.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyline.operators.lookup import drop_prepared, prepared_blocklist
 from tallyline.sinks.tables import read_output
@@ -86,6 +87,22 @@ def custom_state_word_totals(
     return totals.latest_per_word(spark, f"{work}/changes", ["count"])
 
 
+def seeded_word_totals(
+    spark: SparkSession, landing: str, work: str, saved: DataFrame, state_partitions: int | None = None
+) -> DataFrame:
+    """``(word, count)``: saved totals plus every occurrence in the landed files.
+
+    The saved totals are the initial state of the stream; a word saved but
+    never seen again keeps its saved total.
+    """
+    stream = totals.seeded_totals_stream(landed_lines_stream(spark, landing), saved)
+    run_to_end(stream, totals.changed_rows(f"{work}/changes"), _checkpoint(work), "update", state_partitions,
+               totals.ROCKSDB_STATE_STORE)
+    latest = totals.latest_per_word(spark, f"{work}/changes", ["count"]).select("word", F.col("count").alias("now"))
+    merged = saved.select("word", F.col("count").cast("long").alias("before")).join(latest, "word", "full_outer")
+    return merged.select("word", F.coalesce("now", "before").alias("count"))
+
+
 def watermarked_window_counts(
     spark: SparkSession, landing: str, work: str, delay: str = windows.DEFAULT_DELAY,
     state_partitions: int | None = None,

@@ -23,6 +23,7 @@ def start_batches(
     processing_time: str | None = None,
     name: str | None = None,
     state_partitions: int | None = None,
+    settings: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Run ``handler(batch, batch_id)`` on every micro-batch of ``stream``.
 
@@ -32,20 +33,30 @@ def start_batches(
     ``state_partitions`` sets the number of shuffle (and state store)
     partitions of a query started on a new checkpoint; a restarted query keeps
     the number its checkpoint recorded.  None keeps the session's setting.
+    ``settings`` are further session settings the query starts with (the
+    query keeps its own copy; the session is restored afterwards).
     """
     writer = stream.writeStream.foreachBatch(handler).outputMode(output_mode).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
-    if state_partitions is None:
+    wanted = dict(settings or {})
+    if state_partitions is not None:
+        wanted["spark.sql.shuffle.partitions"] = str(state_partitions)
+    if not wanted:
         return writer.start()
     conf = stream.sparkSession.conf
-    previous = conf.get("spark.sql.shuffle.partitions")
-    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    previous = {key: conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        conf.set(key, value)
     try:
         return writer.start()
     finally:
-        conf.set("spark.sql.shuffle.partitions", previous)
+        for key, value in previous.items():
+            if value is None:
+                conf.unset(key)
+            else:
+                conf.set(key, value)
 
 
 def run_to_end(
@@ -54,9 +65,11 @@ def run_to_end(
     checkpoint: str,
     output_mode: str = "append",
     state_partitions: int | None = None,
+    settings: dict[str, str] | None = None,
 ) -> None:
     """Drain everything available through ``handler`` and wait for the query to stop."""
-    query = start_batches(stream, handler, checkpoint, output_mode, state_partitions=state_partitions)
+    query = start_batches(stream, handler, checkpoint, output_mode, state_partitions=state_partitions,
+                          settings=settings)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyline.operators.tokenize import explode_tokens
@@ -32,6 +34,12 @@ from tallyline.streaming.runner import BatchHandler
 
 TOTALS_SCHEMA = "word STRING, count BIGINT"
 COUNT_STATE_SCHEMA = "count BIGINT"
+# State store that keyed state with an initial state needs.
+ROCKSDB_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
 
 # Python workers get this module's functions by value, so they need not be
 # able to import the package themselves.
@@ -102,3 +110,41 @@ def read_saved_totals(spark: SparkSession, checkpoint: str) -> DataFrame:
     """
     saved = spark.read.format("statestore").load(checkpoint)
     return saved.select(F.col("key.word").alias("word"), F.col("value.count").cast("long").alias("count"))
+
+
+class SeededTotals(StatefulProcessor):
+    """Per-word total that starts from a saved total (0 for a word never saved)."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.total = handle.getValueState("total", T.StructType([T.StructField("count", T.LongType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        total = self.total.get()[0] if self.total.exists() else 0
+        for pdf in rows:
+            total += len(pdf)
+        self.total.update((int(total),))
+        yield pd.DataFrame({"word": [key[0]], "count": [int(total)]})
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        self.total.update((int(initialState["count"].iloc[0]),))
+
+    def close(self) -> None:
+        pass
+
+
+def seeded_totals_stream(lines: DataFrame, saved: DataFrame) -> DataFrame:
+    """Streaming running totals that resume from ``saved`` ``(word, count)`` totals.
+
+    The saved totals are loaded as the initial keyed state; each batch emits
+    the words it updated (``update`` mode).  Needs the RocksDB state store
+    (:data:`ROCKSDB_STATE_STORE`).
+    """
+    tokens = explode_tokens(lines, "line")
+    initial = saved.select("word", F.col("count").cast("long").alias("count")).groupBy("word")
+    return tokens.groupBy("word").transformWithStateInPandas(
+        statefulProcessor=SeededTotals(),
+        outputStructType=TOTALS_SCHEMA,
+        outputMode="Update",
+        timeMode="None",
+        initialState=initial,
+    )

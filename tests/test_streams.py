@@ -177,3 +177,11 @@ def test_replayed_batch_replaces_its_folder(spark, landed):
             os.remove(os.path.join(commits, name))
     after = sorted(tuple(r) for r in jobs.batch_output_folders(spark, landing, work).collect())
     assert after == before
+
+
+def test_totals_resume_from_saved_state(spark, landed):
+    landing = os.path.join(landed, "landing")
+    saved = spark.createDataFrame([("a", 10), ("z", 5)], "word STRING, count BIGINT")
+    got = {r.word: r["count"] for r in jobs.seeded_word_totals(spark, landing, os.path.join(landed, "seeded"),
+                                                                saved).collect()}
+    assert got == {"a": 13, "b": 3, "c": 1, "!": 1, "?": 1, "z": 5}
