@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.session import fresh_dir
@@ -13,8 +13,8 @@ from tallyline.sources.tables import read_table
 BATCH_BYTES = 16 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-# Rows and bytes per row up to which a saved side table is broadcast.
-BROADCAST_BYTES = 64 << 20
+# Bytes up to which a saved side table is broadcast.
+BROADCAST_BYTES = 32 << 20
 
 
 def bound_batches(spark: SparkSession) -> None:
@@ -31,13 +31,14 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def join_side(big: DataFrame, side: DataFrame, on: list[str], how: str, row_bytes: int) -> DataFrame:
-    """Join a saved ``side`` table, broadcast while its rows times ``row_bytes`` stay small.
+def join_side(big: DataFrame, side: DataFrame, on: list[str], how: str, row_bytes: Column | int) -> DataFrame:
+    """Join a saved ``side`` table, which is broadcast while its rows' ``row_bytes`` add up to little.
 
     Beyond :data:`BROADCAST_BYTES` it is an ordinary shuffle join, whose skewed
     partitions Spark splits at run time.
     """
-    if side.count() * row_bytes <= BROADCAST_BYTES:
+    size = row_bytes if isinstance(row_bytes, Column) else F.lit(row_bytes)
+    if (side.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_BYTES:
         side = F.broadcast(side)
     return big.join(side, on, how)
 
