@@ -39,6 +39,8 @@ LONGEST_GRAM = 4
 # Unknown words whose scores a worker keeps at a time.
 KEPT_WORDS = 300_000
 
+PREDICTION = T.StructType([T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -148,23 +150,24 @@ def train(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> La
     return LanguageModel(sorted(sizes), [(r["lang"], r["entry"], r["size"], r["n"]) for r in kept], totals)
 
 
-def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, which replace columns of these names."""
+def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", into: str = "language") -> DataFrame:
+    """``docs`` with a struct column ``into`` of :data:`PREDICTION`.
+
+    A column that is already called ``into`` is replaced; all others are kept.
+    """
     bound_batches(docs.sparkSession)
     shared, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text)
-    keep = [i for i, f in enumerate(docs.schema.fields) if f.name not in ("lang_pred", "score")]
-    schema = T.StructType(
-        [docs.schema.fields[i] for i in keep] + [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
-    )
+    keep = [i for i, f in enumerate(docs.schema.fields) if f.name != into]
+    schema = T.StructType([docs.schema.fields[i] for i in keep] + [T.StructField(into, PREDICTION)])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(shared.value)
         for batch in batches:
             found = [scorer.predict(t) for t in batch.column(at).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(i) for i in keep), pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())],
-                names=schema.names,
+            struct = pa.StructArray.from_arrays(
+                [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())], names=PREDICTION.names
             )
+            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in keep), struct], names=schema.names)
 
     return docs.mapInArrow(predict, schema)
 
@@ -179,4 +182,4 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = documents(spark, root)
     model = train(docs.filter(~held_out(F.col("doc_id"))))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), held_out(F.col("doc_id")).alias("held_out"), "text")
-    return with_language(rows, model).drop("text")
+    return with_language(rows, model).select("doc_id", "held_out", "language.*")

@@ -17,7 +17,8 @@ planned on the driver from the histogram and carried out by Spark:
 
 Lengths must be from 1 to the capacity; other rows (null included) raise an
 error.  An empty table gives an empty result.  Equal pieces are packed
-separately, and other columns are kept.
+separately.  Other columns are kept, but for any called ``sequence_id`` or
+``offset``, which are replaced.
 """
 
 from __future__ import annotations
@@ -175,6 +176,7 @@ class Places:
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, length: str = "length") -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset`` for each row."""
     bound_batches(pieces.sparkSession)
+    pieces = pieces.drop("sequence_id", "offset")
     column = pieces.columns.index(length)
     part, number = "__pack_part", "__pack_number"
     numbered = T.StructType(pieces.schema.fields + [T.StructField(part, T.IntegerType()), T.StructField(number, T.LongType())])

@@ -120,13 +120,15 @@ def judge(text: str | None) -> tuple:
     )
 
 
-def with_quality(docs: DataFrame, text: str = "text", clean_text: bool = True) -> DataFrame:
-    """``docs`` with a struct column ``quality`` of :data:`MEASURES`; ``clean_text`` may be left null."""
+def with_quality(docs: DataFrame, text: str = "text", into: str = "quality", clean_text: bool = True) -> DataFrame:
+    """``docs`` with a struct column ``into`` of :data:`MEASURES`; ``clean_text`` may be left null.
+
+    A column that is already called ``into`` is replaced; all others are kept.
+    """
     bound_batches(docs.sparkSession)
     at = docs.columns.index(text)
-    fields = [f for f in docs.schema.fields if f.name != "quality"]
-    keep = [i for i, f in enumerate(docs.schema.fields) if f.name != "quality"]
-    schema = T.StructType(fields + [T.StructField("quality", MEASURES)])
+    keep = [i for i, f in enumerate(docs.schema.fields) if f.name != into]
+    schema = T.StructType([docs.schema.fields[i] for i in keep] + [T.StructField(into, MEASURES)])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = [pa.int64()] * 5 + [pa.bool_()] * 2 + [pa.int64(), pa.string()]

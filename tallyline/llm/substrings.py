@@ -20,8 +20,7 @@ Windows are compared by 64-bit hashes.  Words are runs of anything but ASCII
 white space, compared unchanged; a null text has none.  Texts with fewer words
 than a window stay whole.  Rows with equal ids but different texts are told
 apart by a short hash of the text.  The input is read once per step, so a
-costly plan should be saved first.  Other columns are kept; the added ones
-replace columns of the same name.
+costly plan should be saved first.
 """
 
 from __future__ import annotations
@@ -48,7 +47,14 @@ _KEY = ["__id", "__tag"]
 _PLACES = "hash long, __id long, __tag short, at int"
 _WHOLE = -1
 
-ADDED = ("n_words", "n_removed", "kept_sha256", "kept_text")
+KEPT = T.StructType(
+    [
+        T.StructField("n_words", T.LongType()),
+        T.StructField("n_removed", T.LongType()),
+        T.StructField("kept_sha256", T.StringType()),
+        T.StructField("kept_text", T.StringType()),
+    ]
+)
 
 
 def _runs(places: Column, gap: int) -> list[Column]:
@@ -56,7 +62,7 @@ def _runs(places: Column, gap: int) -> list[Column]:
     n = F.size(places)
     first = F.filter(places, lambda x, i: (i == 0) | (x - F.get(places, i - 1) > gap))
     last = F.filter(places, lambda x, i: (i == n - 1) | (F.get(places, i + 1) - x > gap))
-    return [first.alias("first"), last.alias("last")]
+    return [first.alias("__first"), last.alias("__last")]
 
 
 def _found_twice(places: DataFrame) -> DataFrame:
@@ -116,7 +122,7 @@ def _windows(texts: DataFrame, window: int) -> DataFrame:
                     of = row + words.text[chosen]
                     yield _as_places(words.windows(window, _WINDOW_SEED)[chosen], ids[of], tags[of], words.at[chosen])
 
-    return texts.select(*_KEY, "__text", "first", "last").mapInArrow(run, _PLACES)
+    return texts.select(*_KEY, "__text", "__first", "__last").mapInArrow(run, _PLACES)
 
 
 def cut(text: str | None, first: list[int] | None, last: list[int] | None, window: int) -> tuple[int, int, list[bytes], str | None]:
@@ -147,8 +153,13 @@ def cut(text: str | None, first: list[int] | None, last: list[int] | None, windo
     return len(words), len(words) - len(kept), kept, b"\n".join(parts).decode()
 
 
-def without_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text", window: int = WINDOW, kept_text: bool = True) -> DataFrame:
-    """``docs`` with the columns :data:`ADDED`; ``kept_text`` may be left null."""
+def without_repeats(
+    docs: DataFrame, id_column: str = "doc_id", text: str = "text", into: str = "repeats", window: int = WINDOW, kept_text: bool = True
+) -> DataFrame:
+    """``docs`` with a struct column ``into`` of :data:`KEPT`; ``kept_text`` may be left null.
+
+    A column that is already called ``into`` is replaced; all others are kept.
+    """
     if window < PERIOD:
         raise ValueError(f"a window must have at least {PERIOD} words")
     bound_batches(docs.sparkSession)
@@ -165,18 +176,13 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     single = with_copies.filter("__one is null or __one = __id")
 
     near = _by_document(_found_twice(_anchors(single, window)), PERIOD, "anchors")
-    run_bytes = 40 + 8 * F.size("first")
+    run_bytes = 40 + 8 * F.size("__first")
     windows = _windows(join_side(single, near, _KEY, "inner", run_bytes), window)
     whole = with_copies.filter("__one is not null").select(*_KEY, F.lit(_WHOLE).alias("at"))
     marks = _by_document(_found_twice(windows).union(whole), 1, "repeats")
 
-    names = [c for c in docs.columns if c not in ADDED]
-    fields = [f for f in docs.schema.fields if f.name not in ADDED]
-    schema = T.StructType(
-        fields
-        + [T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())]
-        + [T.StructField("kept_sha256", T.StringType()), T.StructField("kept_text", T.StringType())]
-    )
+    others = [f for f in docs.schema.fields if f.name != into]
+    schema = T.StructType(others + [T.StructField(into, KEPT)])
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,13 +191,14 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
                 n, removed, kept, left = cut(body, first, last, window)
                 rows.append((n, removed, hashlib.sha256(b" ".join(kept)).hexdigest(), left if kept_text else None))
             columns, kinds = (zip(*rows) if rows else [()] * 4), (pa.int64(), pa.int64(), pa.string(), pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-3], *(pa.array(c, k) for c, k in zip(columns, kinds))], names=schema.names)
+            struct = pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=KEPT.names)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-3], struct], names=schema.names)
 
     marked = join_side(keyed.withColumn("__text", body), marks, _KEY, "left", run_bytes)
-    return marked.select(*[f"`{c}`" for c in names], "__text", "first", "last").mapInArrow(finish, schema)
+    return marked.select(*[f"`{f.name}`" for f in others], "__text", "__first", "__last").mapInArrow(finish, schema)
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Word counts of every document before and after its repeated passages are removed."""
     docs = documents(spark, root).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return without_repeats(docs, kept_text=False).select("doc_id", "n_words", "n_removed", "kept_sha256")
+    return without_repeats(docs, kept_text=False).select("doc_id", "repeats.n_words", "repeats.n_removed", "repeats.kept_sha256")
