@@ -45,8 +45,9 @@ _WORD = re.compile(r"[^\W\d_]+")
 
 
 def words_of(text: str | None) -> list[str]:
-    """Lower-case words that hold a letter."""
-    return [w for w in _WORD.findall(text.lower()) if w.isalpha() or any(map(str.isalpha, w))] if text else []
+    """Lower-case words; none if no character is a letter."""
+    words = _WORD.findall(text.lower()) if text else []
+    return words if any(map(str.isalpha, words)) or any(map(str.isalpha, "".join(words))) else []
 
 
 def grams_of(word: str, n: int) -> list[str]:

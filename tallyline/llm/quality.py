@@ -13,7 +13,6 @@ are read, however long.  Repeated rows are judged alike.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,23 +29,30 @@ MAX_REPEAT_PERCENT = 50
 # Most of a document's words that the line rules may remove.
 MAX_LOST_SHARE = 0.3
 
-# Per word of a line: symbols, and menu separators.  Share of a line's letters in upper case.
+# Per word of a line: symbols, and menu separators.  Share of a line's words in upper case.
 MAX_SYMBOLS_PER_WORD = 0.1
 MAX_SEPARATORS_PER_WORD = 0.1
 MAX_UPPER_SHARE = 0.6
-# Lines of so many words need an end of sentence: shorter ones may be headings, and
-# longer ones hold sentences of which the last may be cut.
+# Lines of so many words need an end of sentence somewhere; shorter ones may be headings.
 SENTENCE_WORDS = range(4, 31)
 
 SYMBOLS = "#*$%&|<>"
 SENTENCE_ENDS = tuple(".!?:;…。！？\"'”’»)")
 
-_SYMBOL = re.compile(f"[{re.escape(SYMBOLS)}]")
-_SEPARATOR = re.compile(r"(?:^|(?<=\s))[|·•»›>/–-]+(?=\s|$)")
-_BOILERPLATE = re.compile(
-    r"all rights reserved|terms of (?:use|service)|privacy policy|cookie policy|(?:accept|use) (?:all )?cookies"
-    r"|enable javascript|click here|read more|sign (?:in|up)|log in|subscribe|lorem ipsum",
-    re.I,
+# Words that part the entries of menus and tables.
+SEPARATORS = frozenset("|·•»›>/–-")
+
+# Phrases of page furniture, in lower case.
+BOILERPLATE = (
+    "all rights reserved",
+    "terms of use",
+    "terms of service",
+    "privacy policy",
+    "cookie policy",
+    "accept all cookies",
+    "enable javascript",
+    "click here to",
+    "lorem ipsum",
 )
 
 MEASURES = T.StructType(
@@ -77,15 +83,17 @@ def repeated_words(words: list[bytes]) -> int:
 
 def line_fails(line: str, n_words: int) -> bool:
     """Whether a line with ``n_words`` words is debris and not prose."""
-    if len(_SYMBOL.findall(line)) > MAX_SYMBOLS_PER_WORD * n_words:
+    if sum(map(line.count, SYMBOLS)) > MAX_SYMBOLS_PER_WORD * n_words:
         return True
-    if len(_SEPARATOR.findall(line)) > MAX_SEPARATORS_PER_WORD * n_words:
+    words = line.split()
+    if sum(map(SEPARATORS.__contains__, words)) > MAX_SEPARATORS_PER_WORD * n_words:
         return True
-    if n_words in SENTENCE_WORDS and not line.rstrip().endswith(SENTENCE_ENDS):
+    if n_words in SENTENCE_WORDS and not any(w.endswith(SENTENCE_ENDS) for w in reversed(words)):
         return True
-    if n_words >= SENTENCE_WORDS.start and sum(map(str.isupper, line)) > MAX_UPPER_SHARE * sum(map(str.isalpha, line)):
+    if n_words >= SENTENCE_WORDS.start and sum(map(str.isupper, words)) > MAX_UPPER_SHARE * n_words:
         return True
-    return bool(_BOILERPLATE.search(line))
+    lower = line.lower()
+    return any(phrase in lower for phrase in BOILERPLATE)
 
 
 def judge(text: str | None) -> tuple:

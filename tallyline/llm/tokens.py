@@ -20,8 +20,13 @@ import numpy as np
 
 BYTE_BPE_JSON = "byte_bpe_50k.json"
 
-# Stretches kept per worker (about 200 bytes each); beyond it the store starts afresh.
-KEPT_STRETCHES = 500_000
+# Stretches kept per worker (about 250 bytes each); beyond it the store starts afresh.
+KEPT_STRETCHES = 300_000
+
+# Characters of text cut up at a time, and new stretches encoded at a time: both
+# take many times their own size while they are worked on.
+SLICE_CHARACTERS = 1 << 20
+NEW_STRETCHES = 4096
 
 _SPACE_RUN = re.compile(r"\s | \s")
 _CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -52,11 +57,24 @@ class StretchEncoder:
         if len(store) + len(unseen) > self._kept:
             store.clear()
             unseen = list(stretches)
-        for stretch, ids in zip(unseen, self._encode_many([prefix + s for s in unseen])):
-            store[stretch] = np.asarray(ids, dtype="<u4").tobytes()
+        for at in range(0, len(unseen), NEW_STRETCHES):
+            new = unseen[at : at + NEW_STRETCHES]
+            for stretch, ids in zip(new, self._encode_many([prefix + s for s in new])):
+                store[stretch] = np.asarray(ids, dtype="<u4").tobytes()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as bytes; a null text has none."""
+        out: list[bytes] = []
+        slice_, size = [], 0
+        for text in texts:
+            slice_.append(text)
+            size += len(text or "")
+            if size >= SLICE_CHARACTERS:
+                out += self._encode_slice(slice_)
+                slice_, size = [], 0
+        return out + self._encode_slice(slice_)
+
+    def _encode_slice(self, texts: list[str | None]) -> list[bytes]:
         cut = [self._cut(t) if t else [] for t in texts]
         self._learn(self._first, {c[0] for c in cut if c}, "")
         later: set[str] = set()
