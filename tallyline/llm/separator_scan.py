@@ -61,7 +61,7 @@ def document_lengths(files: DataFrame, end_id: int, token_bytes: int = 2, block_
     stitched = blocks.mapInArrow(search, _BLOCK_SCHEMA).select(
         "path",
         "ends",
-        F.coalesce(F.max(F.element_at("ends", -1)).over(earlier), F.lit(-1)).alias("last_end"),
+        F.coalesce(F.max(F.try_element_at("ends", F.lit(-1))).over(earlier), F.lit(-1)).alias("last_end"),
         F.coalesce(F.sum(F.size("ends")).over(earlier), F.lit(0)).alias("ended"),
     )
     each = stitched.select("path", "ended", F.posexplode(F.arrays_zip(
