@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.time import day_end_ms, epoch_micros
 from tallyline.operators.joins import join_small
+from tallyline.session import fresh_dir
+from tallyline.sinks.tables import write_new_table
 from tallyline.operators.ordered import DEFAULT_BLOCK_SIZE, by_block, exclusive_running, with_previous, with_rank
 from tallyline.operators.records import RECORD_KEY, distinct_records
 
@@ -128,6 +130,53 @@ def backlog_plan(assigned: DataFrame) -> DataFrame:
     )
 
 
+def starting_offsets(ledger: DataFrame, records: DataFrame) -> DataFrame:
+    """One JSON text with a start offset for every partition of ``records``, as a Kafka source takes it.
+
+    A partition starts where the ledger ends, or at -2 (the earliest record) if
+    the ledger never saw it: the source refuses a text that leaves one out.
+    """
+    present = records.select(*PARTITION_KEY).distinct()
+    joined = present.join(ledger_resume_points(ledger), list(PARTITION_KEY), "left")
+    place = F.struct("partition", F.coalesce("resume_offset", F.lit(-2).cast("long")).alias("offset"))
+    by_topic = joined.groupBy("topic").agg(F.array_sort(F.collect_list(place)).alias("places"))
+    named = F.transform("places", lambda p: F.struct(p["partition"].cast("string"), p["offset"]))
+    topics = by_topic.select(F.struct("topic", F.map_from_entries(named).alias("offsets")).alias("entry"))
+    # Maps have no order, so topics are sorted by name before they are put together.
+    gathered = topics.agg(F.collect_list("entry").alias("entries"))
+    ordered = F.array_sort("entries", lambda a, b: F.when(a["topic"] < b["topic"], -1).otherwise(1))
+    return gathered.select(F.to_json(F.map_from_entries(ordered)).alias("starting_offsets"))
+
+
+def replay_guard(submitted: DataFrame, ledger: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """Finished ``submitted`` ranges, flagged where the ledger already has their batch or their offsets.
+
+    A range overlaps the ledger if, among the ledger's ranges that start before
+    its end, the furthest end lies beyond its start.  That end is a running
+    maximum in offset order, so no range is paired with another.
+    """
+    key = ["batch_id", *PARTITION_KEY, "from_offset", "until_offset"]
+    finished = submitted.where(F.col("completed_at").isNotNull()).select(*key).distinct()
+    recorded = ledger.select("batch_id", *PARTITION_KEY).distinct().withColumn("__recorded", F.lit(True))
+    known = ledger.where("until_offset > from_offset").select(
+        *PARTITION_KEY, F.col("from_offset").alias("pos"), F.lit(1).alias("kind"), F.col("until_offset").alias("end"),
+        *[F.lit(None).cast("long").alias(c) for c in ("batch_id", "from_offset", "until_offset")],
+    )
+    asked = finished.select(
+        *PARTITION_KEY, F.col("until_offset").alias("pos"), F.lit(0).alias("kind"), F.lit(None).cast("long").alias("end"),
+        "batch_id", "from_offset", "until_offset",
+    )
+    scanned = exclusive_running(
+        known.unionByName(asked), PARTITION_KEY, "pos", "end", "__furthest", "max", tiebreak=["kind"], block_size=block_size
+    ).where("kind = 0")
+    overlaps = (F.col("until_offset") > F.col("from_offset")) & (F.col("__furthest") > F.col("from_offset"))
+    return scanned.join(recorded, ["batch_id", *PARTITION_KEY], "left").select(
+        *key,
+        F.coalesce("__recorded", F.lit(False)).alias("batch_recorded"),
+        F.coalesce(overlaps, F.lit(False)).alias("offsets_recorded"),
+    )
+
+
 def offset_gaps(records: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """``(topic, partition, gap_from, gap_until, missing)`` per run of missing offsets."""
     present = by_block(records.select(*RECORD_KEY), PARTITION_KEY, "offset", block_size, distinct_on=["offset"])
@@ -146,17 +195,19 @@ def producer_retries(records: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -
 
     A retry repeats key, value and timestamp of the record at the next lower
     present offset (nulls equal).  In a chain each repeat points to the one
-    before it.
+    before it.  Payloads are read once and compared by SHA-256 digests, which
+    are written as a narrow table; the payloads themselves are never shuffled.
     """
-    picked = records.select(*RECORD_KEY, "key", "value", "timestamp")
-    rows = by_block(picked, PARTITION_KEY, "offset", block_size, distinct_on=["offset"])
-    linked = with_previous(rows, PARTITION_KEY, "offset", ["key", "value", "timestamp"], block_size=block_size)
-    same = (
-        F.col("prev_offset").isNotNull()
-        & F.col("key").eqNullSafe(F.col("prev_key"))
-        & F.col("value").eqNullSafe(F.col("prev_value"))
-        & F.col("timestamp").eqNullSafe(F.col("prev_timestamp"))
-    )
+    picked = records.select(*RECORD_KEY, F.sha2("key", 256).alias("key"), F.sha2("value", 256).alias("value"), "timestamp")
+    narrow = fresh_dir(records.sparkSession, "record-digests")
+    write_new_table(picked, narrow)
+    digests = records.sparkSession.read.parquet(narrow)
+    rows = by_block(digests, PARTITION_KEY, "offset", block_size, distinct_on=["offset"])
+    carried = ["key", "value", "timestamp"]
+    linked = with_previous(rows, PARTITION_KEY, "offset", carried, block_size=block_size)
+    same = F.col("prev_offset").isNotNull()
+    for c in carried:
+        same &= F.col(c).eqNullSafe(F.col(f"prev_{c}"))
     return linked.where(same).select(*RECORD_KEY, F.col("prev_offset").alias("original_offset"))
 
 
@@ -191,16 +242,15 @@ def ledger_integrity(ledger: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) ->
     cols = ["batch_id", *PARTITION_KEY, "committed_at", "from_offset", "until_offset"]
     rows = ledger.select(*cols, "records")
 
-    copies = rows.groupBy("batch_id", *PARTITION_KEY).agg(F.count(F.lit(1)).alias("__copies"))
     per_batch = rows.groupBy(*PARTITION_KEY, "batch_id").agg(
-        F.min("until_offset").alias("__until_lo"), F.max("until_offset").alias("__until_hi")
+        F.count(F.lit(1)).alias("__copies"),
+        F.min("until_offset").alias("__until_lo"),
+        F.max("until_offset").alias("__until_hi"),
     )
     prev = with_previous(per_batch, PARTITION_KEY, "batch_id", ["__until_lo", "__until_hi"], block_size=block_size)
-    prev = prev.select(*PARTITION_KEY, "batch_id", "prev_batch_id", "prev___until_lo", "prev___until_hi")
+    prev = prev.select(*PARTITION_KEY, "batch_id", "__copies", "prev_batch_id", "prev___until_lo", "prev___until_hi")
 
-    checked = rows.join(copies, ["batch_id", *PARTITION_KEY], "inner").join(
-        prev, [*PARTITION_KEY, "batch_id"], "inner"
-    )
+    checked = rows.join(prev, [*PARTITION_KEY, "batch_id"], "inner")
     broken = (
         F.col("prev_batch_id").isNotNull()
         & (

@@ -7,9 +7,10 @@ These helpers cut each group into blocks of consecutive ``x`` values
 ``(group, block)``, and carry what earlier blocks contribute through a small
 per-block table (one row per non-empty block).  The results are exact.
 
-The per-block table is scanned the same way one level up (blocks of block
-numbers), so with the default two levels no window ever holds more than
-``block_size`` rows of one group, however large the group.
+The per-block table is short: a group of 10^11 rows has about 10^5 blocks.  With
+``levels`` above 1 it is scanned in blocks itself, for still larger groups.
+Each level reads its input twice, once for the scan and once for the blocks, so
+pass narrow rows.
 
 ``order`` must be a numeric column; rows are ordered by ``order`` and then by
 ``tiebreak`` columns, which must make the order total where that matters.
@@ -42,7 +43,7 @@ def by_block(
     """Hash-partition ``df`` by ``(group, block of order)``, optionally keeping one row per ``distinct_on``.
 
     The scans below reuse this partitioning (pass the same ``block_size``), so
-    deduplicating and scanning cost one shuffle instead of two.  The dedup key
+    deduplicating adds no shuffle to a scan.  The dedup key
     includes the block, which is a function of ``order``; a ``distinct_on``
     that contains ``order`` therefore keeps exactly one row per
     ``(group, *distinct_on)``.
@@ -67,7 +68,7 @@ def exclusive_running(
     how: str = "sum",
     tiebreak: Sequence[str] = (),
     block_size: int = DEFAULT_BLOCK_SIZE,
-    levels: int = 2,
+    levels: int = 1,
 ) -> DataFrame:
     """Add ``out`` = sum or max of ``value`` over the rows strictly before each row.
 
@@ -114,7 +115,7 @@ def with_rank(
     out: str = "rank",
     tiebreak: Sequence[str] = (),
     block_size: int = DEFAULT_BLOCK_SIZE,
-    levels: int = 2,
+    levels: int = 1,
 ) -> DataFrame:
     """Add a 1-based row number in ``(order, *tiebreak)`` order within each group."""
     ranked = exclusive_running(df, group, order, F.lit(1).cast("long"), "__n_before", "sum", tiebreak, block_size, levels)
@@ -128,7 +129,7 @@ def with_previous(
     columns: Sequence[str],
     prefix: str = "prev_",
     block_size: int = DEFAULT_BLOCK_SIZE,
-    levels: int = 2,
+    levels: int = 1,
 ) -> DataFrame:
     """Add ``prefix + c`` for ``order`` and each of ``columns``: the previous row's value.
 

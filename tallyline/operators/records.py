@@ -87,12 +87,13 @@ def invalid_payloads(records: DataFrame) -> DataFrame:
     return flagged.where(F.col("reason").isNotNull())
 
 
-def landed_records(records: DataFrame) -> DataFrame:
-    """The landing form of records: decoded text, a validity flag and the record time."""
+def landed_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The landing form of records: decoded text, a validity flag and the record time; ``keep`` adds raw columns."""
     return records.select(
         *RECORD_KEY,
         "key",
         payload_text("value").alias("text"),
         payload_is_valid("value").alias("valid"),
         F.col("timestamp").alias("ts"),
+        *keep,
     )
