@@ -19,10 +19,12 @@ from tallyline.operators import counts, lookup, offsets, records
 from tallyline.operators.tokenize import explode_tokens
 from tallyline.session import fresh_dir
 from tallyline.sinks.tables import replace_table, write_new_table
-from tallyline.sources.tables import BLOCKLIST, CONSUMER_LEDGER, KAFKA_RECORDS, read_table, table_path
+from tallyline.sources.tables import BLOCKLIST, CONSUMER_LEDGER, KAFKA_RECORDS, SUBMITTED_RANGES, read_table, table_path
 
 # Batch interval of the message jobs, in seconds.
 MESSAGE_BATCH_SECONDS = 5
+# Time of the first batch of a capped stream: 2026-03-16 00:00:05 UTC.
+FIRST_BATCH_MS = 1_773_619_205_000
 # Sliding window on record time: length and slide, in seconds.
 WINDOW_SECONDS = 4
 SLIDE_SECONDS = 2
@@ -318,6 +320,46 @@ def invalid_payload_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def kafka_arrival_batch_counts(spark: SparkSession, root: str, first_batch_ms: int = FIRST_BATCH_MS) -> DataFrame:
+    """Payload token counts per batch of a stream capped at 25 records per partition, with the batch time.
+
+    A record's batch follows from its place in its partition, so a replayed
+    batch holds the same records and has the same time.
+    """
+    assigned = offsets.assign_backlog_batches(
+        kafka_records(spark, root).select(*records.RECORD_KEY, "value"), F.lit(0).cast("long")
+    )
+    lines = assigned.select("batch_id", payload_text("value").alias("line"))
+    counted = counts.word_counts(explode_tokens(lines, "line", keep=("batch_id",)), ["batch_id"])
+    ts = F.lit(first_batch_ms) + F.col("batch_id") * F.lit(1000 * MESSAGE_BATCH_SECONDS)
+    return counted.select("batch_id", ts.cast("long").alias("ts"), "word", "count")
+
+
+LEDGER_REPLAY_GUARD_SQL = """
+WITH s AS (
+  SELECT DISTINCT batch_id, topic, partition, from_offset, until_offset
+  FROM submitted_ranges WHERE completed_at IS NOT NULL
+)
+SELECT s.*,
+  EXISTS (SELECT 1 FROM consumer_ledger l
+          WHERE l.batch_id = s.batch_id AND l.topic = s.topic AND l.partition = s.partition) AS batch_recorded,
+  EXISTS (SELECT 1 FROM consumer_ledger l
+          WHERE l.topic = s.topic AND l.partition = s.partition
+            AND greatest(l.from_offset, s.from_offset) < least(l.until_offset, s.until_offset)) AS offsets_recorded
+FROM s
+"""
+
+
+def ledger_replay_guard(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger rows of a new run, flagged where the existing ledger has their batch or offsets."""
+    return offsets.replay_guard(read_table(spark, root, SUBMITTED_RANGES), consumer_ledger(spark, root))
+
+
+def starting_offsets_json(spark: SparkSession, root: str) -> DataFrame:
+    """The start offsets of every partition with records, as the JSON text a resumed reader takes."""
+    return offsets.starting_offsets(consumer_ledger(spark, root), kafka_records(spark, root))
+
+
 def kafka_ledger_resumed_batch_counts(spark: SparkSession, root: str) -> DataFrame:
     """Managed-offset drain: resume after the ledger, 25 records per partition per batch.
 

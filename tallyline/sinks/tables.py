@@ -47,8 +47,15 @@ def replace_batch_folder(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_output(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """The Parquet table at ``path``, or an empty table of ``schema`` if nothing was written yet."""
+    """The Parquet table at ``path``, or an empty table of ``schema`` if nothing was written yet.
+
+    Columns in ``schema`` have the types given there, partition columns too: a
+    topic named ``007`` stays text.  A table that exists but cannot be read is
+    an error.
+    """
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)

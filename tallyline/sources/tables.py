@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 TEXT_LINES = "text_lines"
 KAFKA_RECORDS = "kafka_records"
 CONSUMER_LEDGER = "consumer_ledger"
+SUBMITTED_RANGES = "submitted_ranges"
 WORDCOUNT = "wordcount"
 BLOCKLIST = "blocklist"
 SAVED_TOTALS = "saved_totals"

@@ -121,7 +121,7 @@ def land_records(spark: SparkSession, record_dir: str, work: str, state_partitio
     """
     stream = records.landing_stream(record_files_stream(spark, record_dir))
     handler = records.land_batches(f"{work}/landed", f"{work}/quarantine")
-    run_to_end(stream, handler, _checkpoint(work), state_partitions=state_partitions)
+    run_to_end(stream, handler, _checkpoint(work), state_partitions=state_partitions, settings=totals.ROCKSDB_STATE_STORE)
     return read_output(spark, f"{work}/landed", records.LANDED_SCHEMA).select(*records.landed_table_columns())
 
 

@@ -21,6 +21,8 @@ from tallyline.sinks.tables import replace_batch_folder, replace_partitions
 from tallyline.streaming.runner import BatchHandler
 
 LANDED_COLUMNS = ["topic", "partition", "offset", "key", "text", "valid", "ts"]
+# Offsets of one partition that share a file.
+FILE_OFFSETS = 1_000_000
 LANDED_SCHEMA = (
     "topic STRING, partition INT, offset BIGINT, key BINARY, text STRING, valid BOOLEAN, ts TIMESTAMP"
 )
@@ -32,8 +34,8 @@ def distinct_record_stream(records: DataFrame) -> DataFrame:
 
 
 def landing_stream(records: DataFrame, deduplicate: bool = True) -> DataFrame:
-    """Distinct records in their landing form, with the UTC ``date`` they are filed under."""
-    landed = landed_records(distinct_record_stream(records) if deduplicate else records)
+    """Distinct records in their landing form, with the UTC ``date`` they are filed under and the raw payload."""
+    landed = landed_records(distinct_record_stream(records) if deduplicate else records, keep=("value",))
     return landed.withColumn("date", utc_date("ts"))
 
 
@@ -48,7 +50,9 @@ def land_batches(out: str, quarantine: str) -> BatchHandler:
     def handle(batch: DataFrame, batch_id: int) -> None:
         stamped = batch.withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
         try:
-            replace_partitions(stamped, out, ["topic", "date", "batch_id"])
+            # One file per folder and block of offsets, however many tasks read the batch.
+            filed = stamped.drop("value").repartition("topic", "date", F.floor(F.col("offset") / FILE_OFFSETS))
+            replace_partitions(filed, out, ["topic", "date", "batch_id"])
             replace_batch_folder(stamped.where(~F.col("valid")).drop("batch_id"), quarantine, batch_id)
         finally:
             stamped.unpersist()

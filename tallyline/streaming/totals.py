@@ -80,11 +80,23 @@ def latest_per_word(spark: SparkSession, out: str, value_columns: list[str]) ->
     return last.select("word", *[F.col("__last")[c].alias(c) for c in value_columns], "last_batch_id")
 
 
+def combine_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``(word, n)`` per Arrow batch of words, so that a frequent word reaches its state as a few rows."""
+    for pdf in batches:
+        counted = pdf["word"].value_counts(sort=False)
+        yield pd.DataFrame({"word": counted.index, "n": counted.to_numpy()})
+
+
+def combined_tokens(lines: DataFrame) -> DataFrame:
+    """Tokens of ``lines`` with how often each occurs in its part of the batch."""
+    return explode_tokens(lines, "line").select("word").mapInPandas(combine_words, "word STRING, n BIGINT")
+
+
 def add_counts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Fold: previous total plus this batch's occurrences."""
     total = state.get[0] if state.exists else 0
     for pdf in batches:
-        total += len(pdf)
+        total += int(pdf["n"].sum())
     state.update((int(total),))
     yield pd.DataFrame({"word": [key[0]], "count": [int(total)]})
 
@@ -95,9 +107,11 @@ def custom_fold_stream(
     output_schema: str = TOTALS_SCHEMA,
     state_schema: str = COUNT_STATE_SCHEMA,
 ) -> DataFrame:
-    """Per-word custom state over the tokens of ``lines``; emits updated words (``update`` mode)."""
-    tokens = explode_tokens(lines, "line")
-    return tokens.groupBy("word").applyInPandasWithState(
+    """Per-word custom state over the tokens of ``lines``; emits updated words (``update`` mode).
+
+    ``fold`` gets ``(word, n)`` rows whose ``n`` add up to the word's new occurrences.
+    """
+    return combined_tokens(lines).groupBy("word").applyInPandasWithState(
         fold, output_schema, state_schema, "update", GroupStateTimeout.NoTimeout
     )
 
@@ -121,7 +135,7 @@ class SeededTotals(StatefulProcessor):
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         total = self.total.get()[0] if self.total.exists() else 0
         for pdf in rows:
-            total += len(pdf)
+            total += int(pdf["n"].sum())
         self.total.update((int(total),))
         yield pd.DataFrame({"word": [key[0]], "count": [int(total)]})
 
@@ -139,7 +153,7 @@ def seeded_totals_stream(lines: DataFrame, saved: DataFrame) -> DataFrame:
     the words it updated (``update`` mode).  Needs the RocksDB state store
     (:data:`ROCKSDB_STATE_STORE`).
     """
-    tokens = explode_tokens(lines, "line")
+    tokens = combined_tokens(lines)
     initial = saved.select("word", F.col("count").cast("long").alias("count")).groupBy("word")
     return tokens.groupBy("word").transformWithStateInPandas(
         statefulProcessor=SeededTotals(),

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("text_lines", "kafka_records", "consumer_ledger", "wordcount", "blocklist", "saved_totals")
+TABLES = ("text_lines", "kafka_records", "consumer_ledger", "wordcount", "blocklist", "saved_totals", "submitted_ranges")
 
 
 def data_root() -> str:
