@@ -99,3 +99,7 @@ def normalize_word_value(word: str | None) -> str | None:
 def normalize_word(words: pd.Series) -> pd.Series:
     """Vectorised :func:`normalize_word_value` over an Arrow batch of words."""
     return words.map(normalize_word_value, na_action="ignore").astype(object)
+
+
+# Keeps filters on the normalised word above its projection, so that it is computed once.
+normalize_word = normalize_word.asNondeterministic()

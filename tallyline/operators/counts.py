@@ -13,8 +13,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyline.functions.time import interval_end_ms, utc_date
+from tallyline.functions.time import (
+    MICROS_PER_HOUR,
+    bucket_start_micros,
+    day_end_ms,
+    interval_end_ms,
+    micros_between,
+    utc_date,
+)
 from tallyline.operators.joins import join_small
+from tallyline.session import fresh_dir
+from tallyline.sinks.tables import written
 
 DAY_MS = 86_400_000
 
@@ -142,6 +151,40 @@ def first_last_seen(tokens: DataFrame, ts: str) -> DataFrame:
     )
 
 
+def restated_daily_counts(tokens: DataFrame, ts: str, landed: str) -> DataFrame:
+    """``(day, word, published_count, final_count)`` where words landed after their day had ended.
+
+    A day's published counts cover the rows ``landed`` before the next UTC
+    midnight, its final counts all rows.  Both come from one aggregate.
+    """
+    timed = tokens.where(F.col(ts).isNotNull())
+    in_time = F.unix_micros(landed) < day_end_ms(ts) * F.lit(1000)
+    both = timed.groupBy(utc_date(ts).alias("day"), "word").agg(
+        F.count_if(in_time).alias("published_count"), F.count(F.lit(1)).alias("final_count")
+    )
+    return both.where(F.col("final_count") > F.col("published_count"))
+
+
+def expiring_totals(tokens: DataFrame, ts: str, max_idle_micros: int = MICROS_PER_HOUR) -> DataFrame:
+    """``(word, first_ts, last_ts, count)`` per period in which a word is never idle for longer than allowed.
+
+    Occurrences in one bucket as long as the allowed pause always share a
+    period, so each task first combines them.  Only buckets, not occurrences,
+    are then put in order per word, which keeps a frequent word small.
+    """
+    timed = tokens.where(F.col(ts).isNotNull())
+    buckets = timed.groupBy("word", bucket_start_micros(ts, max_idle_micros).alias("__bucket")).agg(
+        F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"), F.count(F.lit(1)).alias("count")
+    )
+    in_order = Window.partitionBy("word").orderBy("__bucket")
+    idle = micros_between("first_ts", F.lag("last_ts").over(in_order))
+    starts = F.coalesce((idle > F.lit(max_idle_micros)).cast("long"), F.lit(0))
+    periods = buckets.withColumn("__start", starts).withColumn("__period", F.sum("__start").over(in_order))
+    return periods.groupBy("word", "__period").agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("count").alias("count")
+    ).drop("__period")
+
+
 def approx_distinct_per_day(tokens: DataFrame, ts: str, rsd: float = 0.01) -> DataFrame:
     """``(day, distinct_words)``: HyperLogLog++ estimate of distinct words per UTC day.
 
@@ -155,11 +198,11 @@ def heavy_hitters_per_day(tokens: DataFrame, ts: str, share: float = 0.01) -> Da
     """``(day, word, est_count)``: words making up at least ``share`` of their day's tokens.
 
     The counts are exact: a partial-then-final aggregate per (day, word), which
-    spills rather than holding a day in memory.  The day totals are one row per
-    day and are broadcast after a size check.
+    spills rather than holding a day in memory.  They are written once, as the
+    day totals are taken from them too.
     """
     timed = tokens.where(F.col(ts).isNotNull()).select(utc_date(ts).alias("day"), "word")
-    per_word = count_by(timed, ["day", "word"])
+    per_word = written(count_by(timed, ["day", "word"]), fresh_dir(tokens.sparkSession, "daily-words"))
     per_day = per_word.groupBy("day").agg(F.sum("count").alias("__n"))
     joined = join_small(per_word, per_day, "day")
     hitters = joined.where(F.col("count") >= F.col("__n") * F.lit(share))

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tallyline.functions.time import MICROS_PER_HOUR, micros_between
 from tallyline.functions.tokens import token_count
 from tallyline.operators.joins import join_small
+from tallyline.session import fresh_dir
+from tallyline.sinks.tables import written
 
 
 def file_audit(lines: DataFrame) -> DataFrame:
@@ -60,8 +62,9 @@ def relanded_files(lines: DataFrame) -> DataFrame:
 
     Files with the same content form a group; the original is the first by
     ``(file_mtime, file_name)``.  One row per file, never a pair per two copies.
+    The lines are read once; their digests are written as a table of one row per file.
     """
-    prints = file_fingerprints(lines)
+    prints = written(file_fingerprints(lines), fresh_dir(lines.sparkSession, "file-digests"))
     digest = ["lines", "d1", "d2"]
     originals = prints.groupBy(*digest).agg(
         F.min(F.struct("file_mtime", "file_name")).getField("file_name").alias("original_file_name")
@@ -72,5 +75,5 @@ def relanded_files(lines: DataFrame) -> DataFrame:
 
 def without_relanded(lines: DataFrame) -> DataFrame:
     """The lines of original files only (re-landed copies left out)."""
-    copies = relanded_files(lines).select("file_name")
+    copies = written(relanded_files(lines).select("file_name"), fresh_dir(lines.sparkSession, "file-copies"))
     return join_small(lines, copies, "file_name", "left_anti")

@@ -21,6 +21,8 @@ from tallyline.operators.records import RECORD_KEY, distinct_records
 PARTITION_KEY = ("topic", "partition")
 # Records per partition per batch: 5 records per second over a 5-second batch.
 RECORDS_PER_PARTITION_PER_BATCH = 25
+# Offsets per block in which records meet the ranges that hold them.
+RANGE_BLOCK_SIZE = 256
 LATE_AFTER_MICROS = 10 * 60 * 1_000_000
 
 
@@ -130,6 +132,50 @@ def backlog_plan(assigned: DataFrame) -> DataFrame:
     )
 
 
+def joined_to_resume_points(plan: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Ledger rows of a ``plan`` that resumes after ``ledger``.
+
+    A partition's first range starts where the ledger ends, even if compaction
+    has removed the next records, so that the ledger stays without gaps.
+    """
+    linked = join_small(plan, ledger_resume_points(ledger), list(PARTITION_KEY), "left")
+    first = F.col("batch_id") == next_batch_id(ledger)
+    from_offset = F.when(first, F.coalesce("resume_offset", "from_offset")).otherwise(F.col("from_offset"))
+    return linked.select("batch_id", *PARTITION_KEY, from_offset.alias("from_offset"), "until_offset", "records")
+
+
+def _in_blocks(ranges: DataFrame, block_size: int) -> DataFrame:
+    """Non-empty ranges, one row per block of offsets that they touch."""
+    touched = F.sequence(F.floor(F.col("from_offset") / block_size), F.floor((F.col("until_offset") - 1) / block_size))
+    return ranges.where("until_offset > from_offset").withColumn("__block", F.explode(touched))
+
+
+def lost_records(
+    records: DataFrame, submitted: DataFrame, ledger: DataFrame, block_size: int = RANGE_BLOCK_SIZE
+) -> DataFrame:
+    """``(topic, partition, offset, value, batch_id)`` of records that only failed batches covered.
+
+    A record belongs to the lowest failed batch that held it.  Records meet
+    ranges by blocks of offsets, so a large partition is spread over many
+    tasks and a record is compared with the few ranges around it.
+    """
+    ends = [*PARTITION_KEY, "from_offset", "until_offset"]
+    failed = submitted.where("completed_at IS NULL").groupBy(*ends).agg(F.min("batch_id").alias("batch_id"))
+    finished = submitted.where("completed_at IS NOT NULL").select(*ends).union(ledger.select(*ends)).distinct()
+    placed = records.select(*RECORD_KEY, "value").withColumn("__block", F.floor(F.col("offset") / block_size))
+
+    def holding(ranges: DataFrame, rows: DataFrame):
+        same = [rows[c] == ranges[c] for c in (*PARTITION_KEY, "__block")]
+        return [*same, rows["offset"] >= ranges["from_offset"], rows["offset"] < ranges["until_offset"]]
+
+    failed, finished = _in_blocks(failed, block_size), _in_blocks(finished, block_size)
+    uncovered = placed.join(finished, holding(finished, placed), "left_anti")
+    found = uncovered.join(failed, holding(failed, uncovered)).select(
+        *[uncovered[c] for c in (*RECORD_KEY, "value")], failed["batch_id"]
+    )
+    return found.groupBy(*RECORD_KEY).agg(F.first("value").alias("value"), F.min("batch_id").alias("batch_id"))
+
+
 def starting_offsets(ledger: DataFrame, records: DataFrame) -> DataFrame:
     """One JSON text with a start offset for every partition of ``records``, as a Kafka source takes it.
 

@@ -360,21 +360,45 @@ def starting_offsets_json(spark: SparkSession, root: str) -> DataFrame:
     return offsets.starting_offsets(consumer_ledger(spark, root), kafka_records(spark, root))
 
 
-def kafka_ledger_resumed_batch_counts(spark: SparkSession, root: str) -> DataFrame:
+def failed_batch_recovery(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Token counts of the records that failed batches left behind, per failed batch.
+
+    The counts are written to ``{out}/counts`` (``out`` is a new work folder
+    unless given), and only then the recovered ranges to ``{out}/ledger``.
+    """
+    out = out or fresh_dir(spark, "recovered-batches")
+    submitted = read_table(spark, root, SUBMITTED_RANGES)
+    replace_table(offsets.lost_records(kafka_records(spark, root), submitted, consumer_ledger(spark, root)), f"{out}/records")
+    lost = spark.read.parquet(f"{out}/records")
+    ranges = lost.groupBy("batch_id", *offsets.PARTITION_KEY).agg(
+        F.min("offset").alias("from_offset"),
+        (F.max("offset") + F.lit(1)).alias("until_offset"),
+        F.count(F.lit(1)).alias("records"),
+    )
+    return _counts_then_ledger(lost, ranges, out)
+
+
+def _counts_then_ledger(assigned: DataFrame, ledger_rows: DataFrame, out: str) -> DataFrame:
+    """Write the payload token counts per batch, then the ledger rows; returns the counts."""
+    payloads = assigned.select("batch_id", payload_text("value").alias("line"))
+    replace_table(counts.word_counts(explode_tokens(payloads, "line", keep=("batch_id",)), ["batch_id"]), f"{out}/counts")
+    replace_table(ledger_rows.withColumn("committed_at", F.current_timestamp()), f"{out}/ledger")
+    return assigned.sparkSession.read.parquet(f"{out}/counts").select("batch_id", "word", "count")
+
+
+def kafka_ledger_resumed_batch_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Managed-offset drain: resume after the ledger, 25 records per partition per batch.
 
     All remaining batches are planned and counted in one distributed pass.
-    The counts table is written first and the new ledger rows (one per batch
-    and partition) only after it succeeded.  Both are tables of this drain
-    run, replaced as a whole: rerunning the drain from the same ledger writes
-    the same rows again, so a replayed batch changes nothing.
+    The counts go to ``{out}/counts`` first, and the new ledger rows (one per
+    batch and partition) to ``{out}/ledger`` only after that succeeded.  A later
+    run resumes from the old ledger and these rows together.  Draining again
+    from the same ledger to the same ``out`` writes the same rows, so a replayed
+    batch changes nothing.  Without ``out``, a new work folder is taken.
     """
-    out = fresh_dir(spark, "resumed-batches")
-    replace_table(_assigned_backlog(spark, root), f"{out}/assigned")
+    out = out or fresh_dir(spark, "resumed-batches")
+    backlog = _assigned_backlog(spark, root).select(*records.RECORD_KEY, "value", "chunk", "batch_id")
+    replace_table(backlog, f"{out}/assigned")
     assigned = spark.read.parquet(f"{out}/assigned")
-    payloads = assigned.select("batch_id", payload_text("value").alias("line"))
-    batch_counts = counts.word_counts(explode_tokens(payloads, "line", keep=("batch_id",)), ["batch_id"])
-    replace_table(batch_counts, f"{out}/counts")
-    ledger_rows = offsets.backlog_plan(assigned).withColumn("committed_at", F.current_timestamp())
-    replace_table(ledger_rows, f"{out}/ledger")
-    return spark.read.parquet(f"{out}/counts").select("batch_id", "word", "count")
+    ledger_rows = offsets.joined_to_resume_points(offsets.backlog_plan(assigned), consumer_ledger(spark, root))
+    return _counts_then_ledger(assigned, ledger_rows, out)

@@ -295,6 +295,41 @@ def approx_distinct_words_per_day(spark: SparkSession, root: str) -> DataFrame:
     return counts.approx_distinct_per_day(_tokens(spark, root), "ts")
 
 
+LATE_COUNT_RESTATEMENT_SQL = f"""
+WITH tok AS (
+  SELECT ts, file_mtime, unnest(toks) AS word
+  FROM (SELECT ts, file_mtime, {DUCKDB_TOKENS} AS toks FROM text_lines WHERE ts IS NOT NULL)
+)
+SELECT DATE '1970-01-01' + CAST(epoch_us(ts) // 86400000000 AS INTEGER) AS day, word,
+       count(*) FILTER (WHERE epoch_us(file_mtime) < (epoch_us(ts) // 86400000000 + 1) * 86400000000)::BIGINT AS published_count,
+       count(*)::BIGINT AS final_count
+FROM tok GROUP BY ALL HAVING published_count <> final_count
+"""
+
+
+def late_count_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Daily token counts that changed after the day's end, as lines of that day were still landing."""
+    return counts.restated_daily_counts(_tokens(spark, root, keep=("ts", "file_mtime")), "ts", "file_mtime")
+
+
+EXPIRING_WORD_TOTALS_SQL = f"""
+WITH {_TOKENS_CTE},
+gaps AS (
+  SELECT word, ts, epoch_us(ts) - lag(epoch_us(ts)) OVER (PARTITION BY word ORDER BY ts) > 3600000000 AS starts
+  FROM tok WHERE ts IS NOT NULL
+),
+periods AS (
+  SELECT word, ts, count(*) FILTER (WHERE starts) OVER (PARTITION BY word ORDER BY ts) AS period FROM gaps
+)
+SELECT word, min(ts) AS first_ts, max(ts) AS last_ts, count(*)::BIGINT AS count FROM periods GROUP BY word, period
+"""
+
+
+def expiring_word_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Totals of every token, started anew after each pause of more than an hour."""
+    return counts.expiring_totals(_tokens(spark, root), "ts")
+
+
 APPROX_HEAVY_HITTERS_PER_DAY_SQL = f"""
 WITH {_TOKENS_CTE},
 c AS (

@@ -11,7 +11,6 @@ folder; the JDBC writers for a database table live in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyline.operators import counts
 from tallyline.operators.tokenize import explode_tokens
@@ -24,7 +23,7 @@ from tallyline.operators.wordcount_table import (
 )
 from tallyline.plans.text_lines import DUCKDB_TOKENS, lines
 from tallyline.session import fresh_dir
-from tallyline.sinks.tables import write_new_table
+from tallyline.sinks.tables import written
 from tallyline.sources.tables import WORDCOUNT, read_table
 
 # Batch interval of the database job, in seconds.
@@ -97,7 +96,6 @@ def wordcount_upsert_interval_counts(spark: SparkSession, root: str) -> DataFram
 
     The merged table is written as a new version in the work folder and read back.
     """
-    merged = merge_counts(wordcount_table(spark, root), new_interval_rows(spark, root))
-    path = fresh_dir(spark, "wordcount-merged")
-    write_new_table(merged, path)
-    return spark.read.parquet(path).select("ts", "word", F.col("count"))
+    new_rows = written(new_interval_rows(spark, root), fresh_dir(spark, "interval-rows"))
+    merged = merge_counts(wordcount_table(spark, root), new_rows)
+    return written(merged, fresh_dir(spark, "wordcount-merged"))

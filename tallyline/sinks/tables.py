@@ -22,6 +22,12 @@ def write_new_table(df: DataFrame, path: str, partition_by: Sequence[str] = ())
     writer.parquet(path)
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written as a new table at ``path`` and read back, for results that are used more than once."""
+    write_new_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def replace_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as the whole Parquet table at ``path``, replacing what was there."""
     df.write.mode("overwrite").parquet(path)

@@ -14,8 +14,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.operators.counts import top_overall, word_counts
+from tallyline.operators.counts import top_overall, tumbling_counts, word_counts
 from tallyline.operators.tokenize import explode_tokens
+from tallyline.operators.wordcount_table import fits_word_column
 from tallyline.sinks.tables import read_output, replace_batch_folder
 from tallyline.streaming.runner import BatchHandler
 
@@ -78,6 +79,21 @@ def arrival_time_counts(out: str) -> BatchHandler:
     return handle
 
 
+def result_rows(out: str, seconds: float = 1) -> BatchHandler:
+    """Handler appending each file's ``(ts, word, count)`` rows to the results table at ``out``.
+
+    ``ts`` is the end, in ms, of the interval of ``seconds`` in which the file
+    landed, so a replayed batch keeps it.  Words too long for the table's word
+    column are left out.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        tokens = explode_tokens(batch, "line", keep=("file_mtime",)).where(fits_word_column())
+        replace_batch_folder(tumbling_counts(tokens, "file_mtime", seconds), out, batch_id)
+
+    return handle
+
+
 def with_batch_time(stream: DataFrame) -> DataFrame:
     """Add ``batch_ts``, the time of the micro-batch that reads each row."""
     return stream.withColumn("batch_ts", F.current_timestamp())

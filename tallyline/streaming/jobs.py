@@ -22,6 +22,7 @@ from tallyline.streaming.runner import run_to_end
 COUNTS = "batch_id BIGINT, word STRING, count BIGINT"
 TOTALS = "batch_id BIGINT, word STRING, total BIGINT"
 PREVIEWS = "batch_id BIGINT, rank INT, word STRING, count BIGINT"
+RESULT_ROWS = "batch_id BIGINT, ts BIGINT, word STRING, count BIGINT"
 ARRIVALS = "batch_id BIGINT, ts BIGINT, word STRING, count BIGINT"
 WINDOWS = "batch_id BIGINT, window_start BIGINT, ts BIGINT, word STRING, count BIGINT"
 
@@ -71,11 +72,17 @@ def arrival_time_batch_counts(spark: SparkSession, landing: str, work: str) -> D
     return batches.read_batches(spark, f"{work}/counts", ["batch_id", "ts", "word", "count"], ARRIVALS)
 
 
+def arrival_result_rows(spark: SparkSession, landing: str, work: str) -> DataFrame:
+    """``(ts, word, count)``: rows appended to the results table, one file per batch, stamped with its landing time."""
+    run_to_end(landed_lines_stream(spark, landing), batches.result_rows(f"{work}/rows"), _checkpoint(work))
+    return batches.read_batches(spark, f"{work}/rows", ["ts", "word", "count"], RESULT_ROWS)
+
+
 def streaming_word_totals(spark: SparkSession, landing: str, work: str, state_partitions: int | None = None) -> DataFrame:
     """``(word, count)`` after the last batch; every batch emits all totals (complete mode)."""
     stream = totals.word_totals_stream(landed_lines_stream(spark, landing))
     run_to_end(stream, totals.latest_table(f"{work}/totals"), _checkpoint(work), "complete", state_partitions)
-    return read_output(spark, f"{work}/totals", totals.TOTALS_SCHEMA).select("word", "count")
+    return totals.read_latest(spark, f"{work}/totals")
 
 
 def custom_state_word_totals(
@@ -114,14 +121,14 @@ def watermarked_window_counts(
     return batches.read_batches(spark, f"{work}/windows", ["batch_id", "window_start", "ts", "word", "count"], WINDOWS)
 
 
-def land_records(spark: SparkSession, record_dir: str, work: str, state_partitions: int | None = None) -> DataFrame:
+def land_records(spark: SparkSession, record_dir: str, work: str) -> DataFrame:
     """The landed table ``(topic, partition, offset, key, text, valid, ts)`` after all input.
 
     Also writes the quarantine table ``{work}/quarantine`` of null or ill-formed payloads.
     """
     stream = records.landing_stream(record_files_stream(spark, record_dir))
     handler = records.land_batches(f"{work}/landed", f"{work}/quarantine")
-    run_to_end(stream, handler, _checkpoint(work), state_partitions=state_partitions, settings=totals.ROCKSDB_STATE_STORE)
+    run_to_end(stream, handler, _checkpoint(work))
     return read_output(spark, f"{work}/landed", records.LANDED_SCHEMA).select(*records.landed_table_columns())
 
 
@@ -130,8 +137,9 @@ def record_word_totals(
 ) -> DataFrame:
     """``(word, count)`` totals over payload tokens of distinct records (complete mode)."""
     stream = records.payload_totals_stream(record_files_stream(spark, record_dir))
-    run_to_end(stream, totals.latest_table(f"{work}/totals"), _checkpoint(work), "complete", state_partitions)
-    return read_output(spark, f"{work}/totals", totals.TOTALS_SCHEMA).select("word", "count")
+    run_to_end(stream, totals.latest_table(f"{work}/totals"), _checkpoint(work), "complete", state_partitions,
+               totals.ROCKSDB_STATE_STORE)
+    return totals.read_latest(spark, f"{work}/totals")
 
 
 LEDGER = (

@@ -1,8 +1,9 @@
 """Streaming jobs over message records (a Kafka subscription or exported record files).
 
-Records are deduplicated by ``(topic, partition, offset)`` in the state store
-before anything else, so copies from an at-least-once export count once.
-The dedup keeps one key per record seen; that state grows with the stream
+Records count once by ``(topic, partition, offset)``, however often an
+at-least-once export delivers them.  Landing compares each batch with what has
+landed already and keeps no state.  The counting jobs deduplicate in the state
+store, which keeps one key per record seen; that state grows with the stream
 (RocksDB holds it on disk), and there is no safe watermark for it because
 late records must not be dropped.  A live Kafka subscription never yields
 the same offset twice within one checkpointed query, so jobs reading Kafka
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.time import utc_date
 from tallyline.operators.records import RECORD_KEY, landed_records, record_lines
 from tallyline.operators.tokenize import explode_tokens
-from tallyline.sinks.tables import replace_batch_folder, replace_partitions
+from tallyline.sinks.tables import read_output, replace_batch_folder, replace_partitions
 from tallyline.streaming.runner import BatchHandler
 
 LANDED_COLUMNS = ["topic", "partition", "offset", "key", "text", "valid", "ts"]
@@ -33,22 +34,34 @@ def distinct_record_stream(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(list(RECORD_KEY))
 
 
-def landing_stream(records: DataFrame, deduplicate: bool = True) -> DataFrame:
-    """Distinct records in their landing form, with the UTC ``date`` they are filed under and the raw payload."""
-    landed = landed_records(distinct_record_stream(records) if deduplicate else records, keep=("value",))
-    return landed.withColumn("date", utc_date("ts"))
+def landing_stream(records: DataFrame) -> DataFrame:
+    """Records in their landing form, with the UTC ``date`` they are filed under and the raw payload."""
+    return landed_records(records, keep=("value",)).withColumn("date", utc_date("ts"))
+
+
+def not_landed_before(batch: DataFrame, out: str, batch_id: int) -> DataFrame:
+    """One row per record of ``batch`` that no earlier batch has landed at ``out``.
+
+    Copies of a record share its time, so only the landed dates that the batch
+    touches are read (a list of days, not of records).
+    """
+    dates = [row.date for row in batch.select("date").distinct().collect()]
+    landed = read_output(batch.sparkSession, out, LANDED_SCHEMA + ", date DATE, batch_id BIGINT")
+    earlier = landed.where(F.col("date").isin(dates) & (F.col("batch_id") < F.lit(batch_id))).select(*RECORD_KEY)
+    return batch.dropDuplicates(list(RECORD_KEY)).join(earlier, list(RECORD_KEY), "left_anti")
 
 
 def land_batches(out: str, quarantine: str) -> BatchHandler:
-    """Handler writing each batch to the landed table (by topic, date and batch) and
-    its null or ill-formed payloads to the quarantine table.
+    """Handler writing each batch's new records to the landed table (by topic, date and batch) and
+    their null or ill-formed payloads to the quarantine table.
 
     The batch is persisted because it feeds two writes; both replace only the
     folders of this batch, so a replay leaves one copy.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stamped = batch.withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
+        new = not_landed_before(batch, out, batch_id)
+        stamped = new.withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
         try:
             # One file per folder and block of offsets, however many tasks read the batch.
             filed = stamped.drop("value").repartition("topic", "date", F.floor(F.col("offset") / FILE_OFFSETS))

@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyline.operators.tokenize import explode_tokens
-from tallyline.sinks.tables import read_output, replace_batch_folder
+from tallyline.sinks.tables import read_output, replace_batch_folder, replace_table
 from tallyline.streaming.runner import BatchHandler
 
 TOTALS_SCHEMA = "word STRING, count BIGINT"
@@ -52,14 +52,24 @@ def word_totals_stream(lines: DataFrame) -> DataFrame:
 
 
 def latest_table(out: str) -> BatchHandler:
-    """Handler for ``complete`` mode: each batch's full table replaces the previous one."""
+    """Handler for ``complete`` mode: each batch's full table replaces the one before the previous one.
+
+    Two folders take turns, so the last complete table stays readable while the
+    next one is written.  :func:`read_latest` reads it.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        replace_table(batch.withColumn("version", F.lit(batch_id).cast("long")), f"{out}/turn={batch_id % 2}")
 
     return handle
 
 
+def read_latest(spark: SparkSession, out: str) -> DataFrame:
+    """``(word, count)`` of the newest table that :func:`latest_table` has written."""
+    tables = read_output(spark, out, TOTALS_SCHEMA + ", version BIGINT")
+    return tables.where(F.col("version") == tables.select(F.max("version")).scalar()).select("word", "count")
+
+
 def changed_rows(out: str) -> BatchHandler:
     """Handler for ``update`` mode: each batch's changed rows go to its own folder."""
 

@@ -27,9 +27,9 @@ def records(spark, rows):
 def test_landing_keeps_topic_text_and_bad_bytes_across_a_restart(spark, tmp_path):
     source, work = str(tmp_path / "in"), str(tmp_path / "job")
     records(spark, [(b"a,b", "007", 0, 1), (b"\xff\x00x", "007", 0, 2), (None, "007", 0, 3)]).write.parquet(source)
-    jobs.land_records(spark, source, work, 2)
+    jobs.land_records(spark, source, work)
     records(spark, [(b"a,b", "007", 0, 1), (b"c", "007", 0, 4)]).write.mode("append").parquet(source)
-    landed = jobs.land_records(spark, source, work, 2).orderBy("offset").collect()
+    landed = jobs.land_records(spark, source, work).orderBy("offset").collect()
     assert [(r.topic, r.offset, r.valid) for r in landed] == [("007", 1, True), ("007", 2, False), ("007", 3, False), ("007", 4, True)]
     refused = spark.read.parquet(f"{work}/quarantine").orderBy("offset").collect()
     assert [None if r.value is None else bytes(r.value) for r in refused] == [b"\xff\x00x", None]

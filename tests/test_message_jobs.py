@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from tallyline.operators import offsets
 from tallyline.plans import kafka as jobs
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import data_root, duck_for
@@ -128,3 +129,41 @@ def test_resumed_drain_counts_follow_the_plan(spark, sf001):
                     expected[(batch_id, word)] += 1
     got = spark_rows(jobs.kafka_ledger_resumed_batch_counts(spark, sf001))
     assert_same_rows(got, [(*k, v) for k, v in expected.items()], "resumed counts")
+
+
+def test_drain_extends_a_ledger_that_later_runs_can_use(spark, sf001, tmp_path):
+    out = str(tmp_path / "drain")
+    first = spark_rows(jobs.kafka_ledger_resumed_batch_counts(spark, sf001, out))
+    old = jobs.consumer_ledger(spark, sf001)
+    columns = [c for c in old.columns if c != "committed_at"]
+    new = spark.read.parquet(f"{out}/ledger")
+    ranges = spark_rows(new.select(*columns))
+    both = old.unionByName(new)
+    assert offsets.remaining_rows(jobs.kafka_records(spark, sf001), both).count() == 0
+    starts = {r.batch_id for r in new.select("batch_id").distinct().collect()}
+    broken = [r for r in offsets.ledger_integrity(both).collect() if r.batch_id in starts]
+    assert {r.rule for r in broken} <= {"gap_or_overlap"}
+    # A last old batch whose replayed copies disagree breaks continuity whatever follows it.
+    assert len(broken) <= len({(r.topic, r.partition) for r in offsets.ledger_integrity(old).where("rule = 'replayed'").collect()})
+    assert_same_rows(spark_rows(jobs.kafka_ledger_resumed_batch_counts(spark, sf001, out)), first)
+    assert_same_rows(spark_rows(spark.read.parquet(f"{out}/ledger").select(*columns)), ranges)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_lost_records_are_counted_once_in_their_lowest_failed_batch(spark, folder):
+    root = os.path.join(data_root(), folder)
+    con = duck_for(root)
+    failed, finished = {}, {}
+    for b, t, p, lo, hi, done in con.execute(
+        "SELECT batch_id, topic, partition, from_offset, until_offset, completed_at IS NOT NULL FROM submitted_ranges "
+        "UNION ALL SELECT batch_id, topic, partition, from_offset, until_offset, true FROM consumer_ledger"
+    ).fetchall():
+        (finished if done else failed).setdefault((t, p), []).append((b, lo, hi))
+    expected = Counter()
+    for t, p, o, text, _ in _distinct_records(con):
+        held = [b for b, lo, hi in failed.get((t, p), []) if lo <= o < hi]
+        if held and not any(lo <= o < hi for _, lo, hi in finished.get((t, p), [])):
+            expected.update((min(held), word) for word in _java_split(text))
+    got = spark_rows(jobs.failed_batch_recovery(spark, root))
+    assert_same_rows(got, [(b, w, n) for (b, w), n in expected.items()])
+    assert folder == "odd" or got

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import tempfile
+import uuid
 
 import pytest
 
@@ -64,11 +65,36 @@ def test_previews_and_arrival_batches(spark, landed):
     assert got == [(0, 1, "a", 2), (0, 2, "b", 1), (0, 3, "c", 1),
                    (1, 1, "b", 2), (1, 2, "!", 1), (1, 3, "?", 1), (3, 1, "a", 1)]
     arrivals = jobs.arrival_time_batch_counts(spark, landing, os.path.join(landed, "arrivals")).collect()
+    assert sorted((r.batch_id, r.word, r["count"]) for r in arrivals) == [
+        (0, "a", 2), (0, "b", 1), (0, "c", 1), (1, "!", 1), (1, "?", 1), (1, "b", 2), (3, "a", 1)]
     stamps = {r.batch_id: r.ts for r in arrivals}
     assert sorted(stamps) == [0, 1, 3]
     assert stamps[0] <= stamps[1] <= stamps[3]
 
 
+def test_result_rows_carry_the_time_their_file_landed(spark, landed):
+    landing = os.path.join(landed, "copied")
+    os.makedirs(landing)
+    files = [("2024-01-01T00:00:01.999999Z", "a,a,"), ("2024-01-01T00:00:01.000000Z", "a," + "x" * 256), (None, "b")]
+    for i, (landed_at, line) in enumerate(files):
+        path = os.path.join(landing, f"{i}.json")
+        with open(path, "w", encoding="utf-8") as out:
+            out.write(json.dumps({"line_no": 1, "ts": None, "line": line, "landed_at": landed_at}) + "\n")
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    rows = jobs.arrival_result_rows(spark, landing, os.path.join(landed, "rows")).collect()
+    second = 1_704_067_202_000
+    assert sorted(map(tuple, rows)) == [(1_700_000_003_000, "b", 1), (second, "a", 1), (second, "a", 2)]
+
+
+def test_rows_behind_the_watermark_are_dropped(spark):
+    root = tempfile.mkdtemp(prefix="tallyline-late-")
+    landing = os.path.join(root, "landing")
+    _land(landing, [[(1, 1, "a")], [(1, 50, "b")], [(1, 52, "b")], [(1, 1, "late"), (2, 53, "c")], [(1, 59, "d")]])
+    closed = jobs.watermarked_window_counts(spark, landing, os.path.join(root, "job"), delay="5 seconds", state_partitions=2)
+    words = {r.word for r in closed.collect()}
+    assert "a" in words and "late" not in words
+
+
 def test_totals_state_and_restart(spark, landed):
     landing = os.path.join(landed, "landing")
     work = os.path.join(landed, "totals")
@@ -117,15 +143,26 @@ def test_console_preview_and_row_sink_run(spark, landed):
     query = console_preview(word_totals_stream(landed_lines_stream(spark, landing)), os.path.join(landed, "c1"))
     query.awaitTermination()
     assert query.exception() is None
-    query = for_each_row(landed_lines_stream(spark, landing), lambda row: None, os.path.join(landed, "c2"))
+    kept = tempfile.mkdtemp(prefix="tallyline-rows-")
+
+    def keep_row(row):
+        with open(os.path.join(kept, uuid.uuid4().hex), "w", encoding="utf-8") as out:
+            out.write(row.line)
+
+    query = for_each_row(landed_lines_stream(spark, landing), keep_row, os.path.join(landed, "c2"))
     query.awaitTermination()
     assert query.exception() is None
+    seen = []
+    for name in os.listdir(kept):
+        with open(os.path.join(kept, name), encoding="utf-8") as row:
+            seen.append(row.read())
+    assert sorted(seen) == sorted(line for lines in BATCHES for _, _, line in lines)
 
 
 def test_plain_text_landing_has_lines_without_time(spark):
     from tallyline.sources.landed import landed_text_stream
     from tallyline.streaming.runner import run_to_end
-    from tallyline.streaming.totals import latest_table, word_totals_stream
+    from tallyline.streaming.totals import latest_table, read_latest, word_totals_stream
 
     root = tempfile.mkdtemp(prefix="tallyline-text-")
     landing = os.path.join(root, "landing")
@@ -137,7 +174,7 @@ def test_plain_text_landing_has_lines_without_time(spark):
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
     stream = word_totals_stream(landed_text_stream(spark, landing))
     run_to_end(stream, latest_table(os.path.join(root, "totals")), os.path.join(root, "ck"), output_mode="complete")
-    got = {r.word: r["count"] for r in spark.read.parquet(os.path.join(root, "totals")).collect()}
+    got = {r.word: r["count"] for r in read_latest(spark, os.path.join(root, "totals")).collect()}
     assert got == {"a": 2, "b": 3, "c": 1, "!": 1, "?": 1}
 
 
