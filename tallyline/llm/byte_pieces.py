@@ -28,9 +28,6 @@ from tallyline.llm.work import bound_batches, documents
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
-# The published split pattern of the rank file.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 RESULT_SCHEMA = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 # Bytes are written as the characters from here on, none of which is a space or a control.
@@ -79,24 +76,17 @@ def piece_model(vocabulary: list[bytes]) -> bytes:
 
 def piece_encoder(vocabulary: list[bytes]) -> StretchEncoder:
     """Encodes texts by the vocabulary; see the module's text."""
-    import regex
     import sentencepiece
 
     processor = sentencepiece.SentencePieceProcessor(model_proto=piece_model(vocabulary))
-    split = regex.compile(SPLIT_PATTERN).findall
     whole = {raw: rank for rank, raw in enumerate(vocabulary)}
 
-    def encode_many(strings: list[str]) -> Iterable[list[int]]:
-        cut = [split(s) for s in strings]
-        matches = list({m for c in cut for m in c})
+    def encode_matches(matches: list[str]) -> Iterable[list[int]]:
         raw = [m.encode() for m in matches]
-        known = {m: [whole[r]] for m, r in zip(matches, raw) if r in whole}
-        rest = [(m, as_characters(r)) for m, r in zip(matches, raw) if r not in whole]
-        for (m, _), ids in zip(rest, processor.encode([r for _, r in rest], num_threads=1)):
-            known[m] = [i - 1 for i in ids]
-        return ([i for m in c for i in known[m]] for c in cut)
+        pieces = iter(processor.encode([as_characters(r) for r in raw if r not in whole], num_threads=1))
+        return ([whole[r]] if r in whole else [i - 1 for i in next(pieces)] for r in raw)
 
-    return StretchEncoder(encode_many)
+    return StretchEncoder(encode_matches)
 
 
 def encode_and_decode(docs: DataFrame, rank_path: str) -> DataFrame:

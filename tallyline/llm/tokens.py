@@ -14,14 +14,17 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Callable, Iterable
-
-import numpy as np
+from itertools import islice
 
 BYTE_BPE_JSON = "byte_bpe_50k.json"
 
-# Stretches kept per worker (about 250 bytes each); beyond it the store starts afresh.
-KEPT_STRETCHES = 300_000
+# The published split pattern of the byte-level vocabularies.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+# Stretches, and matches of the pattern, kept per worker (about 250 bytes each).
+KEPT_STRETCHES = 200_000
 
 # Characters of text cut up at a time, and new stretches encoded at a time: both
 # take many times their own size while they are worked on.
@@ -38,13 +41,17 @@ def tokenizer_folder(folder: str | None = None) -> str:
 
 
 class StretchEncoder:
-    """Encodes texts through ``encode_many``, which turns a list of strings into lists of ids."""
+    """Encodes texts through ``encode_matches``, which turns matches of the split pattern into lists of ids."""
+
+    def __init__(self, encode_matches: Callable[[list[str]], Iterable[list[int]]], kept: int = KEPT_STRETCHES):
+        import regex
 
-    def __init__(self, encode_many: Callable[[list[str]], Iterable[list[int]]], kept: int = KEPT_STRETCHES):
-        self._encode_many = encode_many
+        self._encode_matches = encode_matches
+        self._split = regex.compile(SPLIT_PATTERN).findall
         self._kept = kept
         self._first: dict[str, bytes] = {}
         self._later: dict[str, bytes] = {}
+        self._matches: dict[str, bytes] = {}
 
     @staticmethod
     def _cut(text: str) -> list[str]:
@@ -52,15 +59,26 @@ class StretchEncoder:
             return _CUT.split(text)
         return text.split(" ")
 
+    def _new(self, store: dict[str, bytes], wanted: set[str]) -> list[str]:
+        """What ``store`` lacks; a full store first forgets its later half, as frequent words come early."""
+        new = [s for s in wanted if s not in store]
+        if len(store) + len(new) > self._kept:
+            for s in list(islice(store, self._kept // 2, None)):
+                del store[s]
+            new = [s for s in wanted if s not in store]
+        return new
+
     def _learn(self, store: dict[str, bytes], stretches: set[str], prefix: str) -> None:
-        unseen = [s for s in stretches if s not in store]
-        if len(store) + len(unseen) > self._kept:
-            store.clear()
-            unseen = list(stretches)
+        unseen = self._new(store, stretches)
         for at in range(0, len(unseen), NEW_STRETCHES):
-            new = unseen[at : at + NEW_STRETCHES]
-            for stretch, ids in zip(new, self._encode_many([prefix + s for s in new])):
-                store[stretch] = np.asarray(ids, dtype="<u4").tobytes()
+            part = unseen[at : at + NEW_STRETCHES]
+            cut = [self._split(prefix + s) for s in part]
+            matches = self._new(self._matches, {m for c in cut for m in c})
+            for match, ids in zip(matches, self._encode_matches(matches)):
+                self._matches[match] = struct.pack(f"<{len(ids)}I", *ids)
+            known = self._matches.__getitem__
+            for stretch, c in zip(part, cut):
+                store[stretch] = b"".join(map(known, c))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as bytes; a null text has none."""
@@ -85,7 +103,7 @@ class StretchEncoder:
         return [first[c[0]] + b"".join(map(rest, c[1:])) if c else b"" for c in cut]
 
 
-def byte_bpe_encoder(path: str) -> StretchEncoder:
+def byte_bpe_encoder(path: str, kept: int = KEPT_STRETCHES) -> StretchEncoder:
     """An encoder for a byte-level BPE file of the tokenizers library, without special tokens."""
     from tokenizers import Tokenizer
 
@@ -93,7 +111,14 @@ def byte_bpe_encoder(path: str) -> StretchEncoder:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
 
-    def encode_many(strings: list[str]) -> Iterable[list[int]]:
-        return (e.ids for e in tokenizer.encode_batch_fast(strings, add_special_tokens=False))
+    merge = tokenizer.model.tokenize
+
+    def encode_matches(matches: list[str]) -> Iterable[list[int]]:
+        # Printable ASCII needs no byte mapping but for the space, and goes straight to the merges.
+        plain = [m.isascii() and m.isprintable() for m in matches]
+        others = [m for m, p in zip(matches, plain) if not p]
+        encoded = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        for match, p in zip(matches, plain):
+            yield [t.id for t in merge(match.replace(" ", "\u0120"))] if p else next(encoded).ids
 
-    return StretchEncoder(encode_many)
+    return StretchEncoder(encode_matches, kept)

@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyline.llm import byte_pieces, language, packing, quality, separator_scan, simhash, substrings, token_tables, vector_search, warc
+from tallyline.llm import byte_pieces, language, packing, quality, separator_scan, simhash, substrings, token_tables, tokens, vector_search, warc
 from tallyline.llm.tokens import BYTE_BPE_JSON, byte_bpe_encoder
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -83,7 +83,7 @@ def test_byte_pieces_equal_rank_merging(docs, none):
     path = tokenizer_file(byte_pieces.RANK_FILE)
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
-    plain = tiktoken.Encoding("plain", pat_str=byte_pieces.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    plain = tiktoken.Encoding("plain", pat_str=tokens.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     texts = random_strings()
     for text, raw in zip(texts, byte_pieces.piece_encoder(byte_pieces.read_ranks(path)).encode(texts)):
         assert np.frombuffer(raw, dtype="<u4").tolist() == plain.encode_ordinary(text), repr(text)
@@ -267,3 +267,12 @@ def test_vector_search_equals_brute_force(spark):
     assert {tuple(r) for r in vector_search.PivotIndex(whole).search(queries, 7).collect()} == expected
     empty = whole.limit(0)
     assert vector_search.PivotIndex(empty).search(empty.withColumnRenamed("vec_id", "query_id"), 7).count() == 0
+
+
+def test_full_store_of_words_changes_no_ids():
+    """Made-up words, more of them than the encoder may keep."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_BPE_JSON)
+    encoder = byte_bpe_encoder(path, kept=50)
+    texts = [" ".join(f"w{i % 90}x's{'é' * (i % 3)}" for i in range(at, at + 40)) for at in range(0, 900, 30)]
+    rare = [encoder.encode([text])[0] for text in texts]
+    assert rare == byte_bpe_encoder(path).encode(texts)
