@@ -13,6 +13,7 @@ are read, however long.  Repeated rows are judged alike.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,31 +30,28 @@ MAX_REPEAT_PERCENT = 50
 # Most of a document's words that the line rules may remove.
 MAX_LOST_SHARE = 0.3
 
-# Per word of a line: symbols, and menu separators.  Share of a line's words in upper case.
+# Per word of a line: symbols, and menu separators.  Share of a line's letters in upper case.
 MAX_SYMBOLS_PER_WORD = 0.1
 MAX_SEPARATORS_PER_WORD = 0.1
 MAX_UPPER_SHARE = 0.6
-# Lines of so many words need an end of sentence somewhere; shorter ones may be headings.
+# Passages of so many words need an end of sentence: shorter ones may be headings, and
+# longer ones hold sentences of which the last may be cut.
 SENTENCE_WORDS = range(4, 31)
 
 SYMBOLS = "#*$%&|<>"
 SENTENCE_ENDS = tuple(".!?:;…。！？\"'”’»)")
 
-# Words that part the entries of menus and tables.
-SEPARATORS = frozenset("|·•»›>/–-")
+# Words of these characters part the entries of menus and tables.
+SEPARATORS = "|·•»›>/–-"
 
 # Phrases of page furniture, in lower case.
-BOILERPLATE = (
-    "all rights reserved",
-    "terms of use",
-    "terms of service",
-    "privacy policy",
-    "cookie policy",
-    "accept all cookies",
-    "enable javascript",
-    "click here to",
-    "lorem ipsum",
+FURNITURE = re.compile(
+    r"all rights reserved|terms of (?:use|service)|privacy policy|cookie policy|(?:accept|use) (?:all )?cookies"
+    r"|enable javascript|click here|lorem ipsum"
 )
+# Labels of links and buttons, which are common words in longer sentences.
+LABEL_WORDS = 10
+LABELS = re.compile(r"\b(?:read more|sign (?:in|up)|log in|subscribe)\b")
 
 MEASURES = T.StructType(
     [
@@ -82,34 +80,44 @@ def repeated_words(words: list[bytes]) -> int:
 
 
 def line_fails(line: str, n_words: int) -> bool:
-    """Whether a line with ``n_words`` words is debris and not prose."""
+    """Whether a line with ``n_words`` words is a menu, a table, code or shouting."""
     if sum(map(line.count, SYMBOLS)) > MAX_SYMBOLS_PER_WORD * n_words:
         return True
-    words = line.split()
-    if sum(map(SEPARATORS.__contains__, words)) > MAX_SEPARATORS_PER_WORD * n_words:
+    if sum(w[0] in SEPARATORS and not w.strip(SEPARATORS) for w in line.split()) > MAX_SEPARATORS_PER_WORD * n_words:
         return True
-    if n_words in SENTENCE_WORDS and not any(w.endswith(SENTENCE_ENDS) for w in reversed(words)):
-        return True
-    if n_words >= SENTENCE_WORDS.start and sum(map(str.isupper, words)) > MAX_UPPER_SHARE * n_words:
+    return n_words >= SENTENCE_WORDS.start and sum(map(str.isupper, line)) > MAX_UPPER_SHARE * sum(map(str.isalpha, line))
+
+
+def ends_sentence(line: str) -> bool:
+    return line.rstrip().endswith(SENTENCE_ENDS)
+
+
+def passage_fails(lines: list[str], n_words: int) -> bool:
+    """Whether a passage is no sentence or is page furniture."""
+    if n_words in SENTENCE_WORDS and not ends_sentence(lines[-1]):
         return True
-    lower = line.lower()
-    return any(phrase in lower for phrase in BOILERPLATE)
+    lower = " ".join(" ".join(lines).lower().split())
+    return bool(FURNITURE.search(lower) or n_words <= LABEL_WORDS and LABELS.search(lower))
 
 
 def judge(text: str | None) -> tuple:
     """The values of :data:`MEASURES` for one text."""
     text = text or ""
     words = text.encode().split()
-    seen, kept_lines, dup_lines, lost = set(), [], 0, 0
-    for line in text.split("\n"):
-        n = len(line.encode().split())
+    lines = text.split("\n")
+    sizes = [len(line.encode().split()) for line in lines]
+    seen, kept_lines, dup_lines, lost, end = set(), [], 0, 0, 0
+    for i, (line, n) in enumerate(zip(lines, sizes)):
+        if i == end:  # the next passage begins
+            end += 1
+            debris = sum(sizes[i:end]) > 0 and passage_fails(lines[i:end], sum(sizes[i:end]))
         if not n:
             kept_lines.append(line)
             continue
         again = line in seen
         seen.add(line)
         dup_lines += again
-        if again or line_fails(line, n):
+        if again or debris or line_fails(line, n):
             lost += n
         else:
             kept_lines.append(line)

@@ -234,6 +234,15 @@ def test_quality_measures_and_verdicts(docs, none):
     assert quality.with_quality(none).count() == 0
 
 
+def test_quality_removes_links_and_menus_between_prose():
+    good = [prose(random.Random(i), 20) for i in range(6)]
+    debris = ["Read more", "Log in", "Sign up", "Subscribe", "We use cookies.", "Click here.", "Home News (new) About Contact", "Home -- News -- Help."]
+    text = "\n".join(x for pair in zip(good, debris) for x in pair) + "\n" + "\n".join(debris[6:])
+    assert quality.judge(text)[8].split("\n") == good
+    link_words = "He had to log in to the design in the catalog in spring, and read more of it than anyone else did."
+    assert quality.judge("\n".join([*good, link_words]))[8].endswith(link_words)
+
+
 def test_language_of_held_out_texts(spark, none):
     rng, rows = random.Random(6), []
     for i in range(120):
