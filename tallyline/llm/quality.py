@@ -1,10 +1,10 @@
 """Quality rules that clean a document line by line before judging it.
 
 Every line is tested alone: for symbols, for menus and tables, for shouting,
-for a missing end of sentence, for boilerplate phrases, and for repeating an
-earlier line.  Failing lines are removed.  A document is rejected if that takes
-away too much of its text, or if it is too short or repeats itself too much to
-begin with.
+and for repeating an earlier line.  Wrapped lines are joined into passages,
+which are tested for a missing end of sentence and for boilerplate phrases.
+Failing lines are removed.  A document is rejected if that takes away too much
+of its text, or if it is too short or repeats itself too much to begin with.
 
 Words are runs of anything but ASCII white space; lines end at ``\\n``.  A null
 text has no words and is rejected, as is one of white space only.  Whole texts
@@ -37,14 +37,18 @@ MAX_UPPER_SHARE = 0.6
 # Passages of so many words need an end of sentence: shorter ones may be headings, and
 # longer ones hold sentences of which the last may be cut.
 SENTENCE_WORDS = range(4, 31)
+# Shortest line that may be wrapped, in characters.  Entries of menus are mostly shorter.
+WRAPPED_CHARS = 40
 
 SYMBOLS = "#*$%&|<>"
-SENTENCE_ENDS = tuple(".!?:;…。！？\"'”’»)")
+# Stops of Latin, Greek, Chinese, Indic, Arabic, Armenian, Ethiopic, Burmese, Khmer and Tibetan script, and what may follow them.
+SENTENCE_ENDS = tuple(".!?:;…\u037e。．｡！？：；।॥۔؟؛։።፧፨။។៕།\"'”’»)」』）")
 
 # Words of these characters part the entries of menus and tables.
 SEPARATORS = "|·•»›>/–-"
 
-# Phrases of page furniture, in lower case.
+# Phrases of page furniture, in lower case.  Prose mentions them too, so they count in short passages only.
+FURNITURE_WORDS = 30
 FURNITURE = re.compile(
     r"all rights reserved|terms of (?:use|service)|privacy policy|cookie policy|(?:accept|use) (?:all )?cookies"
     r"|enable javascript|click here|lorem ipsum"
@@ -92,10 +96,27 @@ def ends_sentence(line: str) -> bool:
     return line.rstrip().endswith(SENTENCE_ENDS)
 
 
+def goes_on(line: str, n_words: int, following: str) -> bool:
+    """Whether a line is wrapped within a sentence that the ``following`` line continues.
+
+    A wrapped line had no room for the next word, so with that word it is at
+    least about as long as the next line.
+    """
+    if n_words >= SENTENCE_WORDS.stop or len(line) < WRAPPED_CHARS or ends_sentence(line):
+        return False
+    following = following.strip()
+    return bool(following) and 1.25 * (len(line.strip()) + len(following.split(None, 1)[0])) >= len(following)
+
+
 def passage_fails(lines: list[str], n_words: int) -> bool:
-    """Whether a passage is no sentence or is page furniture."""
-    if n_words in SENTENCE_WORDS and not ends_sentence(lines[-1]):
-        return True
+    """Whether a line, or a run of wrapped ones, is no sentence or is page furniture."""
+    if not ends_sentence(lines[-1]):
+        if n_words in SENTENCE_WORDS:
+            return True
+        if len(lines) > 1 and n_words >= SENTENCE_WORDS.stop and not any(w.endswith(SENTENCE_ENDS) for x in lines for w in x.split()):
+            return True
+    if n_words > FURNITURE_WORDS:
+        return False
     lower = " ".join(" ".join(lines).lower().split())
     return bool(FURNITURE.search(lower) or n_words <= LABEL_WORDS and LABELS.search(lower))
 
@@ -110,6 +131,8 @@ def judge(text: str | None) -> tuple:
     for i, (line, n) in enumerate(zip(lines, sizes)):
         if i == end:  # the next passage begins
             end += 1
+            while end < len(lines) and goes_on(lines[end - 1], sizes[end - 1], lines[end]):
+                end += 1
             debris = sum(sizes[i:end]) > 0 and passage_fails(lines[i:end], sum(sizes[i:end]))
         if not n:
             kept_lines.append(line)

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -243,6 +244,17 @@ def test_quality_removes_links_and_menus_between_prose():
     assert quality.judge("\n".join([*good, link_words]))[8].endswith(link_words)
 
 
+def test_quality_keeps_wrapped_prose_and_long_lines():
+    rng = random.Random(8)
+    for stop in ".।۔":
+        text = "\n\n".join(textwrap.fill(" ".join(prose(rng, 25)[:-1] + stop for _ in range(4)), 80) for _ in range(4))
+        assert quality.judge(text)[6:] == (True, 0, text)
+    long = " ".join(prose(rng, 20) for _ in range(100)) + " They changed the privacy policy and the terms of use. " + prose(rng, 20)
+    assert quality.judge(long)[6:] == (True, 0, long)
+    menu = "\n".join("Overview of the services number %d for our customers" % i for i in range(9))
+    assert quality.judge(long + "\n\n" + menu)[8].strip() == long
+
+
 def test_language_of_held_out_texts(spark, none):
     rng, rows = random.Random(6), []
     for i in range(120):
