@@ -8,10 +8,14 @@ known n-grams: those of four characters, or if none is known three, then two,
 then one.  The language with the highest sum wins, and its probability against
 the other languages is the score.
 
+The score tells learned languages apart, but not whether a text is in any of
+them.  That shows in its fit: the mean log frequency of its three-character
+n-grams in the winning language, unseen ones included.
+
 The fit uses at most about ``docs_per_language`` documents of each language,
 chosen by a hash of their id; :data:`DOCS_PER_LANGUAGE` bounds it.  Prediction
 reads whole texts and nothing but the text.  A null text, or one without a
-letter, is :data:`UNKNOWN` with score 0, and so is any text if no labelled
+letter, is :data:`UNKNOWN` with score 0 and no fit, and so is any text if no labelled
 document was given.  Rows are independent: repeats get equal results.
 """
 
@@ -20,6 +24,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,11 +40,21 @@ DOCS_PER_LANGUAGE = 1_500
 WORDS_PER_LANGUAGE = 30_000
 GRAMS_PER_LANGUAGE = 20_000
 LONGEST_GRAM = 4
+FIT_GRAM = 3
+
+# Labelled documents of each language that its lowest fit is taken from.
+FIT_DOCS_PER_LANGUAGE = 300
+# The lowest fit lies below the median by so many times the distance from there
+# to the worst twentieth, and by LEAST_MARGIN at least.
+FIT_SPREADS = 2
+LEAST_MARGIN = 0.5
 
 # Unknown words whose scores a worker keeps at a time.
 KEPT_WORDS = 300_000
 
-PREDICTION = T.StructType([T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+PREDICTION = T.StructType(
+    [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("fit", T.DoubleType())]
+)
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -70,6 +85,7 @@ class LanguageModel:
         for (size, entry), n in counts.items():
             total = np.array([totals.get((language, size), 0) + 1 for language in languages])
             self.tables[size][entry] = np.log((n + 0.5) / total).astype(np.float32)
+        self.unseen = np.log([0.5 / (totals.get((language, FIT_GRAM), 0) + 1) for language in languages]).astype(np.float32)
 
     def word_scores(self, word: str) -> np.ndarray:
         known = self.tables[0].get(word)
@@ -89,38 +105,57 @@ class Scorer:
         self._model = model
         self._number: dict[str, int] = {}
         self._scores = np.zeros((1024, len(model.languages)), dtype=np.float32)
+        self._fits = np.zeros_like(self._scores)
+        grams = model.tables[FIT_GRAM]
+        self._gram_row = {gram: i for i, gram in enumerate(grams, 1)}
+        self._gram_scores = np.array([model.unseen, *grams.values()])
 
     def _learn(self, words: set[str]) -> None:
         if len(self._number) + len(words) > KEPT_WORDS:
             self._number.clear()
-        for word in words:
-            if word not in self._number:
-                at = self._number[word] = len(self._number)
-                if at == len(self._scores):
-                    self._scores = np.concatenate([self._scores, np.zeros_like(self._scores)])
-                self._scores[at] = self._model.word_scores(word)
-
-    def predict(self, text: str | None) -> tuple[str, float]:
+        new = [word for word in words if word not in self._number]
+        if not new:
+            return
+        for word in new:
+            at = self._number[word] = len(self._number)
+            if at == len(self._scores):
+                self._scores = np.concatenate([self._scores, np.zeros_like(self._scores)])
+                self._fits = np.concatenate([self._fits, np.zeros_like(self._fits)])
+            self._scores[at] = self._model.word_scores(word)
+        row = self._gram_row.get
+        grams = [[row(gram, 0) for gram in grams_of(word, FIT_GRAM)] for word in new]
+        sizes = np.fromiter(map(len, grams), dtype=np.int64, count=len(new))
+        sums = np.add.reduceat(self._gram_scores[np.fromiter(chain.from_iterable(grams), dtype=np.int64)], np.cumsum(sizes) - sizes)
+        self._fits[len(self._number) - len(new) : len(self._number)] = sums / sizes[:, None]
+
+    def predict(self, text: str | None) -> tuple[str, float, float | None]:
         words = words_of(text)
         if not words or not self._model.languages:
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, None
         self._learn(set(words))
         at = np.fromiter(map(self._number.__getitem__, words), dtype=np.int64, count=len(words))
         total = self._scores[at].sum(axis=0, dtype=np.float64)
         best = int(total.argmax())
-        return self._model.languages[best], float(1 / np.exp(total - total[best]).sum())
+        return self._model.languages[best], float(1 / np.exp(total - total[best]).sum()), float(self._fits[at, best].mean(dtype=np.float64))
 
 
-def train(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> LanguageModel:
-    """Fit a model on the ``doc_id, text, lang`` rows whose ``lang`` is not null."""
-    bound_batches(labelled.sparkSession)
+def _sample(labelled: DataFrame, docs_per_language: int) -> tuple[list[str], DataFrame]:
+    """All languages, and about ``docs_per_language`` labelled documents of each."""
     rows = labelled.select("doc_id", "text", "lang").filter("lang is not null")
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageModel([], [], {})
+        return [], rows
     # A document is taken if its hash falls within its language's share.
     shares = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, docs_per_language / n))])
-    taken = rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < shares[F.col("lang")] * (1 << 20))
+    return sorted(sizes), rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < shares[F.col("lang")] * (1 << 20))
+
+
+def train(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> LanguageModel:
+    """Fit a model on the ``doc_id, text, lang`` rows whose ``lang`` is not null."""
+    bound_batches(labelled.sparkSession)
+    languages, taken = _sample(labelled, docs_per_language)
+    if not languages:
+        return LanguageModel([], [], {})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,7 +183,7 @@ def train(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> La
     ranked = summed.withColumn("total", F.sum("n").over(same)).withColumn("rank", F.row_number().over(same.orderBy(F.desc("n"), "entry")))
     kept = ranked.filter(F.col("rank") <= most).collect()
     totals = {(r["lang"], r["size"]): r["total"] for r in kept}
-    return LanguageModel(sorted(sizes), [(r["lang"], r["entry"], r["size"], r["n"]) for r in kept], totals)
+    return LanguageModel(languages, [(r["lang"], r["entry"], r["size"], r["n"]) for r in kept], totals)
 
 
 def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", into: str = "language") -> DataFrame:
@@ -165,14 +200,21 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", int
         scorer = Scorer(shared.value)
         for batch in batches:
             found = [scorer.predict(t) for t in batch.column(at).to_pylist()]
-            struct = pa.StructArray.from_arrays(
-                [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())], names=PREDICTION.names
-            )
+            columns, kinds = (zip(*found) if found else [()] * 3), (pa.string(), pa.float64(), pa.float64())
+            struct = pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=PREDICTION.names)
             yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in keep), struct], names=schema.names)
 
     return docs.mapInArrow(predict, schema)
 
 
+def lowest_fits(labelled: DataFrame, model: LanguageModel, docs_per_language: int = FIT_DOCS_PER_LANGUAGE) -> dict[str, float]:
+    """The fit that a text in each language has at least, judged by labelled documents that are recognised."""
+    _, taken = _sample(labelled, docs_per_language)
+    found = with_language(taken, model).filter("lang = language.lang_pred").groupBy("lang")
+    rows = found.agg(F.percentile("language.fit", F.lit(0.05)).alias("low"), F.percentile("language.fit", F.lit(0.5)).alias("middle")).collect()
+    return {r["lang"]: r["middle"] - max(LEAST_MARGIN, FIT_SPREADS * (r["middle"] - r["low"])) for r in rows}
+
+
 def held_out(doc_id: Column) -> Column:
     """A fixed quarter of all documents, kept from training."""
     return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(4)) == 2
@@ -183,4 +225,4 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = documents(spark, root)
     model = train(docs.filter(~held_out(F.col("doc_id"))))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), held_out(F.col("doc_id")).alias("held_out"), "text")
-    return with_language(rows, model).select("doc_id", "held_out", "language.*")
+    return with_language(rows, model).select("doc_id", "held_out", "language.lang_pred", "language.score")
