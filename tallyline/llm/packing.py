@@ -39,12 +39,12 @@ from tallyline.llm.work import bound_batches, documents, saved
 
 SEQUENCE_TOKENS = 1024
 
-# One solve covers this share of every length's pieces; solves go on until so
-# few pieces are left that they can be placed one by one.
+# One solve covers this share of every length's pieces.  There is at least one;
+# solves go on until so few pieces are left that they can be placed one by one.
 SOLVED_SHARE = 0.9
 PLACED_SINGLY = 50_000
 
-# Share of a length's pieces that one step may cover, patterns taken per
+# Share of a length's pieces that one step may cover (or one pattern), patterns taken per
 # pricing, and how fast a price falls with the share covered.  Each piece and
 # each place left empty costs a little, in shares of a sequence, so full
 # patterns of few pieces come first.
@@ -102,7 +102,7 @@ def cover(counts: np.ndarray, capacity: int, slack: int) -> tuple[Counter[tuple[
         for length in behind[np.argsort(covered[behind], kind="stable")][:PATTERNS_PER_PRICING].tolist():
             pattern = _pattern(length, first, capacity)
             held = Counter(pattern)
-            times = int(min(min(STEP * need[k], left[k]) // n for k, n in held.items()))
+            times = int(min(min(max(STEP * need[k], n), left[k]) // n for k, n in held.items()))
             if times > 0 and capacity - sum(pattern) <= slack:
                 placed = True
                 plan[pattern] += times
@@ -137,9 +137,11 @@ def plan_patterns(counts: np.ndarray, capacity: int) -> Counter[tuple[int, ...]]
     short = counts.astype(np.int64).copy()
     short[capacity] = 0
     plan, left, slack = Counter({(capacity,): int(counts[capacity])}), short, 0
-    while (there := left.sum()) > PLACED_SINGLY and slack <= capacity:
+    while (there := left.sum()) and slack <= capacity:
         solved, left = cover(left, capacity, slack)
         plan += solved
+        if left.sum() <= PLACED_SINGLY:
+            break
         if left.sum() > there / 2:  # too few full patterns are left in this mix of lengths
             slack = 2 * slack + 1
     rest = np.repeat(np.arange(capacity + 1), left)[::-1].tolist()

@@ -141,6 +141,15 @@ def test_packing_plan_is_close_to_best_fit(low, high, most):
     assert sum(plan.values()) <= most * sum(one_by_one.values())
 
 
+def test_packing_plans_few_pieces_by_patterns_too(monkeypatch):
+    rest = []
+    monkeypatch.setattr(packing, "_best_fit", lambda lengths, capacity: rest.extend(lengths) or Counter())
+    counts = np.bincount(np.random.default_rng(3).integers(1, 1024, 8_000), minlength=1025)
+    plan = packing.plan_patterns(counts, 1024)
+    assert sum(len(pattern) * times for pattern, times in plan.items()) + len(rest) == 8_000
+    assert len(rest) < 4_000
+
+
 def test_packing_refuses_impossible_lengths(spark):
     with pytest.raises(Exception, match="not within 1 to 1024"):
         packing.pack(spark.createDataFrame([(0,)], "length int"))
