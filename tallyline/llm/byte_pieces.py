@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.llm.tokens import StretchEncoder, tokenizer_folder
+from tallyline.llm.tokens import KEPT_STRETCHES, StretchEncoder, tokenizer_folder
 from tallyline.llm.work import bound_batches, documents
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -74,7 +74,7 @@ def piece_model(vocabulary: list[bytes]) -> bytes:
     return b"".join(pieces) + _block(2, trainer) + _block(3, normalizer)
 
 
-def piece_encoder(vocabulary: list[bytes]) -> StretchEncoder:
+def piece_encoder(vocabulary: list[bytes], kept: int = KEPT_STRETCHES) -> StretchEncoder:
     """Encodes texts by the vocabulary; see the module's text."""
     import sentencepiece
 
@@ -86,7 +86,7 @@ def piece_encoder(vocabulary: list[bytes]) -> StretchEncoder:
         pieces = iter(processor.encode([as_characters(r) for r in raw if r not in whole], num_threads=1))
         return ([whole[r]] if r in whole else [i - 1 for i in next(pieces)] for r in raw)
 
-    return StretchEncoder(encode_matches)
+    return StretchEncoder(encode_matches, kept)
 
 
 def encode_and_decode(docs: DataFrame, rank_path: str) -> DataFrame:

@@ -1,13 +1,18 @@
-"""Token ids of whole texts, with repeated words encoded once per Python worker.
-
-Most words of a corpus occur many times, so a text is cut into stretches that
-the tokenizer's split pattern can never join, and the ids of each stretch are
-kept.  A single space between two characters that are not white space is such
-a cut: the pattern starts a new piece at that space, and no piece before it
-looks past it.  Runs of white space stay inside one stretch.
+"""Token ids of whole texts.
 
 The ids of a text are returned as bytes: little-endian unsigned 32-bit
 integers, ready for checksums, ``numpy.frombuffer`` and flat token files.
+
+:class:`ByteEncoder` encodes by a byte-level vocabulary and keeps nothing
+between texts, so its memory does not grow with what it has read.
+
+:class:`StretchEncoder` is for encoders that are slow on short words.  Most
+words of a corpus occur many times, so it cuts a text into stretches that the
+split pattern can never join, and keeps the ids of each.  A single space between
+two characters that are not white space is such a cut: the pattern starts a new
+piece at that space, and no piece before it looks past it.  Runs of white space
+stay inside one stretch.  Long stretches, as in text without spaces, are not
+kept, so the stores are bounded in bytes.
 """
 
 from __future__ import annotations
@@ -15,6 +20,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+from array import array
 from collections.abc import Callable, Iterable
 from itertools import islice
 
@@ -23,8 +29,12 @@ BYTE_BPE_JSON = "byte_bpe_50k.json"
 # The published split pattern of the byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Stretches, and matches of the pattern, kept per worker (about 250 bytes each).
+# Shortest run of white space that is left to the tokenizers library, in characters.
+LONG_SPACE = 100_000
+
+# Stretches, and matches of the pattern, kept per worker (about 250 bytes each), and the longest that are kept, in characters.
 KEPT_STRETCHES = 200_000
+LONGEST_KEPT = 32
 
 # Characters of text cut up at a time, and new stretches encoded at a time: both
 # take many times their own size while they are worked on.
@@ -33,6 +43,7 @@ NEW_STRETCHES = 4096
 
 _SPACE_RUN = re.compile(r"\s | \s")
 _CUT = re.compile(r"(?<=\S) (?=\S)")
+_LONG_SPACE = re.compile(rf"\s{{{LONG_SPACE}}}")
 
 
 def tokenizer_folder(folder: str | None = None) -> str:
@@ -68,7 +79,8 @@ class StretchEncoder:
             new = [s for s in wanted if s not in store]
         return new
 
-    def _learn(self, store: dict[str, bytes], stretches: set[str], prefix: str) -> None:
+    def _learn(self, store: dict[str, bytes], stretches: set[str], prefix: str) -> list[str]:
+        """Add ids of the stretches that ``store`` lacks; returns those that are too long to stay there."""
         unseen = self._new(store, stretches)
         for at in range(0, len(unseen), NEW_STRETCHES):
             part = unseen[at : at + NEW_STRETCHES]
@@ -79,6 +91,10 @@ class StretchEncoder:
             known = self._matches.__getitem__
             for stretch, c in zip(part, cut):
                 store[stretch] = b"".join(map(known, c))
+            for match in matches:
+                if len(match) > LONGEST_KEPT:
+                    del self._matches[match]
+        return [s for s in unseen if len(s) > LONGEST_KEPT]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as bytes; a null text has none."""
@@ -94,31 +110,65 @@ class StretchEncoder:
 
     def _encode_slice(self, texts: list[str | None]) -> list[bytes]:
         cut = [self._cut(t) if t else [] for t in texts]
-        self._learn(self._first, {c[0] for c in cut if c}, "")
+        long_first = self._learn(self._first, {c[0] for c in cut if c}, "")
         later: set[str] = set()
         for c in cut:
             later.update(c[1:])
-        self._learn(self._later, later, " ")
+        long_later = self._learn(self._later, later, " ")
         first, rest = self._first, self._later.__getitem__
-        return [first[c[0]] + b"".join(map(rest, c[1:])) if c else b"" for c in cut]
-
-
-def byte_bpe_encoder(path: str, kept: int = KEPT_STRETCHES) -> StretchEncoder:
-    """An encoder for a byte-level BPE file of the tokenizers library, without special tokens."""
-    from tokenizers import Tokenizer
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-
-    merge = tokenizer.model.tokenize
-
-    def encode_matches(matches: list[str]) -> Iterable[list[int]]:
-        # Printable ASCII needs no byte mapping but for the space, and goes straight to the merges.
-        plain = [m.isascii() and m.isprintable() for m in matches]
-        others = [m for m, p in zip(matches, plain) if not p]
-        encoded = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False))
-        for match, p in zip(matches, plain):
-            yield [t.id for t in merge(match.replace(" ", "\u0120"))] if p else next(encoded).ids
-
-    return StretchEncoder(encode_matches, kept)
+        out = [first[c[0]] + b"".join(map(rest, c[1:])) if c else b"" for c in cut]
+        for stretch in long_first:
+            del self._first[stretch]
+        for stretch in long_later:
+            del self._later[stretch]
+        return out
+
+
+class ByteEncoder:
+    """Encodes texts by a byte-level BPE file of the tokenizers library, without special tokens.
+
+    The library itself spends most of its time on offsets and strings that are
+    not wanted here.  The merges are therefore left to tiktoken, which gives the
+    same ids from the same vocabulary.
+    """
+
+    def __init__(self, path: str):
+        import tiktoken
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._whole = Tokenizer.from_file(path)
+        self._whole.encode_special_tokens = True
+        self.token_bytes = byte_level_entries(self._whole.get_vocab(with_added_tokens=False))
+        ranks = {raw: i for i, raw in enumerate(self.token_bytes)}
+        self._merge = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def ids(self, text: str | None) -> list[int]:
+        """Ids of one text; a null text has none."""
+        if not text:
+            return []
+        if len(text) >= LONG_SPACE and _LONG_SPACE.search(text):  # too long a run for tiktoken's pattern matcher
+            return self._whole.encode(text, add_special_tokens=False).ids
+        return self._merge(text)
+
+    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+        """Ids of each text as bytes."""
+        return [array("I", self.ids(text)).tobytes() for text in texts]
+
+
+def byte_level_entries(vocabulary: dict[str, int]) -> list[bytes]:
+    """The bytes of each entry, by id: printable characters stand for themselves, the others are shifted to 256 and up."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    shifted = sorted({*range(0x100)} - {*plain})
+    as_byte = {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(shifted)}
+    return [bytes(map(as_byte.__getitem__, entry)) for entry in sorted(vocabulary, key=vocabulary.__getitem__)]
+
+
+def byte_bpe_encoder(path: str) -> ByteEncoder:
+    """The encoder of a vocabulary file, built once per Python process."""
+    from tiktoken import registry
+
+    name = f"tallyline:{path}"
+    if name not in registry.ENCODINGS:
+        registry.ENCODINGS[name] = ByteEncoder(path)
+    return registry.ENCODINGS[name]

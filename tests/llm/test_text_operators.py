@@ -67,7 +67,7 @@ def random_strings() -> list[str]:
     return ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(3000)]
 
 
-def test_stretch_encoder_equals_whole_text_encoding():
+def test_encoder_equals_the_tokenizers_library():
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file(BYTE_BPE_JSON))
@@ -301,8 +301,22 @@ def test_vector_search_equals_brute_force(spark):
 
 def test_full_store_of_words_changes_no_ids():
     """Made-up words, more of them than the encoder may keep."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_BPE_JSON)
-    encoder = byte_bpe_encoder(path, kept=50)
+    vocabulary = byte_pieces.read_ranks(tokenizer_file(byte_pieces.RANK_FILE))
+    encoder = byte_pieces.piece_encoder(vocabulary, kept=50)
     texts = [" ".join(f"w{i % 90}x's{'é' * (i % 3)}" for i in range(at, at + 40)) for at in range(0, 900, 30)]
     rare = [encoder.encode([text])[0] for text in texts]
-    assert rare == byte_bpe_encoder(path).encode(texts)
+    assert rare == byte_bpe_encoder(tokenizer_file(BYTE_BPE_JSON)).encode(texts)
+
+
+def test_passages_without_spaces_are_not_kept():
+    """Made-up passages in a script without spaces."""
+    encoder = byte_pieces.piece_encoder(byte_pieces.read_ranks(tokenizer_file(byte_pieces.RANK_FILE)))
+    rng = random.Random(3)
+    texts = ["".join(map(chr, rng.choices(range(0x4E00, 0x5000), k=400))) + " ab" for _ in range(50)]
+    assert encoder.encode(texts) == byte_bpe_encoder(tokenizer_file(BYTE_BPE_JSON)).encode(texts)
+    assert max(len(s) for store in (encoder._first, encoder._later, encoder._matches) for s in store) <= tokens.LONGEST_KEPT
+
+
+def test_long_runs_of_white_space_are_encoded_like_any_text():
+    text = "a" + " " * (tokens.LONG_SPACE + 5) + "b"
+    assert byte_bpe_encoder(tokenizer_file(BYTE_BPE_JSON)).ids(text) == plain_ids(text)
