@@ -8,9 +8,11 @@ planned on the driver from the histogram and carried out by Spark:
    program "cover every length's pieces with the fewest patterns" is solved by
    multiplicative weights: lengths covered least are priced highest, and a
    knapsack over the prices finds the best patterns to add.
-2. Each step is rounded down to whole sequences.  Most pieces are covered, what
-   is left is solved again, and a last remainder of bounded size is placed by
-   best fit in decreasing length.
+2. Each step is rounded down to whole sequences.  Only full sequences are used,
+   and they cover most pieces.  What is left is placed by best fit in decreasing length,
+   which works on counts, too.  Sequences of many short pieces can use up what
+   would have filled gaps elsewhere, so the plan is also tried without the
+   part of them that holds the most pieces, and the best one is taken.
 3. Every piece gets a number within its length class, from running counts per
    input partition and the counts of earlier partitions, and looks up its
    sequence and offset in the plan.  No class is gathered in one task.
@@ -23,6 +25,7 @@ separately.  Other columns are kept, but for any called ``sequence_id`` or
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -39,10 +42,9 @@ from tallyline.llm.work import bound_batches, documents, saved
 
 SEQUENCE_TOKENS = 1024
 
-# One solve covers this share of every length's pieces.  There is at least one;
-# solves go on until so few pieces are left that they can be placed one by one.
+# The solution covers this share of every length's pieces, and these shares of its sequences are tried.
 SOLVED_SHARE = 0.9
-PLACED_SINGLY = 50_000
+KEPT_SHARES = (1, 0.75, 0.5, 0.25)
 
 # Share of a length's pieces that one step may cover (or one pattern), patterns taken per
 # pricing, and how fast a price falls with the share covered.  Each piece and
@@ -78,8 +80,8 @@ def _pattern(length: int, first: np.ndarray, capacity: int) -> tuple[int, ...]:
     return tuple(sorted(out, reverse=True))
 
 
-def cover(counts: np.ndarray, capacity: int, slack: int) -> tuple[Counter[tuple[int, ...]], np.ndarray]:
-    """Patterns with at most ``slack`` empty places for most of ``counts``, and the counts they leave.
+def cover(counts: np.ndarray, capacity: int) -> tuple[Counter[tuple[int, ...]], np.ndarray]:
+    """Full patterns for most of ``counts``, and the counts they leave.
 
     Each use is a step of the multiplicative-weights solution, rounded to whole
     sequences as it is taken: a length's price falls as its covered share
@@ -103,7 +105,7 @@ def cover(counts: np.ndarray, capacity: int, slack: int) -> tuple[Counter[tuple[
             pattern = _pattern(length, first, capacity)
             held = Counter(pattern)
             times = int(min(min(max(STEP * need[k], n), left[k]) // n for k, n in held.items()))
-            if times > 0 and capacity - sum(pattern) <= slack:
+            if times > 0 and sum(pattern) == capacity:
                 placed = True
                 plan[pattern] += times
                 for k, n in held.items():
@@ -113,39 +115,66 @@ def cover(counts: np.ndarray, capacity: int, slack: int) -> tuple[Counter[tuple[
     return plan, left + kept
 
 
-def _best_fit(lengths: list[int], capacity: int) -> Counter[tuple[int, ...]]:
-    """Patterns made by putting each length, longest first, where it leaves the least room."""
-    with_room: dict[int, list[list[int]]] = {}
+def best_fit(counts: np.ndarray, capacity: int) -> Counter[tuple[int, ...]]:
+    """Patterns made by putting each piece, longest first, where it leaves the least room.
+
+    Sequences with equal pieces are kept as one entry with their number.  The
+    next piece of the same length goes where the last one went while it fits,
+    so an entry takes as many as it can hold at once.
+    """
+    with_room: dict[int, list[tuple[tuple[int, ...], int]]] = {}
     rooms = 0  # bit r: some open sequence has room r
-    for length in lengths:
-        fitting = rooms >> length
-        if fitting:
-            room = length + (fitting & -fitting).bit_length() - 1
-            sequence = with_room[room].pop()
-            if not with_room[room]:
-                rooms ^= 1 << room
-        else:
-            room, sequence = capacity, []
-        sequence.append(length)
-        with_room.setdefault(room - length, []).append(sequence)
-        rooms |= 1 << (room - length)
-    return Counter(tuple(s) for group in with_room.values() for s in group)
+
+    def keep(pattern: tuple[int, ...], times: int, room: int) -> None:
+        nonlocal rooms
+        if times:
+            with_room.setdefault(room, []).append((pattern, times))
+            rooms |= 1 << room
+
+    for length in np.flatnonzero(counts)[::-1].tolist():
+        n = int(counts[length])
+        while n:
+            fitting = rooms >> length
+            if fitting:
+                room = length + (fitting & -fitting).bit_length() - 1
+                pattern, times = with_room[room].pop()
+                if not with_room[room]:
+                    rooms ^= 1 << room
+            else:
+                room, pattern, times = capacity, (), -(-n // (capacity // length))
+            each = room // length
+            full = min(times, n // each)
+            n -= full * each
+            keep(pattern + (length,) * each, full, room - each * length)
+            if full < times and n:
+                keep(pattern + (length,) * n, 1, room - n * length)
+                full, n = full + 1, 0
+            keep(pattern, times - full, room)
+    out: Counter[tuple[int, ...]] = Counter()
+    for group in with_room.values():
+        for pattern, times in group:
+            out[pattern] += times
+    return out
 
 
 def plan_patterns(counts: np.ndarray, capacity: int) -> Counter[tuple[int, ...]]:
     """How often to use each pattern so that all pieces are placed; ``counts`` is indexed by length."""
     short = counts.astype(np.int64).copy()
     short[capacity] = 0
-    plan, left, slack = Counter({(capacity,): int(counts[capacity])}), short, 0
-    while (there := left.sum()) and slack <= capacity:
-        solved, left = cover(left, capacity, slack)
-        plan += solved
-        if left.sum() <= PLACED_SINGLY:
-            break
-        if left.sum() > there / 2:  # too few full patterns are left in this mix of lengths
-            slack = 2 * slack + 1
-    rest = np.repeat(np.arange(capacity + 1), left)[::-1].tolist()
-    return +(plan + _best_fit(rest, capacity))
+    solved, left = cover(short, capacity)
+    plans = []
+    for share in KEPT_SHARES:
+        kept, rest, most = Counter(), left.copy(), math.ceil(share * solved.total())
+        for pattern in sorted(solved, key=lambda p: (len(p), -p[0])):
+            kept[pattern] = min(solved[pattern], most)
+            most -= kept[pattern]
+            for length in pattern:
+                rest[length] += solved[pattern] - kept[pattern]
+        plans.append(+(kept + best_fit(rest, capacity)))
+    best = min(plans, key=Counter.total)
+    if counts[capacity]:
+        best[(capacity,)] += int(counts[capacity])
+    return best
 
 
 class Places:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import bisect
 import hashlib
 import os
 import random
@@ -126,9 +127,20 @@ def test_packing_places_every_piece_without_gaps(docs, none):
     assert packing.pack(packing.cut_documents(none, tokenizer_file(BYTE_BPE_JSON), end_id=2)).count() == 0
 
 
-@pytest.mark.parametrize("low, high, most", [(1, 1023, 1.005), (300, 700, 1.03), (1, 200, 1.001)])
-def test_packing_plan_is_close_to_best_fit(low, high, most):
-    lengths = np.random.default_rng(3).integers(low, high + 1, 120_000)
+def one_by_one(lengths: np.ndarray, capacity: int) -> int:
+    """Sequences that best fit in decreasing length needs, one piece after another."""
+    rooms: list[int] = []
+    for length in sorted(lengths.tolist(), reverse=True):
+        at = bisect.bisect_left(rooms, length)
+        room = rooms.pop(at) if at < len(rooms) else capacity
+        bisect.insort(rooms, room - length)
+    return len(rooms)
+
+
+@pytest.mark.parametrize("n", [1, 100, 1000, 10_000])
+@pytest.mark.parametrize("low, high", [(1, 1024), (300, 900), (200, 600), (1, 200)])
+def test_packing_needs_no_more_sequences_than_best_fit(low, high, n):
+    lengths = np.random.default_rng(n).integers(low, high + 1, n)
     counts = np.bincount(lengths, minlength=1025)
     plan = packing.plan_patterns(counts, 1024)
     placed = np.zeros(1025, dtype=int)
@@ -137,17 +149,15 @@ def test_packing_plan_is_close_to_best_fit(low, high, most):
         for length in pattern:
             placed[length] += times
     assert (placed == counts).all()
-    one_by_one = packing._best_fit(sorted(lengths.tolist(), reverse=True), 1024)
-    assert sum(plan.values()) <= most * sum(one_by_one.values())
+    assert packing.best_fit(counts, 1024).total() == one_by_one(lengths, 1024)
+    assert plan.total() <= one_by_one(lengths, 1024)
 
 
-def test_packing_plans_few_pieces_by_patterns_too(monkeypatch):
-    rest = []
-    monkeypatch.setattr(packing, "_best_fit", lambda lengths, capacity: rest.extend(lengths) or Counter())
+def test_packing_program_covers_most_pieces():
     counts = np.bincount(np.random.default_rng(3).integers(1, 1024, 8_000), minlength=1025)
-    plan = packing.plan_patterns(counts, 1024)
-    assert sum(len(pattern) * times for pattern, times in plan.items()) + len(rest) == 8_000
-    assert len(rest) < 4_000
+    solved, left = packing.cover(counts, 1024)
+    assert all(sum(pattern) == 1024 for pattern in solved)
+    assert left.sum() < 4_000
 
 
 def test_packing_refuses_impossible_lengths(spark):
