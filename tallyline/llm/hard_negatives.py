@@ -29,12 +29,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.llm.vector_search import whole_vector
 from tallyline.llm.work import BROADCAST_BYTES, bound_batches, saved
-from tallyline.sources.tables import read_table
 
 BLOCK_ROWS = 2048
 ANCHOR_BLOCK_ROWS = 256
@@ -234,15 +233,12 @@ def hard_negatives(
     )
 
 
-def embedding_hard_negatives(spark: SparkSession, root: str, scale: int = 256, every: int = 50) -> DataFrame:
-    """Hard negatives of every embedding whose id is divisible by ``every``.
+def embedding_hard_negatives(embeddings: DataFrame, scale: int = 256, every: int = 50) -> DataFrame:
+    """Hard negatives of every row of ``vec_id, embedding, label`` whose id is divisible by ``every``.
 
-    One row in seven counts under the next label, so that some near rows carry
-    a label that disagrees with their neighbourhood, as noisy labels do.
+    Scores are taken from each component times ``scale``, rounded down.
     """
-    table = read_table(spark, root, "embeddings")
-    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    vectors = table.select(
-        F.col("vec_id").cast("long").alias("vec_id"), label.cast("long").alias("label"), whole_vector(F.col("embedding"), scale).alias("vector")
+    vectors = embeddings.select(
+        F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("long").alias("label"), whole_vector(F.col("embedding"), scale).alias("vector")
     )
     return hard_negatives(vectors, vectors.filter(F.col("vec_id") % every == 0))

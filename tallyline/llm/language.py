@@ -49,8 +49,9 @@ FIT_DOCS_PER_LANGUAGE = 300
 FIT_SPREADS = 2
 LEAST_MARGIN = 0.5
 
-# Unknown words whose scores a worker keeps at a time.
-KEPT_WORDS = 300_000
+# Words whose scores a worker keeps at a time, and scores in all.
+KEPT_WORDS = 150_000
+KEPT_SCORES = 4_000_000
 
 PREDICTION = T.StructType(
     [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("fit", T.DoubleType())]
@@ -72,30 +73,37 @@ def grams_of(word: str, n: int) -> list[str]:
 
 
 class LanguageModel:
-    """Log frequencies of words and n-grams in each of ``languages``."""
+    """Log frequencies of words and n-grams in each of ``languages``.
+
+    Most entries occur in few of the languages.  Only those are stored, as what
+    the entry's log frequency there has above that of an unseen one.
+    """
 
     def __init__(self, languages: list[str], rows: list[tuple[str, str, int, int]], totals: dict[tuple[str, int], int]):
         """``rows`` are (language, entry, size, count) with size 0 for words; ``totals`` counts by language and size."""
         self.languages = languages
         place = {language: i for i, language in enumerate(languages)}
-        counts: dict[tuple[int, str], np.ndarray] = defaultdict(lambda: np.zeros(len(languages), dtype=np.float32))
-        for language, entry, size, n in rows:
-            counts[size, entry][place[language]] = n
-        self.tables: list[dict[str, np.ndarray]] = [{} for _ in range(LONGEST_GRAM + 1)]
-        for (size, entry), n in counts.items():
-            total = np.array([totals.get((language, size), 0) + 1 for language in languages])
-            self.tables[size][entry] = np.log((n + 0.5) / total).astype(np.float32)
-        self.unseen = np.log([0.5 / (totals.get((language, FIT_GRAM), 0) + 1) for language in languages]).astype(np.float32)
-
-    def word_scores(self, word: str) -> np.ndarray:
-        known = self.tables[0].get(word)
-        if known is not None:
-            return known
-        for n in range(LONGEST_GRAM, 0, -1):
-            found = [s for g in grams_of(word, n) if (s := self.tables[n].get(g)) is not None]
-            if found:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.languages), dtype=np.float32)
+        sizes = range(LONGEST_GRAM + 1)
+        self.unseen = np.log([[0.5 / (totals.get((language, size), 0) + 1) for language in languages] for size in sizes]).astype(np.float32)
+        self.entries: list[dict[str, int]] = [{} for _ in sizes]
+        rows = sorted(rows, key=lambda row: (row[2], row[1]))
+        starts: list[int] = []
+        for at, (_, entry, size, _) in enumerate(rows):
+            if entry not in self.entries[size]:
+                self.entries[size][entry] = len(starts)
+                starts.append(at)
+        self._starts = np.array([*starts, len(rows)])
+        self._place = np.fromiter((place[row[0]] for row in rows), dtype=np.int32, count=len(rows))
+        self._above = np.log1p(2 * np.fromiter((row[3] for row in rows), dtype=np.float64, count=len(rows))).astype(np.float32)
+
+    def above_unseen(self, groups: list[list[int]]) -> np.ndarray:
+        """For each group of entries, what their log frequencies add up to above those of unseen ones, by language."""
+        sizes = np.fromiter(map(len, groups), dtype=np.int64, count=len(groups))
+        entries = np.fromiter(chain.from_iterable(groups), dtype=np.int64, count=sizes.sum())
+        first, stored = self._starts[entries], self._starts[entries + 1] - self._starts[entries]
+        at = np.arange(stored.sum()) + np.repeat(first - stored.cumsum() + stored, stored)
+        cell = np.repeat(np.repeat(np.arange(len(groups)), sizes), stored) * len(self.languages) + self._place[at]
+        return np.bincount(cell, self._above[at], len(groups) * len(self.languages)).reshape(len(groups), -1)
 
 
 class Scorer:
@@ -104,29 +112,39 @@ class Scorer:
     def __init__(self, model: LanguageModel):
         self._model = model
         self._number: dict[str, int] = {}
+        self._kept = min(KEPT_WORDS, KEPT_SCORES // max(1, len(model.languages)))
         self._scores = np.zeros((1024, len(model.languages)), dtype=np.float32)
         self._fits = np.zeros_like(self._scores)
-        grams = model.tables[FIT_GRAM]
-        self._gram_row = {gram: i for i, gram in enumerate(grams, 1)}
-        self._gram_scores = np.array([model.unseen, *grams.values()])
+
+    def _known_parts(self, word: str) -> tuple[int, list[int]]:
+        """The word's own entry, or those of its longest known n-grams, with their size."""
+        known = self._model.entries[0].get(word)
+        if known is not None:
+            return 0, [known]
+        for size in range(LONGEST_GRAM, 0, -1):
+            entry = self._model.entries[size].get
+            found = [i for gram in grams_of(word, size) if (i := entry(gram)) is not None]
+            if found:
+                return size, found
+        return 0, []
 
     def _learn(self, words: set[str]) -> None:
-        if len(self._number) + len(words) > KEPT_WORDS:
+        if len(self._number) + len(words) > self._kept:
             self._number.clear()
         new = [word for word in words if word not in self._number]
         if not new:
             return
-        for word in new:
-            at = self._number[word] = len(self._number)
-            if at == len(self._scores):
-                self._scores = np.concatenate([self._scores, np.zeros_like(self._scores)])
-                self._fits = np.concatenate([self._fits, np.zeros_like(self._fits)])
-            self._scores[at] = self._model.word_scores(word)
-        row = self._gram_row.get
-        grams = [[row(gram, 0) for gram in grams_of(word, FIT_GRAM)] for word in new]
-        sizes = np.fromiter(map(len, grams), dtype=np.int64, count=len(new))
-        sums = np.add.reduceat(self._gram_scores[np.fromiter(chain.from_iterable(grams), dtype=np.int64)], np.cumsum(sizes) - sizes)
-        self._fits[len(self._number) - len(new) : len(self._number)] = sums / sizes[:, None]
+        first = len(self._number)
+        self._number.update(zip(new, range(first, first + len(new))))
+        while len(self._number) > len(self._scores):
+            self._scores, self._fits = (np.concatenate([x, np.zeros_like(x)]) for x in (self._scores, self._fits))
+        model, own = self._model, slice(first, first + len(new))
+        sizes, parts = zip(*map(self._known_parts, new))
+        count = np.fromiter(map(len, parts), dtype=np.int64, count=len(new))[:, None]
+        self._scores[own] = np.where(count, model.above_unseen(parts) / np.maximum(count, 1) + model.unseen[list(sizes)], 0)
+        entry, grams = model.entries[FIT_GRAM].get, [grams_of(word, FIT_GRAM) for word in new]
+        known = [[i for gram in g if (i := entry(gram)) is not None] for g in grams]
+        self._fits[own] = model.above_unseen(known) / np.fromiter(map(len, grams), dtype=np.int64, count=len(new))[:, None] + model.unseen[FIT_GRAM]
 
     def predict(self, text: str | None) -> tuple[str, float, float | None]:
         words = words_of(text)

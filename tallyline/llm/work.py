@@ -10,7 +10,7 @@ from tallyline.sources.tables import read_table
 
 # Bytes of one Arrow batch sent to a Python worker.  Texts differ in length by
 # four orders of magnitude, so a limit on rows alone does not bound memory.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Bytes up to which a saved side table is broadcast.

@@ -18,7 +18,7 @@ def brute_force(rows: list[tuple], scale: int, every: int) -> set[tuple]:
         if vector is None or label is None or any(x is None or not np.isfinite(x) for x in vector):
             continue
         whole = [int(np.floor(float(np.float32(x)) * scale)) for x in vector] + [0] * 6
-        valid[vec_id] = ((label + 1) % 10 if vec_id % 7 == 0 else label, whole[:6])
+        valid[vec_id] = (label, whole[:6])
     found = set()
     for anchor, (label, x) in valid.items():
         if anchor % every:
@@ -45,7 +45,7 @@ def random_rows(seed: int, n: int, labels: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize("labels, limit", [(3, None), (10, None), (1, None), (3, 2000)])
-def test_hard_negatives_equal_brute_force(spark, tmp_path, monkeypatch, labels, limit):
+def test_hard_negatives_equal_brute_force(spark, monkeypatch, labels, limit):
     """With a low limit for broadcasts, several groups of anchors meet the candidates in a shuffle join."""
     monkeypatch.setattr(hn, "BLOCK_ROWS", 40)
     monkeypatch.setattr(hn, "ANCHOR_BLOCK_ROWS", 7)
@@ -53,15 +53,14 @@ def test_hard_negatives_equal_brute_force(spark, tmp_path, monkeypatch, labels,
         monkeypatch.setattr(hn, "BROADCAST_BYTES", limit)
         monkeypatch.setattr(hn, "BLOCKS_PER_CELL", 2)
     rows = random_rows(labels, 400, labels)
-    spark.createDataFrame(rows + rows[20:40], SCHEMA).repartition(3).write.parquet(str(tmp_path / "embeddings.parquet"))
-    got = [tuple(r) for r in hn.embedding_hard_negatives(spark, str(tmp_path), every=10).collect()]
+    embeddings = spark.createDataFrame(rows + rows[20:40], SCHEMA).repartition(3)
+    got = [tuple(r) for r in hn.embedding_hard_negatives(embeddings, every=10).collect()]
     assert len(got) == len(set(got))
     assert set(got) == brute_force(rows, 256, 10)
 
 
-def test_no_vectors_have_no_negatives(spark, tmp_path):
-    spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "embeddings.parquet"))
-    assert hn.embedding_hard_negatives(spark, str(tmp_path)).count() == 0
+def test_no_vectors_have_no_negatives(spark):
+    assert hn.embedding_hard_negatives(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
 @pytest.mark.parametrize("most", [0, 1, 100, 10**6, 10**9])
