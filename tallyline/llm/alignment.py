@@ -17,7 +17,7 @@ pairs, whatever the corpus.  That bounds the table of counts, which is sent to
 all tasks.
 
 A text has no tokens here if it is null or empty, or if the tokens of either
-side do not spell it out, as where a tokenizer replaces characters.  Its arrays
+side do not spell it out, as where a tokenizer replaces characters.  Its lists
 are then empty.  Rows are independent, and repeated rows give equal results.
 Columns other than ``doc_id`` and ``text`` are ignored.
 """
@@ -40,7 +40,8 @@ PIECE_MODEL = "piece_bpe_32k.model"
 # Characters of text whose tokens are handed on together.
 SLICE_CHARACTERS = 1 << 20
 
-GROUPS_SCHEMA = "doc_id long, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
+# Lists of numbers are stored as bytes: little-endian 32-bit integers, which pass through Spark much faster than arrays.
+GROUPS_SCHEMA = "doc_id long, a_ids binary, b_ids binary, a_sizes binary, b_sizes binary"
 MEASURES_SCHEMA = (
     "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 )
@@ -114,24 +115,22 @@ def align_documents(docs: DataFrame, first: Callable[[], Encoding], second: Call
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sides = [(encode, raw, _token_lengths(raw)) for encode, raw in (first(), second())]
 
-        def groups(text: str | None) -> list[np.ndarray]:
+        def groups(text: str | None) -> list[bytes]:
             ids, ends = [], []
             whole = b" " + text.encode() if text else b""
             for encode, raw, lengths in sides if text else ():
                 found = encode(text)
                 if b"".join(map(raw.__getitem__, found)) != whole:
                     break
-                ids.append(np.array(found, dtype=np.int32))
+                ids.append(np.array(found, dtype="<i4"))
                 ends.append(lengths[ids[-1]].cumsum().tolist())
             if len(ends) < 2:
-                return [np.zeros(0, dtype=np.int32)] * 4
-            return ids + [np.diff(np.array(last, dtype=np.int32), prepend=np.int32(-1)) for last in common_ends(*ends)]
-
-        def rows(names: list[int], found: list[list[np.ndarray]]) -> pa.RecordBatch:
-            columns = [pa.array(names, pa.int64())]
-            for arrays in zip(*found):
-                starts = np.concatenate([[0], np.cumsum([*map(len, arrays)])]).astype(np.int32)
-                columns.append(pa.ListArray.from_arrays(pa.array(starts), pa.array(np.concatenate(arrays))))
+                return [b""] * 4
+            sizes = [np.diff(np.array(last, dtype="<i4"), prepend=np.int32(-1)) for last in common_ends(*ends)]
+            return [x.tobytes() for x in ids + sizes]
+
+        def rows(names: list[int], found: list[list[bytes]]) -> pa.RecordBatch:
+            columns = [pa.array(names, pa.int64()), *(pa.array(lists, pa.binary()) for lists in zip(*found))]
             return pa.RecordBatch.from_arrays(columns, names=["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
 
         for batch in batches:
@@ -152,8 +151,11 @@ def align_documents(docs: DataFrame, first: Callable[[], Encoding], second: Call
 
 def _lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Where each row's list starts (and the last one ends), and all values."""
-    starts = column.offsets.to_numpy().astype(np.int64)
-    return starts - starts[0], column.flatten().to_numpy()
+    _, offsets, data = column.buffers()
+    starts = np.frombuffer(offsets, dtype=np.int32)[column.offset : column.offset + len(column) + 1].astype(np.int64)
+    if data is None or not len(column):
+        return np.zeros(len(column) + 1, dtype=np.int64), np.zeros(0, dtype="<i4")
+    return (starts - starts[0]) // 4, np.frombuffer(data, dtype="<i4", offset=starts[0], count=(starts[-1] - starts[0]) // 4)
 
 
 def _links(batch: pa.RecordBatch) -> np.ndarray:
