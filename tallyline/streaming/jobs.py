@@ -16,7 +16,7 @@ from tallyline.operators.lookup import drop_prepared, prepared_blocklist
 from tallyline.sinks.tables import read_output
 from tallyline.sources.kafka import record_files_stream
 from tallyline.sources.landed import landed_lines_stream
-from tallyline.streaming import batches, records, totals, windows
+from tallyline.streaming import batches, records, seen, totals, windows
 from tallyline.streaming.runner import run_to_end
 
 COUNTS = "batch_id BIGINT, word STRING, count BIGINT"
@@ -121,14 +121,14 @@ def watermarked_window_counts(
     return batches.read_batches(spark, f"{work}/windows", ["batch_id", "window_start", "ts", "word", "count"], WINDOWS)
 
 
-def land_records(spark: SparkSession, record_dir: str, work: str) -> DataFrame:
+def land_records(spark: SparkSession, record_dir: str, work: str, state_partitions: int | None = None) -> DataFrame:
     """The landed table ``(topic, partition, offset, key, text, valid, ts)`` after all input.
 
     Also writes the quarantine table ``{work}/quarantine`` of null or ill-formed payloads.
     """
     stream = records.landing_stream(record_files_stream(spark, record_dir))
     handler = records.land_batches(f"{work}/landed", f"{work}/quarantine")
-    run_to_end(stream, handler, _checkpoint(work))
+    run_to_end(stream, handler, _checkpoint(work), state_partitions=state_partitions)
     return read_output(spark, f"{work}/landed", records.LANDED_SCHEMA).select(*records.landed_table_columns())
 
 
@@ -157,7 +157,7 @@ def managed_offset_counts(spark: SparkSession, records_stream: DataFrame, work:
     with ``startingOffsets`` from a previous ledger and a per-trigger cap) or
     exported record files.  Returns ``(counts, ledger)`` read back.
     """
-    stream = records.distinct_record_stream(records_stream) if deduplicate else records_stream
+    stream = seen.unseen_records(records_stream) if deduplicate else records_stream
     handler = records.counts_then_ledger(f"{work}/counts", f"{work}/ledger")
     run_to_end(stream, handler, _checkpoint(work), state_partitions=state_partitions)
     counts = batches.read_batches(spark, f"{work}/counts", ["batch_id", "word", "count"], COUNTS)

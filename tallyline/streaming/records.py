@@ -1,13 +1,10 @@
 """Streaming jobs over message records (a Kafka subscription or exported record files).
 
 Records count once by ``(topic, partition, offset)``, however often an
-at-least-once export delivers them.  Landing compares each batch with what has
-landed already and keeps no state.  The counting jobs deduplicate in the state
-store, which keeps one key per record seen; that state grows with the stream
-(RocksDB holds it on disk), and there is no safe watermark for it because
-late records must not be dropped.  A live Kafka subscription never yields
-the same offset twice within one checkpointed query, so jobs reading Kafka
-directly pass ``deduplicate=False`` and keep no such state.
+at-least-once export delivers them.  :mod:`tallyline.streaming.seen` remembers
+them as runs of offsets.  A live Kafka subscription never yields the same offset
+twice within one checkpointed query, so jobs reading Kafka directly pass
+``deduplicate=False`` and keep no such state.
 """
 
 from __future__ import annotations
@@ -16,10 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.time import utc_date
+from tallyline.functions.tokens import payload_text
 from tallyline.operators.records import RECORD_KEY, landed_records, record_lines
 from tallyline.operators.tokenize import explode_tokens
-from tallyline.sinks.tables import read_output, replace_batch_folder, replace_partitions
+from tallyline.sinks.tables import replace_batch_folder, replace_partitions
 from tallyline.streaming.runner import BatchHandler
+from tallyline.streaming.seen import unseen_records
 
 LANDED_COLUMNS = ["topic", "partition", "offset", "key", "text", "valid", "ts"]
 # Offsets of one partition that share a file.
@@ -29,26 +28,10 @@ LANDED_SCHEMA = (
 )
 
 
-def distinct_record_stream(records: DataFrame) -> DataFrame:
-    """Each record once, across batches and restarts."""
-    return records.dropDuplicates(list(RECORD_KEY))
-
-
-def landing_stream(records: DataFrame) -> DataFrame:
+def landing_stream(records: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Records in their landing form, with the UTC ``date`` they are filed under and the raw payload."""
-    return landed_records(records, keep=("value",)).withColumn("date", utc_date("ts"))
-
-
-def not_landed_before(batch: DataFrame, out: str, batch_id: int) -> DataFrame:
-    """One row per record of ``batch`` that no earlier batch has landed at ``out``.
-
-    Copies of a record share its time, so only the landed dates that the batch
-    touches are read (a list of days, not of records).
-    """
-    dates = [row.date for row in batch.select("date").distinct().collect()]
-    landed = read_output(batch.sparkSession, out, LANDED_SCHEMA + ", date DATE, batch_id BIGINT")
-    earlier = landed.where(F.col("date").isin(dates) & (F.col("batch_id") < F.lit(batch_id))).select(*RECORD_KEY)
-    return batch.dropDuplicates(list(RECORD_KEY)).join(earlier, list(RECORD_KEY), "left_anti")
+    once = unseen_records(records) if deduplicate else records
+    return landed_records(once, keep=("value",)).withColumn("date", utc_date("ts"))
 
 
 def land_batches(out: str, quarantine: str) -> BatchHandler:
@@ -60,11 +43,10 @@ def land_batches(out: str, quarantine: str) -> BatchHandler:
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = not_landed_before(batch, out, batch_id)
-        stamped = new.withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
+        stamped = batch.withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
         try:
-            # One file per folder and block of offsets, however many tasks read the batch.
-            filed = stamped.drop("value").repartition("topic", "date", F.floor(F.col("offset") / FILE_OFFSETS))
+            # One file per folder, partition and block of offsets, however many tasks read the batch.
+            filed = stamped.drop("value").repartition("topic", "partition", "date", F.floor(F.col("offset") / FILE_OFFSETS))
             replace_partitions(filed, out, ["topic", "date", "batch_id"])
             replace_batch_folder(stamped.where(~F.col("valid")).drop("batch_id"), quarantine, batch_id)
         finally:
@@ -102,7 +84,8 @@ def counts_then_ledger(counts_out: str, ledger_out: str) -> BatchHandler:
 
 def payload_totals_stream(records: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Streaming ``(word, count)`` totals over the payload tokens of distinct records."""
-    lines = record_lines(distinct_record_stream(records) if deduplicate else records)
+    payloads = records.select(*RECORD_KEY, "value")
+    lines = (unseen_records(payloads) if deduplicate else payloads).select(payload_text("value").alias("line"))
     return explode_tokens(lines, "line").groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
