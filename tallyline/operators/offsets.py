@@ -8,7 +8,7 @@ so one very large partition is still spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.time import day_end_ms, epoch_micros
@@ -23,6 +23,8 @@ PARTITION_KEY = ("topic", "partition")
 RECORDS_PER_PARTITION_PER_BATCH = 25
 # Offsets per block in which records meet the ranges that hold them.
 RANGE_BLOCK_SIZE = 256
+# Most offsets that one recovered range covers.
+RUN_BLOCK_SIZE = 1_000_000
 LATE_AFTER_MICROS = 10 * 60 * 1_000_000
 
 
@@ -176,6 +178,25 @@ def lost_records(
     return found.groupBy(*RECORD_KEY).agg(F.first("value").alias("value"), F.min("batch_id").alias("batch_id"))
 
 
+def unbroken_ranges(records: DataFrame, block_size: int = RUN_BLOCK_SIZE) -> DataFrame:
+    """``(batch_id, topic, partition, from_offset, until_offset, records)``: one row per run of consecutive offsets.
+
+    ``records`` holds each offset once.  Runs end where an offset is missing or
+    belongs to another batch, so no range covers a record that is not in it.
+    They also end at blocks of offsets, which spreads a large partition over many tasks.
+    """
+    block = F.floor(F.col("offset") / block_size)
+    rows = records.select("batch_id", *PARTITION_KEY, "offset", block.alias("__block"))
+    order = Window.partitionBy("batch_id", *PARTITION_KEY, "__block").orderBy("offset")
+    # Within a run, offset and row number grow alike.
+    runs = rows.withColumn("__run", F.col("offset") - F.row_number().over(order))
+    return runs.groupBy("batch_id", *PARTITION_KEY, "__block", "__run").agg(
+        F.min("offset").alias("from_offset"),
+        (F.max("offset") + F.lit(1)).alias("until_offset"),
+        F.count(F.lit(1)).alias("records"),
+    ).drop("__block", "__run")
+
+
 def starting_offsets(ledger: DataFrame, records: DataFrame) -> DataFrame:
     """One JSON text with a start offset for every partition of ``records``, as a Kafka source takes it.
 

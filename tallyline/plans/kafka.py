@@ -370,12 +370,7 @@ def failed_batch_recovery(spark: SparkSession, root: str, out: str | None = None
     submitted = read_table(spark, root, SUBMITTED_RANGES)
     replace_table(offsets.lost_records(kafka_records(spark, root), submitted, consumer_ledger(spark, root)), f"{out}/records")
     lost = spark.read.parquet(f"{out}/records")
-    ranges = lost.groupBy("batch_id", *offsets.PARTITION_KEY).agg(
-        F.min("offset").alias("from_offset"),
-        (F.max("offset") + F.lit(1)).alias("until_offset"),
-        F.count(F.lit(1)).alias("records"),
-    )
-    return _counts_then_ledger(lost, ranges, out)
+    return _counts_then_ledger(lost, offsets.unbroken_ranges(lost), out)
 
 
 def _counts_then_ledger(assigned: DataFrame, ledger_rows: DataFrame, out: str) -> DataFrame:

@@ -9,15 +9,21 @@ the checkpoint and processes only files that landed since.
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.functions.tokens import payload_text
 from tallyline.operators.lookup import drop_prepared, prepared_blocklist
 from tallyline.sinks.tables import read_output
+from tallyline.sources.capped import CappedReader, capped_stream
 from tallyline.sources.kafka import record_files_stream
 from tallyline.sources.landed import landed_lines_stream
 from tallyline.streaming import batches, records, seen, totals, windows
-from tallyline.streaming.runner import run_to_end
+from tallyline.streaming.progress import ProgressLedger
+from tallyline.streaming.runner import run_to_end, start_batches
 
 COUNTS = "batch_id BIGINT, word STRING, count BIGINT"
 TOTALS = "batch_id BIGINT, word STRING, total BIGINT"
@@ -146,6 +152,7 @@ LEDGER = (
     "batch_id BIGINT, topic STRING, partition INT, from_offset BIGINT, until_offset BIGINT, "
     "records BIGINT, committed_at TIMESTAMP"
 )
+LEDGER_COLUMNS = ["batch_id", "topic", "partition", "from_offset", "until_offset", "records", "committed_at"]
 
 
 def managed_offset_counts(spark: SparkSession, records_stream: DataFrame, work: str,
@@ -161,8 +168,37 @@ def managed_offset_counts(spark: SparkSession, records_stream: DataFrame, work:
     handler = records.counts_then_ledger(f"{work}/counts", f"{work}/ledger")
     run_to_end(stream, handler, _checkpoint(work), state_partitions=state_partitions)
     counts = batches.read_batches(spark, f"{work}/counts", ["batch_id", "word", "count"], COUNTS)
-    ledger = batches.read_batches(
-        spark, f"{work}/ledger",
-        ["batch_id", "topic", "partition", "from_offset", "until_offset", "records", "committed_at"], LEDGER,
-    )
-    return counts, ledger
+    return counts, batches.read_batches(spark, f"{work}/ledger", LEDGER_COLUMNS, LEDGER)
+
+
+def capped_record_counts(spark: SparkSession, export: str, work: str, first_batch_ms: int, interval_ms: int = 5000,
+                         ) -> tuple[DataFrame, DataFrame]:
+    """Payload token counts per batch of an arranged export, and the ledger of the offsets each batch read.
+
+    ``export`` is a folder made by ``sources.capped.arrange_export``, which also
+    sets the cap per partition.  A batch's time follows from its number, so a
+    replayed batch keeps it.  Returns ``(batch_id, ts, word, count)`` and the
+    ledger.  Batches run one after another until nothing is left.
+    """
+    stream = capped_stream(spark, export, _checkpoint(work)).select(payload_text("value").alias("line"))
+    first = json.dumps(CappedReader(export, None).initialOffset())
+    ledger = ProgressLedger(spark, f"capped-{uuid.uuid4().hex}", f"{work}/ledger", first)
+    spark.streams.addListener(ledger)
+    try:
+        query = start_batches(
+            stream, batches.batch_counts(f"{work}/counts"), _checkpoint(work), processing_time="0 seconds", name=ledger.name
+        )
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+            # Batches that finished before a failure belong in the ledger, too.
+            finished = [p.batchId for p in query.recentProgress if p.numInputRows]
+            if finished:
+                ledger.wait_for(finished[-1])
+    finally:
+        spark.streams.removeListener(ledger)
+    counts = batches.read_batches(spark, f"{work}/counts", ["batch_id", "word", "count"], COUNTS)
+    ts = (F.lit(first_batch_ms) + F.col("batch_id") * F.lit(interval_ms)).cast("long")
+    rows = batches.read_batches(spark, f"{work}/ledger", LEDGER_COLUMNS, LEDGER)
+    return counts.select("batch_id", ts.alias("ts"), "word", "count"), rows

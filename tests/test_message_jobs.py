@@ -167,3 +167,26 @@ def test_lost_records_are_counted_once_in_their_lowest_failed_batch(spark, folde
     got = spark_rows(jobs.failed_batch_recovery(spark, root))
     assert_same_rows(got, [(b, w, n) for (b, w), n in expected.items()])
     assert folder == "odd" or got
+
+
+def test_recovered_ranges_leave_out_what_finished_batches_covered(spark, tmp_path):
+    """Made-up ranges: batch 1 failed on offsets 0 to 9, of which batch 2 finished 4 and 5."""
+    import datetime as dt
+
+    from tallyline.operators.records import RECORD_SCHEMA
+
+    now = dt.datetime(2026, 3, 2)
+    ranges = "batch_id long, topic string, partition int, from_offset long, until_offset long, records long, "
+    tables = {
+        "kafka_records": spark.createDataFrame([(None, b"a", "t", 0, o, now, 0) for o in range(12)], RECORD_SCHEMA),
+        "submitted_ranges": spark.createDataFrame(
+            [(1, "t", 0, 0, 10, 10, now, None), (2, "t", 0, 4, 6, 2, now, now)], ranges + "submitted_at timestamp, completed_at timestamp"
+        ),
+        "consumer_ledger": spark.createDataFrame([], ranges + "committed_at timestamp"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    counts = jobs.failed_batch_recovery(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    assert [tuple(r) for r in counts] == [(1, "a", 8)]
+    ledger = spark.read.parquet(f"{tmp_path}/out/ledger").orderBy("from_offset").collect()
+    assert [(r.batch_id, r.from_offset, r.until_offset, r.records) for r in ledger] == [(1, 0, 4, 4), (1, 6, 10, 4)]
