@@ -77,6 +77,30 @@ def sliding_counts(
     return counted.select(F.unix_millis(F.col("window.end")).alias(out_ts), "word", "count")
 
 
+def pane_window_counts(
+    tokens: DataFrame, ts: str, length_seconds: int, slide_seconds: int, out_ts: str = "ts"
+) -> DataFrame:
+    """The rows of :func:`sliding_counts` for windows that are many slides long; ``length`` must be a multiple of the slide.
+
+    Tokens are counted once per slide.  A count enters the windows at its own
+    slide and leaves them one length later, so each word's window count is a
+    running sum over these changes and holds until the next one.  The work
+    grows with the slides in which a word occurs, not with the window's length.
+    """
+    if length_seconds % slide_seconds:
+        raise ValueError("a window must hold whole slides")
+    length, slide = F.lit(1000 * length_seconds), F.lit(1000 * slide_seconds)
+    panes = tumbling_counts(tokens, ts, slide_seconds, "__at")
+    leaving = panes.select((F.col("__at") + length).alias("__at"), "word", (-F.col("count")).alias("count"))
+    changes = sum_by(panes.union(leaving), ["word", "__at"])
+    order = Window.partitionBy("word").orderBy("__at")
+    held = changes.select(
+        "word", "__at", F.lead("__at").over(order).alias("__next"), F.sum("count").over(order).alias("count")
+    ).where("count > 0")
+    ends = F.explode(F.sequence("__at", F.col("__next") - slide, slide))
+    return held.select(ends.alias(out_ts), "word", "count")
+
+
 def running_totals(
     bucket_counts: DataFrame,
     last_ts: Column,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.time import day_end_ms, epoch_micros
 from tallyline.operators.joins import join_small
 from tallyline.session import fresh_dir
-from tallyline.sinks.tables import write_new_table
+from tallyline.sinks.tables import write_new_table, written
 from tallyline.operators.ordered import DEFAULT_BLOCK_SIZE, by_block, exclusive_running, with_previous, with_rank
 from tallyline.operators.records import RECORD_KEY, distinct_records
 
@@ -197,6 +197,42 @@ def unbroken_ranges(records: DataFrame, block_size: int = RUN_BLOCK_SIZE) -> Dat
     ).drop("__block", "__run")
 
 
+def partition_commits(records: DataFrame, ledger: DataFrame, tokens_of) -> DataFrame:
+    """What a capped run saves: one row per batch and partition, with its offset range and its token counts.
+
+    Batches continue the ledger's numbers and take each partition's next
+    records from where the ledger ends.  ``tokens_of`` turns the rows into
+    ``(batch_id, topic, partition, word)``.  A row holds the tokens of one
+    partition's share of a batch, so range and counts are saved together or not at
+    all.  Partitions with nothing left have an empty range until the last batch.
+    """
+    key = ["batch_id", *PARTITION_KEY]
+    assigned = written(
+        assign_backlog_batches(remaining_rows(records, ledger).select(*RECORD_KEY, "value"), next_batch_id(ledger)),
+        fresh_dir(records.sparkSession, "assigned"),
+    )
+    words = tokens_of(assigned).groupBy(*key, "word").agg(F.count(F.lit(1)).alias("count"))
+    counts = words.groupBy(*key).agg(F.sum("count").alias("tokens"), F.collect_list(F.struct("word", "count")).alias("counts"))
+    taken = assigned.groupBy(*key).agg((F.max("offset") + F.lit(1)).alias("until_offset"), F.count(F.lit(1)).alias("records"))
+    taken = written(taken, fresh_dir(records.sparkSession, "taken"))
+
+    # A partition's batches follow each other without a gap, so each begins where the one before it ended.
+    previous = taken.select((F.col("batch_id") + 1).alias("batch_id"), *PARTITION_KEY, F.col("until_offset").alias("__before"))
+    starts = start_positions(ledger, records)
+    busy = join_small(taken.join(previous, key, "left"), starts, list(PARTITION_KEY)).select(
+        *key, F.coalesce("__before", "start_offset").alias("from_offset"), "until_offset", "records"
+    )
+    ends = taken.groupBy(*PARTITION_KEY).agg(F.max("batch_id").alias("__last"), F.max("until_offset").alias("__end"))
+    spans = taken.agg(F.min("batch_id").alias("__first"), F.max("batch_id").alias("__final"))
+    idle = starts.join(ends, list(PARTITION_KEY), "left").join(F.broadcast(spans), F.lit(True)).where("coalesce(__last + 1, __first) <= __final")
+    end = F.coalesce("__end", "start_offset")
+    idle = idle.select(
+        F.explode(F.sequence(F.coalesce(F.col("__last") + 1, "__first"), F.col("__final"))).alias("batch_id"),
+        *PARTITION_KEY, end.alias("from_offset"), end.alias("until_offset"), F.lit(0).cast("long").alias("records"),
+    )
+    return busy.unionByName(idle).join(counts, key, "left").withColumn("tokens", F.coalesce("tokens", F.lit(0).cast("long")))
+
+
 def starting_offsets(ledger: DataFrame, records: DataFrame) -> DataFrame:
     """One JSON text with a start offset for every partition of ``records``, as a Kafka source takes it.
 

@@ -18,7 +18,7 @@ from tallyline.functions.tokens import payload_text
 from tallyline.operators import counts, lookup, offsets, records
 from tallyline.operators.tokenize import explode_tokens
 from tallyline.session import fresh_dir
-from tallyline.sinks.tables import replace_table, write_new_table
+from tallyline.sinks.tables import read_output, replace_table, write_new_table
 from tallyline.sources.tables import BLOCKLIST, CONSUMER_LEDGER, KAFKA_RECORDS, SUBMITTED_RANGES, read_table, table_path
 
 # Batch interval of the message jobs, in seconds.
@@ -397,3 +397,31 @@ def kafka_ledger_resumed_batch_counts(spark: SparkSession, root: str, out: str |
     assigned = spark.read.parquet(f"{out}/assigned")
     ledger_rows = offsets.joined_to_resume_points(offsets.backlog_plan(assigned), consumer_ledger(spark, root))
     return _counts_then_ledger(assigned, ledger_rows, out)
+
+
+COMMITS = (
+    "run BIGINT, batch_id BIGINT, topic STRING, partition INT, from_offset BIGINT, until_offset BIGINT, records BIGINT, "
+    "tokens BIGINT, counts ARRAY<STRUCT<word: STRING, count: BIGINT>>"
+)
+
+
+def kafka_partition_commits(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Count message tokens exactly once, with counts and offset range of a partition's batch in one row.
+
+    The rows at ``out`` (a new work folder unless given) are results and ledger
+    in one.  A later run with the same ``out`` continues from the saved ranges
+    and adds its own folder; a run that failed leaves nothing, and
+    its repetition writes the same rows.
+    """
+    out = out or fresh_dir(spark, "partition-commits")
+    saved = read_output(spark, out, COMMITS)
+    first = saved.select(offsets.next_batch_id(saved).alias("first")).first()
+
+    def tokens_of(rows: DataFrame) -> DataFrame:
+        keep = ("batch_id", *offsets.PARTITION_KEY)
+        return explode_tokens(rows.select(*keep, payload_text("value").alias("line")), "line", keep=keep)
+
+    commits = offsets.partition_commits(kafka_records(spark, root), saved, tokens_of)
+    replace_table(commits, f"{out}/run={first['first'] if first else 0}")
+    columns = ["batch_id", *offsets.PARTITION_KEY, "from_offset", "until_offset", "records", "tokens"]
+    return read_output(spark, out, COMMITS).select(*columns)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.tokens import payload_text
 from tallyline.operators.lookup import drop_prepared, prepared_blocklist
-from tallyline.sinks.tables import read_output
+from tallyline.sinks.tables import read_output, written
 from tallyline.sources.capped import CappedReader, capped_stream
 from tallyline.sources.kafka import record_files_stream
 from tallyline.sources.landed import landed_lines_stream
@@ -84,6 +84,13 @@ def arrival_result_rows(spark: SparkSession, landing: str, work: str) -> DataFra
     return batches.read_batches(spark, f"{work}/rows", ["ts", "word", "count"], RESULT_ROWS)
 
 
+def arrival_window_word_counts(spark: SparkSession, landing: str, work: str, length: int = 2) -> DataFrame:
+    """``(batch_id, word, count)``: at every landed file, the token counts of the last ``length`` files."""
+    handler = windows.arrival_windows(f"{work}/panes", f"{work}/windows", length)
+    run_to_end(landed_lines_stream(spark, landing), handler, _checkpoint(work))
+    return batches.read_batches(spark, f"{work}/windows", ["batch_id", "word", "count"], COUNTS)
+
+
 def streaming_word_totals(spark: SparkSession, landing: str, work: str, state_partitions: int | None = None) -> DataFrame:
     """``(word, count)`` after the last batch; every batch emits all totals (complete mode)."""
     stream = totals.word_totals_stream(landed_lines_stream(spark, landing))
@@ -116,6 +123,21 @@ def seeded_word_totals(
     return merged.select("word", F.coalesce("now", "before").alias("count"))
 
 
+def rescaled_word_totals(spark: SparkSession, earlier: str, later: str, work: str, before: int, after: int) -> DataFrame:
+    """``(word, moved_count, count)``: totals whose state moves from ``before`` to ``after`` partitions.
+
+    A checkpoint fixes the number of its state partitions.  The first query
+    stops after the files in ``earlier``.  Its saved totals are read back and
+    become the initial state of a second query, which has a checkpoint of its own
+    and reads only ``later``.  ``moved_count`` is what a word's state held when it moved.
+    """
+    streaming_word_totals(spark, earlier, f"{work}/first", before)
+    moved = written(totals.read_saved_totals(spark, _checkpoint(f"{work}/first")), f"{work}/moved-{uuid.uuid4().hex[:12]}")
+    final = seeded_word_totals(spark, later, f"{work}/second", moved, after)
+    joined = final.join(moved.select("word", F.col("count").alias("moved_count")), "word", "left")
+    return joined.select("word", F.coalesce("moved_count", F.lit(0)).cast("long").alias("moved_count"), "count")
+
+
 def watermarked_window_counts(
     spark: SparkSession, landing: str, work: str, delay: str = windows.DEFAULT_DELAY,
     state_partitions: int | None = None,
