@@ -30,6 +30,7 @@ TOTALS = "batch_id BIGINT, word STRING, total BIGINT"
 PREVIEWS = "batch_id BIGINT, rank INT, word STRING, count BIGINT"
 RESULT_ROWS = "batch_id BIGINT, ts BIGINT, word STRING, count BIGINT"
 ARRIVALS = "batch_id BIGINT, ts BIGINT, word STRING, count BIGINT"
+EXPIRED = "batch_id BIGINT, word STRING, first_ts TIMESTAMP, last_ts TIMESTAMP, count BIGINT"
 WINDOWS = "batch_id BIGINT, window_start BIGINT, ts BIGINT, word STRING, count BIGINT"
 
 
@@ -149,6 +150,16 @@ def watermarked_window_counts(
     return batches.read_batches(spark, f"{work}/windows", ["batch_id", "window_start", "ts", "word", "count"], WINDOWS)
 
 
+def expired_word_totals(
+    spark: SparkSession, landing: str, work: str, max_idle_seconds: int = 3600, delay: str = windows.DEFAULT_DELAY,
+    state_partitions: int | None = None,
+) -> DataFrame:
+    """``(word, first_ts, last_ts, count)`` of the totals that words have lost by being idle; the others are still in the state."""
+    stream = windows.expiring_totals_stream(landed_lines_stream(spark, landing), max_idle_seconds, delay)
+    run_to_end(stream, totals.changed_rows(f"{work}/expired"), _checkpoint(work), "append", state_partitions)
+    return batches.read_batches(spark, f"{work}/expired", ["word", "first_ts", "last_ts", "count"], EXPIRED)
+
+
 def land_records(spark: SparkSession, record_dir: str, work: str, state_partitions: int | None = None) -> DataFrame:
     """The landed table ``(topic, partition, offset, key, text, valid, ts)`` after all input.
 

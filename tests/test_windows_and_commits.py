@@ -8,8 +8,9 @@ from collections import Counter
 
 import pytest
 
-from tallyline.operators.counts import pane_window_counts, sliding_counts
+from tallyline.operators.counts import expiring_totals, pane_window_counts, sliding_counts
 from tallyline.operators.records import RECORD_SCHEMA
+from tallyline.operators.tokenize import explode_tokens
 from tallyline.plans import kafka
 from tallyline.streaming import jobs
 from tests.test_streams import _land
@@ -41,6 +42,19 @@ def test_arrival_windows_hold_the_last_files_across_a_restart(spark, tmp_path, l
     assert got == expected
 
 
+def test_idle_words_lose_their_total_and_leave_the_state(spark, tmp_path):
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "job")
+    files = [[(1, 1, "a,b"), (2, 3, "a")], [(1, 8, "a"), (2, 9, "b")], [(1, 30, "end")]]
+    _land(landing, files)
+    got = jobs.expired_word_totals(spark, landing, work, max_idle_seconds=5, delay="1 second", state_partitions=2)
+    tokens = explode_tokens(spark.read.schema("ts timestamp, line string").json(landing), "line", keep=("ts",))
+    expected = expiring_totals(tokens, "ts", 5_000_000).where("word != 'end'").select(got.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+    assert got.count() == 3  # a's pause of exactly 5 seconds keeps its total
+    left = spark.read.format("statestore").load(f"{work}/checkpoint")
+    assert left.count() == 1
+
+
 def test_totals_continue_after_their_state_moves(spark, tmp_path):
     _land(str(tmp_path / "earlier"), [[(1, 1, "a,b")], [(1, 1, "a")]])
     _land(str(tmp_path / "later"), [[(1, 1, "a,c")]])
