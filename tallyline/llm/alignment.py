@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.llm.tokens import BYTE_BPE_JSON, byte_bpe_encoder, tokenizer_folder
-from tallyline.llm.work import bound_batches, documents, saved
+from tallyline.llm.work import bound_batches, documents, released, saved
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -146,7 +146,7 @@ def align_documents(docs: DataFrame, first: Callable[[], Encoding], second: Call
             if names:
                 yield rows(names, found)
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(align, GROUPS_SCHEMA)
+    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(released(align), GROUPS_SCHEMA)
 
 
 def _lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -242,7 +242,7 @@ def measure_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
                 names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"],
             )
 
-    return aligned.mapInArrow(measure, MEASURES_SCHEMA)
+    return aligned.mapInArrow(released(measure), MEASURES_SCHEMA)
 
 
 def aligned_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:

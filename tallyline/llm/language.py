@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyline.llm.work import bound_batches, documents
+from tallyline.llm.work import bound_batches, documents, released
 
 UNKNOWN = "und"
 
@@ -194,7 +194,7 @@ def train(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> La
                 names=["lang", "entry", "size", "n"],
             )
 
-    entries = taken.select("text", "lang").mapInArrow(count, "lang string, entry string, size int, n long")
+    entries = taken.select("text", "lang").mapInArrow(released(count), "lang string, entry string, size int, n long")
     summed = entries.groupBy("lang", "size", "entry").agg(F.sum("n").alias("n"))
     same = Window.partitionBy("lang", "size")
     most = F.when(F.col("size") == 0, WORDS_PER_LANGUAGE).otherwise(GRAMS_PER_LANGUAGE)
@@ -222,7 +222,7 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", int
             struct = pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=PREDICTION.names)
             yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in keep), struct], names=schema.names)
 
-    return docs.mapInArrow(predict, schema)
+    return docs.mapInArrow(released(predict), schema)
 
 
 def lowest_fits(labelled: DataFrame, model: LanguageModel, docs_per_language: int = FIT_DOCS_PER_LANGUAGE) -> dict[str, float]:

@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyline.llm.tokens import BYTE_BPE_JSON, byte_bpe_encoder, tokenizer_folder
-from tallyline.llm.work import bound_batches, documents, saved
+from tallyline.llm.work import bound_batches, documents, released, saved
 
 SEQUENCE_TOKENS = 1024
 
@@ -230,7 +230,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, length: str = "leng
             )
             seen += np.bincount(lengths, minlength=capacity + 1)
 
-    table = saved(pieces.mapInArrow(count_up, numbered), "packing")
+    table = saved(pieces.mapInArrow(released(count_up), numbered), "packing")
     key = F.col(length).cast("long")
     classes = table.groupBy(part, key.alias("__pack_length")).count()
     counts = np.zeros(capacity + 1, dtype=np.int64)
@@ -253,7 +253,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, length: str = "leng
             found = places.find(lengths, batch.column(batch.num_columns - 1).to_numpy())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *map(pa.array, found)], names=placed.names)
 
-    return ranked.mapInArrow(place, placed)
+    return ranked.mapInArrow(released(place), placed)
 
 
 def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -280,7 +280,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: i
                 [pa.array(c, k) for c, k in zip(columns, kinds)], names=["doc_id", "piece", "start", "length", "ids_crc32"]
             )
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(cut, PIECE_SCHEMA)
+    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(released(cut), PIECE_SCHEMA)
 
 
 def packed_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:

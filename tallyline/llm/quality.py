@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyline.llm.work import bound_batches, documents
+from tallyline.llm.work import bound_batches, documents, released
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -179,7 +179,7 @@ def with_quality(docs: DataFrame, text: str = "text", into: str = "quality", cle
             struct = pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=MEASURES.names)
             yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in keep), struct], names=schema.names)
 
-    return docs.mapInArrow(measure, schema)
+    return docs.mapInArrow(released(measure), schema)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

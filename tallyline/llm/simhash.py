@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyline.llm.components import connected_components
-from tallyline.llm.work import bound_batches, documents, saved
+from tallyline.llm.work import bound_batches, documents, released, saved
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -71,7 +71,7 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], names=["doc_id", "print"])
 
     schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType), T.StructField("print", T.LongType())])
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    return docs.select("doc_id", "text").mapInArrow(released(run), schema)
 
 
 def gray_rank(prints: np.ndarray) -> np.ndarray:

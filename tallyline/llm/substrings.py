@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyline.llm.word_hashes import slices
-from tallyline.llm.work import bound_batches, documents, join_side, saved
+from tallyline.llm.work import bound_batches, documents, join_side, released, saved
 
 WINDOW = 35
 PERIOD = 21
@@ -93,7 +93,7 @@ def _anchors(texts: DataFrame, window: int) -> DataFrame:
                     of = row + words.text[chosen]
                     yield _as_places(words.windows(length, _ANCHOR_SEED)[chosen], ids[of], tags[of], words.at[chosen])
 
-    return texts.select(*_KEY, "__text").mapInArrow(run, _PLACES)
+    return texts.select(*_KEY, "__text").mapInArrow(released(run), _PLACES)
 
 
 def _spread(words, lists: tuple[pa.Array, pa.Array], row: int, before: int) -> np.ndarray:
@@ -122,7 +122,7 @@ def _windows(texts: DataFrame, window: int) -> DataFrame:
                     of = row + words.text[chosen]
                     yield _as_places(words.windows(window, _WINDOW_SEED)[chosen], ids[of], tags[of], words.at[chosen])
 
-    return texts.select(*_KEY, "__text", "__first", "__last").mapInArrow(run, _PLACES)
+    return texts.select(*_KEY, "__text", "__first", "__last").mapInArrow(released(run), _PLACES)
 
 
 def cut(text: str | None, first: list[int] | None, last: list[int] | None, window: int) -> tuple[int, int, list[bytes], str | None]:
@@ -195,7 +195,7 @@ def without_repeats(
             yield pa.RecordBatch.from_arrays([*batch.columns[:-3], struct], names=schema.names)
 
     marked = join_side(keyed.withColumn("__text", body), marks, _KEY, "left", run_bytes)
-    return marked.select(*[f"`{f.name}`" for f in others], "__text", "__first", "__last").mapInArrow(finish, schema)
+    return marked.select(*[f"`{f.name}`" for f in others], "__text", "__first", "__last").mapInArrow(released(finish), schema)
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

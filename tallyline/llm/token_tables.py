@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.llm.tokens import BYTE_BPE_JSON, byte_bpe_encoder, tokenizer_folder
-from tallyline.llm.work import bound_batches, documents
+from tallyline.llm.work import bound_batches, documents, released
 from tallyline.session import fresh_dir
 
 ROW_GROUP_BYTES = 32 << 20
@@ -61,7 +61,7 @@ def write_token_table(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     (
-        ordered.mapInArrow(encode, TABLE_SCHEMA)
+        ordered.mapInArrow(released(encode), TABLE_SCHEMA)
         .write.option("compression", "zstd")
         .option("parquet.enable.dictionary", "true")
         .option("parquet.writer.version", "PARQUET_2_0")
@@ -94,7 +94,7 @@ def document_positions(spark: SparkSession, path: str) -> DataFrame:
                 names=["doc_id", "part", "start_in_part", "n_tokens", "ids_crc32"],
             )
 
-    measured = table.select("doc_id", "part", "start_in_part", "tokens").mapInArrow(measure, RESULT_SCHEMA)
+    measured = table.select("doc_id", "part", "start_in_part", "tokens").mapInArrow(released(measure), RESULT_SCHEMA)
     return measured.join(part_starts(table), "part").select(
         "doc_id", (F.col("part_start") + F.col("start_in_part")).alias("start"), "n_tokens", "ids_crc32"
     )

@@ -136,10 +136,8 @@ class ByteEncoder:
         import tiktoken
         from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._whole = Tokenizer.from_file(path)
-        self._whole.encode_special_tokens = True
-        self.token_bytes = byte_level_entries(self._whole.get_vocab(with_added_tokens=False))
+        self._path = path
+        self.token_bytes = byte_level_entries(Tokenizer.from_file(path).get_vocab(with_added_tokens=False))
         ranks = {raw: i for i, raw in enumerate(self.token_bytes)}
         self._merge = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
@@ -148,9 +146,17 @@ class ByteEncoder:
         if not text:
             return []
         if len(text) >= LONG_SPACE and _LONG_SPACE.search(text):  # too long a run for tiktoken's pattern matcher
-            return self._whole.encode(text, add_special_tokens=False).ids
+            return self._ids_by_library(text)
         return self._merge(text)
 
+    def _ids_by_library(self, text: str) -> list[int]:
+        from tokenizers import Tokenizer
+
+        # Such texts are rare, so the tokenizer is not kept in memory for them.
+        tokenizer = Tokenizer.from_file(self._path)
+        tokenizer.encode_special_tokens = True
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Ids of each text as bytes."""
         return [array("I", self.ids(text)).tobytes() for text in texts]

@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.packing import Places
 from tallyline.llm.tokens import BYTE_BPE_JSON, byte_bpe_encoder, tokenizer_folder
-from tallyline.llm.work import bound_batches, documents, join_side, saved
+from tallyline.llm.work import bound_batches, documents, join_side, released, saved
 
 WINDOW_TOKENS = 2048
 
@@ -195,7 +195,7 @@ def encode_and_number(docs: DataFrame, tokenizer_path: str, end_id: int, window:
             seen += np.bincount(rest, minlength=window)
             full += int(windows.sum())
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(encode, ENCODED_SCHEMA)
+    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(released(encode), ENCODED_SCHEMA)
 
 
 def pack_windows(docs: DataFrame, tokenizer_path: str, end_id: int, window: int = WINDOW_TOKENS) -> DataFrame:
@@ -228,7 +228,7 @@ def pack_windows(docs: DataFrame, tokenizer_path: str, end_id: int, window: int
             names = [part.split()[0] for part in PIECE_SCHEMA.split(", ")]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)] if rows else [pa.array([], pa.int64())] * 7, names=names)
 
-    return numbered.mapInArrow(cut, PIECE_SCHEMA)
+    return numbered.mapInArrow(released(cut), PIECE_SCHEMA)
 
 
 def documents_in_windows(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
