@@ -231,11 +231,9 @@ def measure_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
             at = np.searchsorted(pairs, _links(lists))
             (a, ids_a), (b, ids_b), (group, sizes_a), (_, sizes_b) = map(_lists, lists.columns)
             best_before, count_before = (np.concatenate([[0], x[at].cumsum(dtype=np.int64)])[group] for x in (best, n))
-            digests = []
-            for r in range(batch.num_rows):
-                own = slice(group[r], group[r + 1])
-                tokens = writer.write(ids_a[a[r] : a[r + 1]], ids_b[b[r] : b[r + 1]], sizes_a[own], sizes_b[own])
-                digests.append(hashlib.sha256("".join(tokens)[:-1].encode()).hexdigest() if tokens else "")
+            tokens, ends = writer.write(ids_a, ids_b, sizes_a, sizes_b), (a + b).tolist()
+            written = ("".join(tokens[start:end])[:-1] for start, end in zip(ends, ends[1:]))
+            digests = [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in written]
             values = [np.diff(a), np.diff(b), np.diff(group), np.diff(group), np.diff(best_before), np.diff(count_before)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *map(pa.array, values), pa.array(digests, pa.string())],
