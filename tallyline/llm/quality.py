@@ -44,6 +44,9 @@ SYMBOLS = "#*$%&|<>"
 # Stops of Latin, Greek, Chinese, Indic, Arabic, Armenian, Ethiopic, Burmese, Khmer and Tibetan script, and what may follow them.
 SENTENCE_ENDS = tuple(".!?:;…\u037e。．｡！？：；।॥۔؟؛։።፧፨။។៕།\"'”’»)」』）")
 
+# Thai and Lao letters: their prose has no stops, so any line of it may end a sentence.
+WITHOUT_STOPS = re.compile("[\u0e00-\u0eff]$")
+
 # Words of these characters part the entries of menus and tables.
 SEPARATORS = "|·•»›>/–-"
 
@@ -93,7 +96,8 @@ def line_fails(line: str, n_words: int) -> bool:
 
 
 def ends_sentence(line: str) -> bool:
-    return line.rstrip().endswith(SENTENCE_ENDS)
+    line = line.rstrip()
+    return line.endswith(SENTENCE_ENDS) or bool(WITHOUT_STOPS.match(line[-1:]))
 
 
 def goes_on(line: str, n_words: int, following: str) -> bool:

@@ -5,7 +5,8 @@ where a document stops.  Files are cut into blocks of equal size, so one huge
 file is read by many tasks.  Each block is searched for separators with one
 vectorised comparison.  A document that spans blocks is stitched by a prefix
 scan over one short row per block: the last separator seen so far and the
-number of separators so far.
+number of separators so far.  The separators themselves are saved by block and
+never pass through that scan.
 
 A document's count leaves out its separator.  Tokens after a file's last
 separator form a last document; two separators in a row enclose an empty one;
@@ -22,9 +23,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyline.llm.work import join_side, saved
+
 BLOCK_BYTES = 8 << 20
 
-_BLOCK_SCHEMA = "path string, block long, ends array<long>"
+_BLOCK_SCHEMA = "path string, block long, n long, last long, ends array<long>"
 
 
 def document_lengths(files: DataFrame, end_id: int, token_bytes: int = 2, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -52,18 +55,22 @@ def document_lengths(files: DataFrame, end_id: int, token_bytes: int = 2, block_
                 ends = np.flatnonzero(ids == end_id) + first // token_bytes
                 if first + block_bytes >= size and ids[-1] != end_id:
                     ends = np.append(ends, size // token_bytes)
-                yield pa.RecordBatch.from_pylist(
-                    [{"path": path, "block": block, "ends": ends}],
-                    pa.schema([("path", pa.string()), ("block", pa.int64()), ("ends", pa.list_(pa.int64()))]),
-                )
+                row = [[path], [block], [len(ends)], [ends[-1] if len(ends) else None], [ends]]
+                kinds = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(row, kinds)], names=["path", "block", "n", "last", "ends"])
 
+    found = saved(blocks.mapInArrow(search, _BLOCK_SCHEMA), "separators")
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    stitched = blocks.mapInArrow(search, _BLOCK_SCHEMA).select(
-        "path",
-        "ends",
-        F.coalesce(F.max(F.try_element_at("ends", F.lit(-1))).over(earlier), F.lit(-1)).alias("last_end"),
-        F.coalesce(F.sum(F.size("ends")).over(earlier), F.lit(0)).alias("ended"),
+    before = saved(
+        found.select(
+            "path",
+            "block",
+            F.coalesce(F.max("last").over(earlier), F.lit(-1)).alias("last_end"),
+            F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("ended"),
+        ),
+        "blocks",
     )
+    stitched = join_side(found.select("path", "block", "ends"), before, ["path", "block"], "inner", F.length("path") + 64)
     each = stitched.select("path", "ended", F.posexplode(F.arrays_zip(
         (F.concat(F.array("last_end"), F.slice("ends", 1, F.greatest(F.size("ends") - 1, F.lit(0)))).alias("before")),
         F.col("ends").alias("end"),

@@ -14,6 +14,10 @@ All copies of a fingerprint are one entry.  The index has two kinds of nodes:
   all its entries share.  Differences to those shared bits accumulate on the
   way down, and a run is left as soon as they exceed the distance.
 
+An upper node with very many entries is divided like the whole: its free bits are
+cut into ``max_bits + 1`` blocks, of which two near fingerprints share at least
+one.  So no link is lost, and every node fits into one task.
+
 An upper node yields one link per entry at most, to the smallest entry it hangs
 together with, so a large group of near copies does not produce all its pairs.
 
@@ -35,7 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyline.llm.components import connected_components
-from tallyline.llm.work import bound_batches, documents, released, saved
+from tallyline.llm.work import bound_batches, documents, join_side, released, saved
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -44,6 +48,9 @@ HASH_SEED = 42
 # Entries in a lowest run of the index, and runs under one run above.
 RUN = 64
 
+# Most entries of an upper node that one task links; larger nodes are divided.
+NODE_ENTRIES = 1 << 16
+
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     """The 64-bit SimHash of one text."""
@@ -127,16 +134,45 @@ def links_within(prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndar
     return codes[apart], least[apart]
 
 
-def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def _signed(mask: int) -> int:
+    return mask - (1 << 64) if mask >> 63 else mask
+
+
+def _blocks(free: list[int], n: int) -> list[int]:
+    """Masks of ``n`` blocks of about equal size that the bit positions ``free`` are cut into."""
+    return [sum(1 << int(bit) for bit in block) for block in np.array_split(free, n)]
+
+
+def upper_nodes(prints: DataFrame, max_bits: int, node_entries: int) -> DataFrame:
+    """``mask, bits, n, print``: the entries of every upper node that has at least two.
+
+    Starts from the nodes of whole blocks and divides those that are too large,
+    again and again.  Each division fixes further bits, and ``b`` free bits leave
+    room for ``2 ** b`` entries, so few divisions are ever needed.
+    """
+    spark = prints.sparkSession
+    masks = [a | b for a, b in combinations(_blocks(list(range(64)), max_bits + 2), 2)]
+    nodes = prints.select("print", F.explode(F.array(*[F.lit(_signed(m)) for m in masks])).alias("mask"))
+    done = None
+    while True:
+        nodes = nodes.withColumn("bits", F.col("print").bitwiseAND(F.col("mask")))
+        sizes = saved(nodes.groupBy("mask", "bits").agg(F.count("*").alias("n")).filter("n > 1"), "nodes")
+        too_large = (F.col("n") > node_entries) & (F.bit_count(F.bitwise_not("mask")) > max_bits)
+        small = join_side(nodes, sizes.filter(~too_large), ["mask", "bits"], "inner", 48).select("mask", "bits", "n", "print")
+        done = small if done is None else done.union(small)
+        large = sizes.filter(too_large).drop("n")
+        if large.isEmpty():
+            return done
+        finer = {m: [m | block for block in _blocks([i for i in range(64) if not m >> i & 1], max_bits + 1)] for m in masks if 64 - m.bit_count() > max_bits}
+        masks = sorted({m for below in finer.values() for m in below})
+        below = spark.createDataFrame([(_signed(m), _signed(f)) for m, more in finer.items() for f in more], "mask long, finer long")
+        divided = join_side(nodes, large, ["mask", "bits"], "inner", 32).join(F.broadcast(below), "mask")
+        nodes = saved(divided.select("print", F.col("finer").alias("mask")), "divided")
+
+
+def near_links(prints: DataFrame, max_bits: int = MAX_BITS, node_entries: int = NODE_ENTRIES) -> DataFrame:
     """``a, b``: links that connect all distinct ``print`` values within ``max_bits`` bits of each other."""
-    cuts = np.linspace(0, 64, max_bits + 3).astype(int).tolist()
-    masks = [sum(((1 << (b - a)) - 1) << a for a, b in pair) for pair in combinations(list(zip(cuts, cuts[1:])), 2)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    nodes = prints.select(
-        "print", F.posexplode(F.array(*[F.col("print").bitwiseAND(F.lit(m)) for m in signed])).alias("mask", "bits")
-    )
-    shared = nodes.groupBy("mask", "bits").agg(F.count("*").alias("n")).filter("n > 1")
-    together = nodes.join(shared, ["mask", "bits"]).repartition("mask", "bits").sortWithinPartitions("mask", "bits")
+    together = upper_nodes(prints, max_bits, node_entries).repartition("mask", "bits").sortWithinPartitions("mask", "bits")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -162,7 +198,7 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id, print, component_id`` of every document; a component is named by its smallest id."""
     found = saved(with_fingerprints(docs, shingle_words), "fingerprints")
-    entries = found.groupBy("print").agg(F.min("doc_id").alias("first_id"))
+    entries = saved(found.groupBy("print").agg(F.min("doc_id").alias("first_id")), "entries")
     joined = connected_components(near_links(entries.select("print"), max_bits))
     named = entries.join(joined.withColumnRenamed("node", "print"), "print", "left").withColumn(
         "component", F.coalesce("component", "print")

@@ -65,10 +65,14 @@ def _runs(places: Column, gap: int) -> list[Column]:
     return [first.alias("__first"), last.alias("__last")]
 
 
-def _found_twice(places: DataFrame) -> DataFrame:
-    """The rows of ``places`` whose hash occurs more than once."""
-    twice = places.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash")
-    return places.join(twice, "hash").select(*_KEY, "at")
+def found_twice(places: DataFrame, label: str) -> DataFrame:
+    """The rows of ``places`` whose hash occurs more than once.
+
+    The repeated hashes are saved before the join, so that Spark can split a
+    passage found in very many documents over several tasks.
+    """
+    twice = saved(places.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash"), label)
+    return join_side(places, twice, ["hash"], "inner", 16).select(*_KEY, "at")
 
 
 def _by_document(places: DataFrame, gap: int, label: str) -> DataFrame:
@@ -175,11 +179,11 @@ def without_repeats(
     with_copies = join_side(keyed.select(*_KEY, body.alias("__text"), *[c.alias(n) for n, c in copy_key.items()]), copies, [*copy_key], "left", 40)
     single = with_copies.filter("__one is null or __one = __id")
 
-    near = _by_document(_found_twice(_anchors(single, window)), PERIOD, "anchors")
+    near = _by_document(found_twice(_anchors(single, window), "anchor-hashes"), PERIOD, "anchors")
     run_bytes = 40 + 8 * F.size("__first")
     windows = _windows(join_side(single, near, _KEY, "inner", run_bytes), window)
     whole = with_copies.filter("__one is not null").select(*_KEY, F.lit(_WHOLE).alias("at"))
-    marks = _by_document(_found_twice(windows).union(whole), 1, "repeats")
+    marks = _by_document(found_twice(windows, "window-hashes").union(whole), 1, "repeats")
 
     others = [f for f in docs.schema.fields if f.name != into]
     schema = T.StructType(others + [T.StructField(into, KEPT)])

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import base64
 import bisect
+import gzip
 import hashlib
 import os
 import random
 import re
 import textwrap
+import time
 import zlib
 from collections import Counter
 
@@ -16,7 +18,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyline.llm import byte_pieces, language, packing, quality, separator_scan, simhash, substrings, token_tables, tokens, vector_search, warc
+from tallyline.llm import byte_pieces, components, language, packing, quality, separator_scan, simhash, substrings, token_tables, tokens, vector_search, warc
 from tallyline.llm.tokens import BYTE_BPE_JSON, byte_bpe_encoder
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -201,6 +203,85 @@ def test_warc_derivatives_refer_to_their_response(spark):
         assert "WARC-Date" not in named
 
 
+@pytest.mark.parametrize("broken", ["<!--", "<script>", "<a", "</script ", " \n", "<", "&#9", "<p", "<style></script>"])
+def test_broken_pages_take_time_in_proportion_to_their_length(broken):
+    page = "<p>start " + broken * ((1 << 20) // len(broken))
+    began = time.process_time()
+    assert warc.page_text(page).startswith("start")
+    assert time.process_time() - began < 3
+
+
+def test_page_text_shows_what_unclosed_elements_hold():
+    assert warc.page_text("a<!-- b --> c<script>d</SCRIPT >e<div>f &lt; 1 < 2</div><!-- g <b>h</b>") == "a c e\nf < 1 < 2\nh"
+    assert warc.page_text("<header>top</header><head>no</head>x &#" + "9" * 5000 + ";") == "top\nx \ufffd"
+
+
+def test_bodies_are_unpacked_and_decoded():
+    text = "<p>Café à 5 €</p>"
+    plain, western = text.encode(), text.encode("cp1252")
+    cut = [plain[:7], plain[7:]]
+    chunked = b"".join(b"%x;x=1\r\n%s\r\n" % (len(c), c) for c in cut) + b"0\r\n\r\n"
+    html = "Content-Type", "text/html; charset=ISO-8859-1"
+    bare = zlib.compressobj(wbits=-15)
+    cases = [
+        ([], plain),
+        ([html], western),
+        ([], b"<meta charset='latin1'>" + western),
+        ([("Content-Type", "text/html; charset=no-such")], plain),
+        ([("Content-Encoding", "gzip")], gzip.compress(plain[:5]) + gzip.compress(plain[5:])),
+        ([("content-encoding", "deflate")], zlib.compress(plain)),
+        ([("content-encoding", "deflate")], bare.compress(plain) + bare.flush()),
+        ([("Content-Encoding", "gzip")], plain),
+        ([("Transfer-Encoding", "chunked")], chunked),
+        ([("Transfer-Encoding", "chunked")], chunked[:-5]),
+        ([("Transfer-Encoding", "chunked")], plain),
+    ]
+    for headers, body in cases:
+        assert warc.page_text(warc.body_text(headers, body)) == "Café à 5 €", headers
+    assert warc.body_text([("Content-Encoding", "br")], b"x") is None
+
+
+def test_columns_named_like_added_ones_are_replaced(spark, tmp_path):
+    # A made-up archived page.
+    record = b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:a>\r\n\r\nHTTP/1.1 200 OK\r\n\r\n<p>x"
+    frame = spark.createDataFrame([(record, "old", 7)], "record binary, Content string, page long")
+    warc.derived_records(frame).write.parquet(str(tmp_path / "out"))
+    rows = spark.read.parquet(str(tmp_path / "out")).filter("warc_type = 'conversion'").collect()
+    assert [(r.page, r.content) for r in rows] == [(7, "x")]
+
+
+@pytest.fixture
+def splitting(spark, monkeypatch):
+    """Small limits, so that joins on few rows are shuffled and split like those on very many."""
+    monkeypatch.setattr("tallyline.llm.work.BROADCAST_BYTES", -1)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20000",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "30000",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)
+
+
+def executed_plan(frame) -> str:
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def test_hot_passages_and_hubs_are_split_over_tasks(spark, splitting):
+    numbers = spark.range(0, 60000, 1, 8)
+    places = numbers.selectExpr("if(id % 3 > 0, 1, id) AS hash", "id AS __id", "cast(0 AS short) AS __tag", "0 AS at")
+    found = substrings.found_twice(places, "hot-passage")
+    assert "skew=true" in executed_plan(found) and found.count() == 40000
+    links = numbers.selectExpr("if(id % 3 > 0, 1000000, id + 100000) AS a", "id AS b").repartition(8)
+    assert "skew=true" in executed_plan(components.to_least(links, larger=False))
+
+
 def test_repeated_passages_equal_brute_force(spark, none):
     rng = random.Random(2)
     shared = [prose(rng, n) for n in (34, 35, 36, 90)]
@@ -234,6 +315,32 @@ def test_simhash_groups_equal_brute_force(spark, docs, none):
     assert simhash.near_duplicate_groups(none).count() == 0
 
 
+@pytest.mark.parametrize("max_bits", [1, 3])
+def test_divided_nodes_lose_no_link(spark, max_bits):
+    rng = np.random.default_rng(max_bits)
+    codes = rng.integers(0, 1 << 63, 12).astype(np.uint64)
+    flips = np.bitwise_or.reduce(np.uint64(1) << rng.integers(0, 64, (40, 12, 3)).astype(np.uint64), axis=2)
+    codes = np.unique(np.concatenate([codes, (codes ^ flips).ravel(), np.arange(16, dtype=np.uint64)]))
+    prints = spark.createDataFrame([(int(c),) for c in codes.view(np.int64)], "print long")
+    near = {int(a): int(a) for a in codes.view(np.int64)}
+
+    def root(x: int) -> int:
+        while near[x] != x:
+            x = near[x]
+        return x
+
+    expected, found = dict(near), simhash.near_links(prints, max_bits, node_entries=30).collect()
+    for a, b in ((r.a, r.b) for r in found):
+        near[root(a)] = root(b)
+    groups = {x: root(x) for x in near}
+    near = expected
+    for code in codes:
+        for other in codes[np.bitwise_count(codes ^ code) <= max_bits].view(np.int64).tolist():
+            near[root(other)] = root(int(code.view(np.int64)))
+    pairs = {(groups[x], root(x)) for x in near}
+    assert len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs})
+
+
 def test_gray_index_finds_all_neighbours():
     rng = np.random.default_rng(0)
     codes = np.unique(rng.integers(0, 1 << 12, 3000).astype(np.uint64) << np.uint64(20))
@@ -254,6 +361,14 @@ def test_quality_measures_and_verdicts(docs, none):
     assert quality.with_quality(none).count() == 0
 
 
+def test_quality_keeps_prose_without_stops():
+    # Made-up Thai lines of several spaced phrases, none of which ends with a stop.
+    rng = random.Random(8)
+    text = "\n".join(prose(rng, 9, "กขคงจชซดตถ")[:-1] for _ in range(10))
+    *_, kept, lost, clean = quality.judge(text)
+    assert kept and not lost and clean == text
+
+
 def test_quality_removes_links_and_menus_between_prose():
     good = [prose(random.Random(i), 20) for i in range(6)]
     debris = ["Read more", "Log in", "Sign up", "Subscribe", "We use cookies.", "Click here.", "Home News (new) About Contact", "Home -- News -- Help."]
