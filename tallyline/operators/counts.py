@@ -209,6 +209,31 @@ def expiring_totals(tokens: DataFrame, ts: str, max_idle_micros: int = MICROS_PE
     ).drop("__period")
 
 
+def trending_per_day(tokens: DataFrame, ts: str, k: int, days: int = 7) -> DataFrame:
+    """``(day, rank, word, count, expected)``: the ``k`` words per UTC day that most exceed their expected count.
+
+    A word is expected to have the share of the day's tokens that it had of all
+    tokens in the ``days`` before.  Ranks compare exact whole numbers, so equal
+    excesses are ties, which go by word.  The daily counts are written once, as
+    the totals are taken from them too.
+    """
+    timed = tokens.where(F.col(ts).isNotNull()).select(utc_date(ts).alias("day"), "word")
+    per_word = written(count_by(timed, ["day", "word"]), fresh_dir(tokens.sparkSession, "daily-words"))
+    per_day = sum_by(per_word, ["day"], out="__day_total")
+    later = F.explode(F.sequence(F.lit(1), F.lit(days)))
+    before = per_day.select("day", "__day_total", later.alias("__later")).select(F.date_add("day", F.col("__later")).alias("day"), "__day_total")
+    totals = per_day.join(sum_by(before, ["day"], "__day_total", "__total_before"), "day")
+    # At most one row per day and word.
+    earlier = Window.partitionBy("word").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    known = per_word.withColumn("__before", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
+    whole = "decimal(19,0)"
+    due = F.col("__before").cast(whole) * F.col("__day_total").cast(whole)
+    excess = F.col("count").cast(whole) * F.col("__total_before").cast(whole) - due
+    rated = join_small(known, totals, "day").withColumn("__excess", excess).where("__excess > 0")
+    expected = due.cast("double") / F.col("__total_before")
+    return top_per_group(rated, ["day"], k, "__excess").select("day", "rank", "word", "count", expected.alias("expected"))
+
+
 def approx_distinct_per_day(tokens: DataFrame, ts: str, rsd: float = 0.01) -> DataFrame:
     """``(day, distinct_words)``: HyperLogLog++ estimate of distinct words per UTC day.
 

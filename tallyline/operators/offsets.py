@@ -280,6 +280,26 @@ def replay_guard(submitted: DataFrame, ledger: DataFrame, block_size: int = DEFA
     )
 
 
+def delivery_counts(records: DataFrame, attempts: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """``(topic, partition, times, records)``: how many records were in no, one or several of the ranges in ``attempts``.
+
+    A range adds one where it begins and takes it away where it ends.  The
+    running sum of these steps in offset order is the number of ranges that hold
+    a record, so records and ranges are never paired.
+    """
+    ends = F.explode(F.array(
+        F.struct(F.col("from_offset").alias("pos"), F.lit(1).cast("long").alias("step")),
+        F.struct(F.col("until_offset").alias("pos"), F.lit(-1).cast("long").alias("step")),
+    ))
+    steps = attempts.where("until_offset > from_offset").select(*PARTITION_KEY, ends.alias("end"))
+    steps = steps.groupBy(*PARTITION_KEY, "end.pos").agg(F.sum("end.step").alias("step")).withColumn("kind", F.lit(0))
+    present = records.select(*PARTITION_KEY, F.col("offset").alias("pos")).distinct()
+    rows = steps.unionByName(present.withColumn("step", F.lit(0).cast("long")).withColumn("kind", F.lit(1)))
+    # Steps sort before a record at the same offset: a range holds its first offset, but not its end.
+    scanned = exclusive_running(rows, PARTITION_KEY, "pos", "step", "times", "sum", tiebreak=["kind"], block_size=block_size)
+    return scanned.where("kind = 1").groupBy(*PARTITION_KEY, "times").agg(F.count(F.lit(1)).alias("records"))
+
+
 def offset_gaps(records: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """``(topic, partition, gap_from, gap_until, missing)`` per run of missing offsets."""
     present = by_block(records.select(*RECORD_KEY), PARTITION_KEY, "offset", block_size, distinct_on=["offset"])

@@ -355,6 +355,30 @@ def ledger_replay_guard(spark: SparkSession, root: str) -> DataFrame:
     return offsets.replay_guard(read_table(spark, root, SUBMITTED_RANGES), consumer_ledger(spark, root))
 
 
+DELIVERY_AUDIT_SQL = """
+WITH a AS (
+  SELECT topic, partition, from_offset, until_offset FROM (SELECT DISTINCT * FROM consumer_ledger)
+  UNION ALL
+  SELECT topic, partition, from_offset, until_offset FROM (SELECT DISTINCT * FROM submitted_ranges WHERE completed_at IS NOT NULL)
+),
+o AS (SELECT DISTINCT topic, partition, "offset" FROM kafka_records),
+t AS (
+  SELECT o.topic, o.partition, o."offset", count(a.topic)::BIGINT AS times
+  FROM o LEFT JOIN a ON a.topic = o.topic AND a.partition = o.partition AND o."offset" >= a.from_offset AND o."offset" < a.until_offset
+  GROUP BY ALL
+)
+SELECT topic, partition, times, count(*)::BIGINT AS records FROM t GROUP BY ALL
+"""
+
+
+def delivery_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How many records of each partition finished batches processed never, once or repeatedly."""
+    ends = [*offsets.PARTITION_KEY, "from_offset", "until_offset"]
+    finished = read_table(spark, root, SUBMITTED_RANGES).where("completed_at IS NOT NULL").distinct().select(*ends)
+    attempts = consumer_ledger(spark, root).distinct().select(*ends).union(finished)
+    return offsets.delivery_counts(kafka_records(spark, root), attempts)
+
+
 def starting_offsets_json(spark: SparkSession, root: str) -> DataFrame:
     """The start offsets of every partition with records, as the JSON text a resumed reader takes."""
     return offsets.starting_offsets(consumer_ledger(spark, root), kafka_records(spark, root))

@@ -16,7 +16,7 @@ from tallyline.functions.tokens import normalize_word
 from tallyline.operators import counts, files, lookup
 from tallyline.operators.tokenize import explode_tokens, weighted_tokens
 from tallyline.operators.wordcount_table import WORD_COLUMN_CHARS
-from tallyline.sources.tables import BLOCKLIST, SAVED_TOTALS, TEXT_LINES, read_table
+from tallyline.sources.tables import BLOCKLIST, SAVED_TOTALS, TEXT_LINES, WORDCOUNT, read_table
 
 # Default interval of the per-interval counts, in seconds.
 BATCH_SECONDS = 2
@@ -330,6 +330,48 @@ def expiring_word_totals(spark: SparkSession, root: str) -> DataFrame:
     return counts.expiring_totals(_tokens(spark, root), "ts")
 
 
+TRENDING_WORDS_SQL = f"""
+WITH {_TOKENS_CTE},
+c AS (
+  SELECT DATE '1970-01-01' + CAST(epoch_us(ts) // 86400000000 AS INTEGER) AS day, word, count(*)::HUGEINT AS n
+  FROM tok WHERE ts IS NOT NULL GROUP BY ALL
+),
+d AS (SELECT day, sum(n)::HUGEINT AS n FROM c GROUP BY day),
+w AS (SELECT a.day, a.n, sum(b.n)::HUGEINT AS before FROM d a JOIN d b ON b.day < a.day AND b.day >= a.day - 7 GROUP BY ALL),
+x AS (
+  SELECT c.day, c.word, c.n, w.before, w.n * coalesce(sum(e.n), 0)::HUGEINT AS due
+  FROM c JOIN w USING (day) LEFT JOIN c e ON e.word = c.word AND e.day < c.day AND e.day >= c.day - 7
+  GROUP BY c.day, c.word, c.n, w.before, w.n
+)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY n * before - due DESC, word) AS INTEGER) AS rank,
+       word, n::BIGINT AS count, due::DOUBLE / before::DOUBLE AS expected
+FROM x WHERE n * before > due QUALIFY rank <= 10
+"""
+
+
+def trending_words(spark: SparkSession, root: str) -> DataFrame:
+    """The ten tokens of each day that most exceed the count expected from the week before."""
+    return counts.trending_per_day(_tokens(spark, root), "ts", PREVIEW_ROWS)
+
+
+NEW_VOCABULARY_SQL = f"""
+SELECT word, count(*)::BIGINT AS count, min(file_mtime) AS first_landed
+FROM (SELECT file_mtime, unnest({DUCKDB_TOKENS}) AS word FROM text_lines)
+WHERE word NOT IN (SELECT word FROM wordcount) GROUP BY word
+"""
+
+
+def new_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens that the results table has never held, with their count and the time they first landed.
+
+    Both sides are reduced to one row per word before they meet.
+    """
+    seen = _tokens(spark, root, keep=("file_mtime",)).groupBy("word").agg(
+        F.count(F.lit(1)).alias("count"), F.min("file_mtime").alias("first_landed")
+    )
+    return seen.join(read_table(spark, root, WORDCOUNT).select("word").distinct(), "word", "left_anti")
+
+
 APPROX_HEAVY_HITTERS_PER_DAY_SQL = f"""
 WITH {_TOKENS_CTE},
 c AS (

@@ -21,6 +21,7 @@ SQL_CASES = [
     (jobs.ledger_integrity_check, jobs.LEDGER_INTEGRITY_CHECK_SQL),
     (jobs.ledger_vs_records_reconciliation, jobs.LEDGER_VS_RECORDS_RECONCILIATION_SQL),
     (jobs.ledger_replay_guard, jobs.LEDGER_REPLAY_GUARD_SQL),
+    (jobs.delivery_audit, jobs.DELIVERY_AUDIT_SQL),
     (jobs.offset_gaps, jobs.OFFSET_GAPS_SQL),
     (jobs.export_duplicate_records, jobs.EXPORT_DUPLICATE_RECORDS_SQL),
     (jobs.producer_retry_duplicates, jobs.PRODUCER_RETRY_DUPLICATES_SQL),

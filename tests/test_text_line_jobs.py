@@ -26,6 +26,8 @@ CASES = [
     (jobs.word_first_last_seen, jobs.WORD_FIRST_LAST_SEEN_SQL),
     (jobs.oversized_token_report, jobs.OVERSIZED_TOKEN_REPORT_SQL),
     (jobs.approx_heavy_hitters_per_day, jobs.APPROX_HEAVY_HITTERS_PER_DAY_SQL),
+    (jobs.trending_words, jobs.TRENDING_WORDS_SQL),
+    (jobs.new_vocabulary, jobs.NEW_VOCABULARY_SQL),
     (jobs.late_count_restatement, jobs.LATE_COUNT_RESTATEMENT_SQL),
     (jobs.expiring_word_totals, jobs.EXPIRING_WORD_TOTALS_SQL),
     (jobs.file_ingest_audit, jobs.FILE_INGEST_AUDIT_SQL),
