@@ -52,10 +52,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = train(docs)
     if not model.languages:
         return docs
+    judged = saved(with_language(docs, model, into=_FOUND), "judged")
     found, lowest = F.col(_FOUND), F.lit(float("-inf"))
-    for language, fit in lowest_fits(docs, model).items():
+    for language, fit in lowest_fits(judged, _FOUND).items():
         lowest = F.when(found.lang_pred == language, fit).otherwise(lowest)
-    known = with_language(docs, model, into=_FOUND).filter(
+    known = judged.filter(
         (found.lang_pred != UNKNOWN) & (found.score >= MIN_LANGUAGE_SCORE) & (F.coalesce(F.col("lang") == found.lang_pred, F.lit(False)) | (found.fit >= lowest))
     )
     return known.withColumn("lang", F.coalesce("lang", F.col(f"{_FOUND}.lang_pred"))).drop(_FOUND)

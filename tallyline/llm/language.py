@@ -12,8 +12,8 @@ The score tells learned languages apart, but not whether a text is in any of
 them.  That shows in its fit: the mean log frequency of its three-character
 n-grams in the winning language, unseen ones included.
 
-The fit uses at most about ``docs_per_language`` documents of each language,
-chosen by a hash of their id; :data:`DOCS_PER_LANGUAGE` bounds it.  Prediction
+Training and the lowest fits use every labelled document.  Words are added up
+first, so each distinct word of a language is taken apart only once.  Prediction
 reads whole texts and nothing but the text.  A null text, or one without a
 letter, is :data:`UNKNOWN` with score 0 and no fit, and so is any text if no labelled
 document was given.  Rows are independent: repeats get equal results.
@@ -32,18 +32,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyline.llm.work import bound_batches, documents, released
+from tallyline.llm.work import bound_batches, documents, released, saved
 
 UNKNOWN = "und"
 
-DOCS_PER_LANGUAGE = 1_500
 WORDS_PER_LANGUAGE = 30_000
 GRAMS_PER_LANGUAGE = 20_000
 LONGEST_GRAM = 4
 FIT_GRAM = 3
 
-# Labelled documents of each language that its lowest fit is taken from.
-FIT_DOCS_PER_LANGUAGE = 300
+# Distinct words that a task adds up before it passes them on.
+COUNTED_WORDS = 100_000
+# Parts in which a language's entries are ranked first, and decimals to which fits are compared.
+RANKED_PARTS = 64
+FIT_DECIMALS = 3
 # The lowest fit lies below the median by so many times the distance from there
 # to the worst twentieth, and by LEAST_MARGIN at least.
 FIT_SPREADS = 2
@@ -157,51 +159,61 @@ class Scorer:
         return self._model.languages[best], float(1 / np.exp(total - total[best]).sum()), float(self._fits[at, best].mean(dtype=np.float64))
 
 
-def _sample(labelled: DataFrame, docs_per_language: int) -> tuple[list[str], DataFrame]:
-    """All languages, and about ``docs_per_language`` labelled documents of each."""
-    rows = labelled.select("doc_id", "text", "lang").filter("lang is not null")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    if not sizes:
-        return [], rows
-    # A document is taken if its hash falls within its language's share.
-    shares = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, docs_per_language / n))])
-    return sorted(sizes), rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < shares[F.col("lang")] * (1 << 20))
+def _as_rows(found: Counter, names: list[str], kinds: list[pa.DataType]) -> pa.RecordBatch:
+    """The keys of ``found`` in columns, with their counts last."""
+    columns = [*zip(*found)] if found else [()] * (len(names) - 1)
+    arrays = [pa.array(c, k) for c, k in zip([*columns, list(found.values())], kinds)]
+    return pa.RecordBatch.from_arrays(arrays, names=names)
 
 
-def train(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> LanguageModel:
-    """Fit a model on the ``doc_id, text, lang`` rows whose ``lang`` is not null."""
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word occurs in each language, from texts and their languages."""
+    names, kinds = ["lang", "word", "n"], [pa.string(), pa.string(), pa.int64()]
+    words: dict[str, Counter] = defaultdict(Counter)
+
+    def rows() -> pa.RecordBatch:
+        return _as_rows(Counter({(lang, word): n for lang, own in words.items() for word, n in own.items()}), names, kinds)
+
+    for batch in batches:
+        for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            words[lang].update(words_of(text))
+        if sum(map(len, words.values())) > COUNTED_WORDS:
+            yield rows()
+            words.clear()
+    yield rows()
+
+
+def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words, with size 0, and their n-grams, from counted words."""
+    for batch in batches:
+        found: Counter = Counter()
+        for lang, word, n in zip(*(c.to_pylist() for c in batch.columns)):
+            found[lang, word, 0] += n
+            for size in range(1, LONGEST_GRAM + 1):
+                for gram in grams_of(word, size):
+                    found[lang, gram, size] += n
+        yield _as_rows(found, ["lang", "entry", "size", "n"], [pa.string(), pa.string(), pa.int32(), pa.int64()])
+
+
+def train(labelled: DataFrame) -> LanguageModel:
+    """Fit a model on all ``text, lang`` rows whose ``lang`` is not null."""
     bound_batches(labelled.sparkSession)
-    languages, taken = _sample(labelled, docs_per_language)
+    rows = labelled.select("text", "lang").filter("lang is not null")
+    languages = sorted(r["lang"] for r in rows.select("lang").distinct().collect())
     if not languages:
         return LanguageModel([], [], {})
+    words = rows.mapInArrow(released(_count_words), "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    entries = words.mapInArrow(released(_count_entries), "lang string, entry string, size int, n long")
+    summed = saved(entries.groupBy("lang", "size", "entry").agg(F.sum("n").alias("n")), "language-entries")
+    totals = {(r["lang"], r["size"]): r["total"] for r in summed.groupBy("lang", "size").agg(F.sum("n").alias("total")).collect()}
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words: dict[str, Counter] = defaultdict(Counter)
-            for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words[lang].update(words_of(text))
-            found: Counter = Counter()
-            for lang, counted in words.items():
-                for word, n in counted.items():
-                    found[lang, word, 0] += n
-                    for size in range(1, LONGEST_GRAM + 1):
-                        for gram in grams_of(word, size):
-                            found[lang, gram, size] += n
-            columns = [*zip(*found)] if found else [()] * 3
-            kinds = (pa.string(), pa.string(), pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [*(pa.array(c, k) for c, k in zip(columns, kinds)), pa.array(list(found.values()), pa.int64())],
-                names=["lang", "entry", "size", "n"],
-            )
-
-    entries = taken.select("text", "lang").mapInArrow(released(count), "lang string, entry string, size int, n long")
-    summed = entries.groupBy("lang", "size", "entry").agg(F.sum("n").alias("n"))
-    same = Window.partitionBy("lang", "size")
     most = F.when(F.col("size") == 0, WORDS_PER_LANGUAGE).otherwise(GRAMS_PER_LANGUAGE)
-    ranked = summed.withColumn("total", F.sum("n").over(same)).withColumn("rank", F.row_number().over(same.orderBy(F.desc("n"), "entry")))
-    kept = ranked.filter(F.col("rank") <= most).collect()
-    totals = {(r["lang"], r["size"]): r["total"] for r in kept}
-    return LanguageModel(languages, [(r["lang"], r["entry"], r["size"], r["n"]) for r in kept], totals)
+    # No entry is among the most frequent ones unless it is so in its part.
+    kept = summed.withColumn("part", F.pmod(F.xxhash64("entry"), F.lit(RANKED_PARTS)))
+    for keys in (["lang", "size", "part"], ["lang", "size"]):
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("n"), "entry"))
+        kept = kept.withColumn("rank", rank).filter(F.col("rank") <= most)
+    return LanguageModel(languages, [(r["lang"], r["entry"], r["size"], r["n"]) for r in kept.select("lang", "entry", "size", "n").collect()], totals)
 
 
 def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", into: str = "language") -> DataFrame:
@@ -225,11 +237,14 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", int
     return docs.mapInArrow(released(predict), schema)
 
 
-def lowest_fits(labelled: DataFrame, model: LanguageModel, docs_per_language: int = FIT_DOCS_PER_LANGUAGE) -> dict[str, float]:
-    """The fit that a text in each language has at least, judged by labelled documents that are recognised."""
-    _, taken = _sample(labelled, docs_per_language)
-    found = with_language(taken, model).filter("lang = language.lang_pred").groupBy("lang")
-    rows = found.agg(F.percentile("language.fit", F.lit(0.05)).alias("low"), F.percentile("language.fit", F.lit(0.5)).alias("middle")).collect()
+def lowest_fits(found: DataFrame, prediction: str = "language") -> dict[str, float]:
+    """The fit that a text in each language has at least, judged by all labelled documents that are recognised.
+
+    ``found`` has the labels in ``lang`` and what :func:`with_language` has found in ``prediction``.
+    """
+    fit = F.round(f"{prediction}.fit", FIT_DECIMALS)  # few distinct values, of which Spark keeps counts
+    recognised = found.filter(F.col("lang") == F.col(f"{prediction}.lang_pred")).groupBy("lang")
+    rows = recognised.agg(F.percentile(fit, F.lit(0.05)).alias("low"), F.percentile(fit, F.lit(0.5)).alias("middle")).collect()
     return {r["lang"]: r["middle"] - max(LEAST_MARGIN, FIT_SPREADS * (r["middle"] - r["low"])) for r in rows}
 
 

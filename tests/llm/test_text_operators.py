@@ -403,6 +403,20 @@ def test_language_of_held_out_texts(spark, none):
     assert language.with_language(frame, language.train(none)).filter("language.lang_pred != 'und'").count() == 0
 
 
+def test_language_learns_from_every_labelled_document(spark):
+    """Made-up texts, each with a word of its own."""
+    letters = str.maketrans("0123456789", "abcdefghij")
+    own = [f"w{i}".translate(letters) for i in range(2000)]
+    rng = random.Random(12)
+    frame = spark.createDataFrame([(i, f"{word} {prose(rng, rng.randrange(1, 9))}", "aa") for i, word in enumerate(own)], "doc_id long, text string, lang string")
+    model = language.train(frame)
+    assert set(own) <= set(model.entries[0])
+    found = language.with_language(frame, model)
+    low, middle = np.percentile([r.fit for r in found.select("language.fit").collect()], [5, 50])
+    expected = middle - max(language.LEAST_MARGIN, language.FIT_SPREADS * (middle - low))
+    assert abs(language.lowest_fits(found)["aa"] - expected) < 0.005
+
+
 def test_vector_search_equals_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = {i: rng.normal(size=8).round(2).tolist() for i in range(1500)}
