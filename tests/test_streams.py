@@ -58,6 +58,19 @@ def test_per_batch_counts_sql_and_blocklist(spark, landed):
     assert kept == {0: {"a": 2, "b": 1, "c": 1}, 1: {"b": 2}, 3: {"a": 1}}
 
 
+def test_files_dealt_over_folders_keep_their_batches(spark, landed):
+    folders = [os.path.join(landed, "dealt", str(i)) for i in range(3)]
+    work = os.path.join(landed, "dealt-job")
+    for i, lines in enumerate(BATCHES):
+        _land(folders[i % 3], [lines], 1_700_000_000 + i)
+    counted = _by_batch(jobs.file_batch_word_counts(spark, folders, work))
+    assert counted == {0: {"a": 2, "b": 1, "c": 1}, 1: {"b": 2, "!": 1, "?": 1}, 3: {"a": 1}}
+    _land(folders[4 % 3], [[(1, 8.5, "d")]], 1_700_000_100)
+    assert _by_batch(jobs.file_batch_word_counts(spark, folders, work)) == counted | {4: {"d": 1}}
+    commits = [os.listdir(os.path.join(work, "checkpoint", str(i), "commits")) for i in range(3)]
+    assert [sum(not name.startswith(".") for name in names) for names in commits] == [2, 2, 1]
+
+
 def test_previews_and_arrival_batches(spark, landed):
     landing = os.path.join(landed, "landing")
     previews = jobs.batch_previews(spark, landing, os.path.join(landed, "previews"))
