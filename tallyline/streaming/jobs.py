@@ -38,6 +38,9 @@ ARRIVALS = "batch_id BIGINT, ts BIGINT, word STRING, count BIGINT"
 EXPIRED = "batch_id BIGINT, word STRING, first_ts TIMESTAMP, last_ts TIMESTAMP, count BIGINT"
 WINDOWS = "batch_id BIGINT, window_start BIGINT, ts BIGINT, word STRING, count BIGINT"
 
+# Files a batch may hold where the result does not depend on the batches: each batch reads and writes a word's state once.
+FILES_PER_BATCH = 5_000
+
 
 def _checkpoint(work: str) -> str:
     return f"{work}/checkpoint"
@@ -129,9 +132,9 @@ def seeded_word_totals(
     """``(word, count)``: saved totals plus every occurrence in the landed files.
 
     The saved totals are the initial state of the stream; a word saved but
-    never seen again keeps its saved total.
+    never seen again keeps its saved total.  A backlog is read many files at a time.
     """
-    stream = totals.seeded_totals_stream(landed_lines_stream(spark, landing), saved)
+    stream = totals.seeded_totals_stream(landed_lines_stream(spark, landing, FILES_PER_BATCH), saved)
     run_to_end(stream, totals.changed_rows(f"{work}/changes"), _checkpoint(work), "update", state_partitions,
                totals.ROCKSDB_STATE_STORE)
     latest = totals.latest_per_word(spark, f"{work}/changes", ["count"]).select("word", F.col("count").alias("now"))
