@@ -110,9 +110,11 @@ def arrival_window_word_counts(spark: SparkSession, landing: str, work: str, len
     return batches.read_batches(spark, f"{work}/windows", ["batch_id", "word", "count"], COUNTS)
 
 
-def streaming_word_totals(spark: SparkSession, landing: str, work: str, state_partitions: int | None = None) -> DataFrame:
+def streaming_word_totals(
+    spark: SparkSession, landing: str, work: str, state_partitions: int | None = None, files_per_batch: int = 1
+) -> DataFrame:
     """``(word, count)`` after the last batch; every batch emits all totals (complete mode)."""
-    stream = totals.word_totals_stream(landed_lines_stream(spark, landing))
+    stream = totals.word_totals_stream(landed_lines_stream(spark, landing, files_per_batch))
     run_to_end(stream, totals.latest_table(f"{work}/totals"), _checkpoint(work), "complete", state_partitions)
     return totals.read_latest(spark, f"{work}/totals")
 
@@ -150,7 +152,7 @@ def rescaled_word_totals(spark: SparkSession, earlier: str, later: str, work: st
     become the initial state of a second query, which has a checkpoint of its own
     and reads only ``later``.  ``moved_count`` is what a word's state held when it moved.
     """
-    streaming_word_totals(spark, earlier, f"{work}/first", before)
+    streaming_word_totals(spark, earlier, f"{work}/first", before, FILES_PER_BATCH)
     moved = written(totals.read_saved_totals(spark, _checkpoint(f"{work}/first")), f"{work}/moved-{uuid.uuid4().hex[:12]}")
     final = seeded_word_totals(spark, later, f"{work}/second", moved, after)
     joined = final.join(moved.select("word", F.col("count").alias("moved_count")), "word", "left")

@@ -235,3 +235,14 @@ def test_totals_resume_from_saved_state(spark, landed):
     got = {r.word: r["count"] for r in jobs.seeded_word_totals(spark, landing, os.path.join(landed, "seeded"),
                                                                 saved).collect()}
     assert got == {"a": 13, "b": 3, "c": 1, "!": 1, "?": 1, "z": 5}
+
+
+def test_totals_that_hide_their_batches_read_many_files_at_once(spark, landed):
+    landing, work = os.path.join(landed, "landing"), os.path.join(landed, "moved")
+    later = os.path.join(landed, "later")
+    _land(later, [[(1, 8.5, "a,d")], [(1, 9.5, "d")]])
+    got = {r.word: (r.moved_count, r["count"]) for r in jobs.rescaled_word_totals(spark, landing, later, work, 2, 3).collect()}
+    assert got == {"a": (3, 4), "b": (3, 3), "c": (1, 1), "!": (1, 1), "?": (1, 1), "d": (0, 2)}
+    for run in ("first", "second"):
+        commits = os.listdir(os.path.join(work, run, "checkpoint", "commits"))
+        assert [name for name in commits if not name.startswith(".")] == ["0"]
