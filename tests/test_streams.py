@@ -246,3 +246,37 @@ def test_totals_that_hide_their_batches_read_many_files_at_once(spark, landed):
     for run in ("first", "second"):
         commits = os.listdir(os.path.join(work, run, "checkpoint", "commits"))
         assert [name for name in commits if not name.startswith(".")] == ["0"]
+
+
+def test_files_read_together_stay_batches_of_their_own(spark, landed):
+    landing, work = os.path.join(landed, "landing"), os.path.join(landed, "together")
+    # An empty file in the middle, and one that lands before the next run.
+    first = {0: {"a": 2, "b": 1, "c": 1}, 1: {"b": 2, "!": 1, "?": 1}, 3: {"a": 1}}
+    assert _by_batch(jobs.batch_output_folders(spark, landing, work, together=True)) == first
+    _land(landing, [[(1, 8.5, "d")]])
+    assert _by_batch(jobs.batch_output_folders(spark, landing, work, together=True)) == first | {4: {"d": 1}}
+    folders = sorted(d for d in os.listdir(os.path.join(work, "counts")) if d.startswith("batch_id="))
+    assert folders == [f"batch_id={i}" for i in range(5)]
+    commits = os.path.join(work, "checkpoint", "commits")
+    assert sorted(name for name in os.listdir(commits) if not name.startswith(".")) == ["0", "1"]
+    # A crash after the output of the second run was written, but before it was committed.
+    for name in ("1", ".1.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    assert _by_batch(jobs.batch_output_folders(spark, landing, work, together=True)) == first | {4: {"d": 1}}
+
+
+def test_jobs_give_the_same_rows_for_files_read_together(spark, landed):
+    landing = os.path.join(landed, "landing")
+    blocklist = spark.createDataFrame([("!", True), ("?", True)], "word STRING, blocked BOOLEAN")
+    runs = {
+        "previews": lambda work, together: jobs.batch_previews(spark, landing, work, 2, together=together),
+        "kept": lambda work, together: jobs.per_batch_blocklist_counts(spark, landing, work, blocklist, together=together),
+        "rows": lambda work, together: jobs.arrival_result_rows(spark, landing, work, together=together),
+        "times": lambda work, together: jobs.arrival_time_batch_counts(spark, landing, work, together=together).drop("ts"),
+    }
+    for name, run in runs.items():
+        alone, together = (sorted(map(tuple, run(os.path.join(landed, f"{name}-{t}"), t).collect())) for t in (False, True))
+        assert alone and together == alone, name
+        commits = os.listdir(os.path.join(landed, f"{name}-True", "checkpoint", "commits"))
+        assert [c for c in commits if not c.startswith(".")] == ["0"], name
