@@ -280,3 +280,15 @@ def test_jobs_give_the_same_rows_for_files_read_together(spark, landed):
         assert alone and together == alone, name
         commits = os.listdir(os.path.join(landed, f"{name}-True", "checkpoint", "commits"))
         assert [c for c in commits if not c.startswith(".")] == ["0"], name
+
+
+def test_windows_over_files_read_together(spark, landed):
+    landing, work = os.path.join(landed, "landing"), os.path.join(landed, "windows-together")
+    _land(landing, [[]])
+    first = {0: {"a": 2, "b": 1, "c": 1}, 1: {"a": 2, "b": 3, "c": 1, "!": 1, "?": 1}, 2: {"b": 2, "!": 1, "?": 1}, 3: {"a": 1}, 4: {"a": 1}}
+    assert _by_batch(jobs.arrival_window_word_counts(spark, landing, work, together=True)) == first
+    _land(landing, [[(1, 8.5, "d")], [(1, 9.5, "d,e")]])
+    later = _by_batch(jobs.arrival_window_word_counts(spark, landing, work, 3, together=True))
+    assert later == first | {5: {"a": 1, "d": 1}, 6: {"d": 2, "e": 1}}
+    commits = os.listdir(os.path.join(work, "checkpoint", "commits"))
+    assert sorted(c for c in commits if not c.startswith(".")) == ["0", "1"]
