@@ -292,3 +292,22 @@ def test_windows_over_files_read_together(spark, landed):
     assert later == first | {5: {"a": 1, "d": 1}, 6: {"d": 2, "e": 1}}
     commits = os.listdir(os.path.join(work, "checkpoint", "commits"))
     assert sorted(c for c in commits if not c.startswith(".")) == ["0", "1"]
+
+
+# Jobs whose output needs no folder per file: thousands of these take longer than the counting.
+WRITTEN_TOGETHER = {
+    "arrival_time_batch_counts": "counts",
+}
+
+
+@pytest.mark.parametrize("job", sorted(WRITTEN_TOGETHER))
+def test_rows_of_files_read_together_are_written_together(spark, landed, job):
+    landing, work = os.path.join(landed, "landing"), os.path.join(landed, job)
+    args = [spark.createDataFrame([("!", True)], "word STRING, blocked BOOLEAN")] if "blocklist" in job else []
+    for more, runs in ([], ["run=0"]), ([[(1, 8.5, "d")]], ["run=0", "run=1"]):
+        _land(landing, more)
+        rows = getattr(jobs, job)(spark, landing, work, *args, together=True)
+        assert rows.where("word = 'a'").count() == 2
+        assert rows.where("word = 'd'").count() == len(more)
+        folders = os.listdir(os.path.join(work, WRITTEN_TOGETHER[job]))
+        assert sorted(name for name in folders if "=" in name) == runs
