@@ -296,6 +296,7 @@ def test_windows_over_files_read_together(spark, landed):
 
 # Jobs whose output needs no folder per file: thousands of these take longer than the counting.
 WRITTEN_TOGETHER = {
+    "per_batch_blocklist_counts": "counts",
     "arrival_result_rows": "rows",
     "batch_previews": "previews",
     "arrival_time_batch_counts": "counts",
