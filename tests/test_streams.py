@@ -314,3 +314,17 @@ def test_rows_of_files_read_together_are_written_together(spark, landed, job):
         assert rows.where("word = 'd'").count() == len(more)
         folders = os.listdir(os.path.join(work, WRITTEN_TOGETHER[job]))
         assert sorted(name for name in folders if "=" in name) == runs
+
+
+def _commits(work):
+    return sorted(name for name in os.listdir(os.path.join(work, "checkpoint", "commits")) if not name.startswith("."))
+
+
+def test_custom_state_takes_a_step_for_every_file_read_together(spark, landed):
+    landing, work = os.path.join(landed, "landing"), os.path.join(landed, "state-together")
+    state = {r.word: (r["count"], r.last_batch_id)
+             for r in jobs.custom_state_word_totals(spark, landing, work, 2, together=True).collect()}
+    assert state == {"a": (3, 3), "b": (3, 1), "c": (1, 0), "!": (1, 1), "?": (1, 1)}
+    steps = spark.read.parquet(os.path.join(work, "changes")).where("word = 'a'").collect()
+    assert sorted((r.batch_id, r["count"]) for r in steps) == [(0, 2), (3, 3)]
+    assert _commits(work) == ["0"]
