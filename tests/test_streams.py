@@ -328,3 +328,16 @@ def test_custom_state_takes_a_step_for_every_file_read_together(spark, landed):
     steps = spark.read.parquet(os.path.join(work, "changes")).where("word = 'a'").collect()
     assert sorted((r.batch_id, r["count"]) for r in steps) == [(0, 2), (3, 3)]
     assert _commits(work) == ["0"]
+
+
+def test_files_read_together_each_emit_the_full_table_of_totals(spark, landed):
+    landing, work = os.path.join(landed, "landing"), os.path.join(landed, "totals-together")
+    first = {"a": 2, "b": 1, "c": 1}
+    second = first | {"b": 3, "!": 1, "?": 1}
+    last = second | {"a": 3}
+    assert {r.word: r["count"] for r in jobs.streaming_word_totals(spark, landing, work, 2, together=True).collect()} == last
+    tables = {}
+    for r in spark.read.parquet(os.path.join(work, "totals")).collect():
+        tables.setdefault(r.version, {})[r.word] = r["count"]
+    assert tables == {0: first, 1: second, 2: second, 3: last}
+    assert _commits(work) == ["0"]
