@@ -341,3 +341,25 @@ def test_files_read_together_each_emit_the_full_table_of_totals(spark, landed):
         tables.setdefault(r.version, {})[r.word] = r["count"]
     assert tables == {0: first, 1: second, 2: second, 3: last}
     assert _commits(work) == ["0"]
+
+
+def test_totals_of_files_read_together_go_on_after_a_restart(spark, landed):
+    landing, work = os.path.join(landed, "landing"), os.path.join(landed, "restart-together")
+
+    def run():
+        return {r.word: r["count"] for r in jobs.streaming_word_totals(spark, landing, work, 2, together=True).collect()}
+
+    first = run()
+    # A run without new files, then one that brings only an empty file, then one with lines.
+    assert run() == first
+    _land(landing, [[]])
+    assert run() == first
+    _land(landing, [[(1, 8.5, "c,d")]])
+    second = first | {"c": 2, "d": 1}
+    assert run() == second
+    # A crash after the last output was written, but before it was committed.
+    done = _commits(work)[-1]
+    for name in (done, f".{done}.crc"):
+        if os.path.exists(os.path.join(work, "checkpoint", "commits", name)):
+            os.remove(os.path.join(work, "checkpoint", "commits", name))
+    assert run() == second
