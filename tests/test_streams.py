@@ -9,7 +9,9 @@ import uuid
 
 import pytest
 
+from tallyline.sources.landed import landed_lines_stream
 from tallyline.streaming import jobs
+from tallyline.streaming.runner import run_to_end
 
 # Four landed files (times in seconds after 2024-01-01 00:00:00 UTC); the third is empty.
 BATCHES = [
@@ -294,6 +296,15 @@ def test_windows_over_files_read_together(spark, landed):
     assert sorted(c for c in commits if not c.startswith(".")) == ["0", "1"]
 
 
+def test_the_files_of_a_batch_are_looked_up_in_few_tasks(spark, landed):
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before, found = spark.conf.get(setting), []
+    stream = landed_lines_stream(spark, os.path.join(landed, "landing"), 10)
+    run_to_end(stream, lambda batch, _: found.append(batch.sparkSession.conf.get(setting)), os.path.join(landed, "lookups"))
+    assert found == [str(4 * spark.sparkContext.defaultParallelism)]
+    assert spark.conf.get(setting) == before
+
+
 # Jobs whose output needs no folder per file: thousands of these take longer than the counting.
 WRITTEN_TOGETHER = {
     "per_batch_blocklist_counts": "counts",
