@@ -296,6 +296,26 @@ def test_windows_over_files_read_together(spark, landed):
     assert sorted(c for c in commits if not c.startswith(".")) == ["0", "1"]
 
 
+def test_every_file_read_together_has_a_view_and_a_query_of_its_own(spark, landed):
+    folders = [os.path.join(landed, "in turn", str(i)) for i in range(2)]
+    files = [*BATCHES, [(1, 8.5, "d")], [(1, 9.5, "a,d,d")]]
+    for i, lines in enumerate(files):
+        _land(folders[i % 2], [lines], 1_700_000_000 + i)
+    # The number of rows tells apart queries that saw one batch from those that saw several; an empty batch has a query, too.
+    query = "SELECT 'rows' AS word, count(*) AS total FROM words UNION ALL SELECT word, count(*) FROM words GROUP BY word"
+    work = os.path.join(landed, "sql-together")
+    expected = {
+        0: {"rows": 4, "a": 2, "b": 1, "c": 1}, 1: {"rows": 4, "b": 2, "!": 1, "?": 1}, 2: {"rows": 0},
+        3: {"rows": 1, "a": 1}, 4: {"rows": 1, "d": 1}, 5: {"rows": 3, "a": 1, "d": 2},
+    }
+    assert _by_batch(jobs.batch_sql_word_counts(spark, folders, work, query, together=True), "total") == expected
+    _land(folders[0], [[(1, 10.5, "e")]], 1_700_000_100)
+    later = jobs.batch_sql_word_counts(spark, folders, work, query, together=True)
+    assert _by_batch(later, "total") == expected | {6: {"rows": 1, "e": 1}}
+    assert later.count() == 18
+    assert sorted(n for n in os.listdir(os.path.join(work, "sql")) if "=" in n) == ["run=0", "run=1", "run=2"]
+
+
 def test_the_files_of_a_batch_are_looked_up_in_few_tasks(spark, landed):
     setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
     before, found = spark.conf.get(setting), []
