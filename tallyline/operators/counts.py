@@ -63,17 +63,25 @@ def sliding_counts(
     length_seconds: int,
     slide_seconds: int,
     out_ts: str = "ts",
+    tasks: int | None = None,
 ) -> DataFrame:
     """``(ts, word, count)`` over windows ``[s, s + length)`` for every aligned multiple ``s`` of the slide.
 
     ``ts`` is the window end in epoch ms.  Each row lands in ``length / slide``
     windows; a window without rows is absent.  Works on a stream too (add a
     watermark on ``ts`` first to bound the state).
+
+    With ``tasks``, so many count the windows, whatever the session's number of
+    shuffle partitions is.  Tokens are then not combined before the shuffle, which
+    suits short windows, where few of them are equal.
     """
     window = F.window(F.col(ts).cast("timestamp"), f"{length_seconds} seconds", f"{slide_seconds} seconds")
-    counted = tokens.where(F.col(ts).isNotNull()).groupBy(window.alias("window"), "word").agg(
-        F.count(F.lit(1)).alias("count")
-    )
+    held = tokens.where(F.col(ts).isNotNull())
+    if tasks is None:
+        counted = held.groupBy(window.alias("window"), "word")
+    else:
+        counted = held.select(window.alias("window"), "word").repartition(tasks, "window", "word").groupBy("window", "word")
+    counted = counted.agg(F.count(F.lit(1)).alias("count"))
     return counted.select(F.unix_millis(F.col("window.end")).alias(out_ts), "word", "count")
 
 

@@ -28,6 +28,8 @@ FIRST_BATCH_MS = 1_773_619_205_000
 # Sliding window on record time: length and slide, in seconds.
 WINDOW_SECONDS = 4
 SLIDE_SECONDS = 2
+# Records whose tokens one task counts.
+RECORDS_PER_TASK = 50_000
 # Topics the subscribing job reads, as a comma-separated list.
 SUBSCRIBED_TOPICS = "weblines,applines"
 
@@ -65,9 +67,16 @@ def subscribed_topic_word_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kafka_sliding_window_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Payload token counts over windows of 4 seconds every 2 seconds of record time."""
-    tokens = _payload_tokens(kafka_records(spark, root))
-    return counts.sliding_counts(tokens, "timestamp", WINDOW_SECONDS, SLIDE_SECONDS)
+    """Payload token counts over windows of 4 seconds every 2 seconds of record time.
+
+    A record's tokens, each in two windows, take many times the room of its
+    compressed payload, by which Spark would size the tasks.  So their number
+    follows the number of records, and a task needs no more memory for more input.
+    """
+    rows = kafka_records(spark, root)
+    tasks = 1 + rows.count() // RECORDS_PER_TASK
+    tokens = _payload_tokens(rows.repartition(tasks, *records.RECORD_KEY))
+    return counts.sliding_counts(tokens, "timestamp", WINDOW_SECONDS, SLIDE_SECONDS, tasks=tasks)
 
 
 def kafka_blocklist_interval_counts(spark: SparkSession, root: str) -> DataFrame:

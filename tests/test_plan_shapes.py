@@ -53,3 +53,11 @@ def test_normaliser_runs_after_aggregation(spark, sf0001):
     python_at = plan.index("ArrowEvalPython")
     assert plan.index("HashAggregate", python_at) > python_at
     assert "partial_count" in plan[python_at:]
+
+
+def test_sliding_payload_counts_take_more_tasks_for_more_records(spark, sf0001, monkeypatch):
+    records = kafka.kafka_records(spark, sf0001).count()
+    for per_task in (records // 4, records // 40):
+        monkeypatch.setattr(kafka, "RECORDS_PER_TASK", per_task)
+        plan = plan_of(kafka.kafka_sliding_window_counts(spark, sf0001))
+        assert plan.count("Exchange") == plan.count(f", {1 + records // per_task}), REPARTITION_BY_NUM") == 2
